@@ -35,6 +35,7 @@ _ARROW_SCHEMA = pa.schema([
     ("content", pa.binary()),
     ("error_code", pa.string()),
     ("stored_bytes", pa.int64()),
+    ("inflated_bytes", pa.int64()),
 ])
 
 
@@ -80,13 +81,13 @@ def walk_source(source_path: str, data: bytes | None, rules: CatalogRules, neste
     name = source_path.rsplit("/", 1)[-1]
     size = len(data) if data is not None else None
     if not pyrules.is_archive_name(source_path, rules):
-        yield (source_path, [], 0, name, source_path, False, data, None, size)
+        yield (source_path, [], 0, name, source_path, False, data, None, size, size)
         return
     opened = open_archive(data)
     if opened is None:
-        yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size)
+        yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size, size)
         return
-    yield (source_path, [], 0, name, source_path, False, data if keep_archive_bytes else None, None, size)
+    yield (source_path, [], 0, name, source_path, False, data if keep_archive_bytes else None, None, size, size)
     stack = [(opened[0], iter(enumerate(opened[1])), [], source_path)]
     while stack:
         zf, members, order, prefix = stack[-1]
@@ -100,7 +101,7 @@ def walk_source(source_path: str, data: bytes | None, rules: CatalogRules, neste
         eorder = order + [pos]
         is_dir = ename.endswith("/")
         if is_dir:
-            yield (source_path, eorder, len(eorder), ename, locator, True, None, None, info.compress_size)
+            yield (source_path, eorder, len(eorder), ename, locator, True, None, None, info.compress_size, None)
             continue
         content, error = read_member(zf, info, rules)
         child = None
@@ -113,7 +114,8 @@ def walk_source(source_path: str, data: bytes | None, rules: CatalogRules, neste
                 if child is None:
                     error = "corrupt_archive"
         keep = content if (child is None or keep_archive_bytes) else None
-        yield (source_path, eorder, len(eorder), ename, locator, False, keep, error, info.compress_size)
+        inflated = len(content) if content is not None else None
+        yield (source_path, eorder, len(eorder), ename, locator, False, keep, error, info.compress_size, inflated)
         if child is not None:
             stack.append((child[0], iter(enumerate(child[1])), eorder, locator))
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
+from shelfmark.functions.text import blank_to_null
 from shelfmark.schemas import DOCUMENT_SCHEMA
 from shelfmark.session import ship_package
 
@@ -290,11 +291,12 @@ def parse_documents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES) ->
     )
     return (
         df.withColumn("content_type", F.coalesce(F.col("_doc.content_type"), F.col("_sniffed")))
+        .withColumn("size", F.coalesce(F.length("content"), F.lit(0)).cast("long"))
         .withColumn("text_status", F.when(failed, F.lit("parse_failed")).otherwise(F.lit("ok")))
         .withColumn("text", F.when(~failed, text))
-        .withColumn("title", F.col("_doc.title"))
-        .withColumn("description_raw", F.col("_doc.description"))
-        .withColumn("creator_raw", F.col("_doc.creator"))
+        .withColumn("title", blank_to_null(F.col("_doc.title")))
+        .withColumn("description_raw", blank_to_null(F.col("_doc.description")))
+        .withColumn("creator_raw", blank_to_null(F.col("_doc.creator")))
         .withColumn("created_raw", F.col("_doc.created"))
         .withColumn("modified_raw", F.col("_doc.modified"))
         .drop("_doc", "_sniffed")

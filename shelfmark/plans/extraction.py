@@ -101,3 +101,215 @@ class Extraction:
         for name in ("outcome_rows", "readable", "with_language", "resources"):
             self.__dict__.pop(name, None)
         return self
+
+
+# -- one function per catalogue query: (spark, tables_dir) -> DataFrame ----------------------
+
+def _entry_names(ex: Extraction) -> DataFrame:
+    return ex.entries.select(*ENTRY_KEY, "entry_name", "locator", "depth")
+
+
+def scan_sources(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Files of one intake folder (not recursive), or the single file named by ``root``.
+
+    ``root`` defaults to the folder holding the first intake file in path order.
+    """
+    from shelfmark.sources import intake
+
+    files = read_table(spark, tables_dir, "source_files", "source_path", "length", "content")
+    if root is None:
+        first = files.select(F.min("source_path").alias("p")).first()["p"]
+        root = first.rsplit("/", 1)[0]
+    return intake.scan_sources(files, root)
+
+
+def route_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scan request: missing path, folder, archive or loose file."""
+    from shelfmark.sources import intake
+
+    return intake.route_sources(read_table(spark, tables_dir, "scan_requests"),
+                                read_table(spark, tables_dir, "source_files", "source_path"))
+
+
+def assign_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package id of every intake file: its file name up to the last dot."""
+    from shelfmark.functions.paths import package_id
+
+    files = read_table(spark, tables_dir, "source_files", "source_path")
+    return files.select(
+        "source_path",
+        F.substring_index("source_path", "/", -1).alias("file_name"),
+        package_id(F.col("source_path")).alias("package_id"),
+    )
+
+
+def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of every top-level archive, one level deep."""
+    return archives.expand_archives(
+        read_table(spark, tables_dir, "source_files", "source_path", "content"))
+
+
+def expand_nested_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All entries at every depth, with their bytes."""
+    ex = Extraction(spark, tables_dir)
+    return archives.expand_entries(ex.sources, ex.rules, nested=True, keep_archive_bytes=True).select(
+        "source_path", "entry_order", "depth", "entry_name", "locator", "is_directory", "content", "error_code")
+
+
+def flag_unsafe_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zip-slip audit of every archive member name."""
+    return outcomes.flag_unsafe_paths(Extraction(spark, tables_dir).entries)
+
+
+def filter_relevant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relevance verdict of every entry except top-level archives."""
+    ex = Extraction(spark, tables_dir)
+    return outcomes.filter_relevant(ex.entries, ex.rules)
+
+
+def classify_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outcome status and reason per entry."""
+    ex = Extraction(spark, tables_dir)
+    return ex.classified.select(*ENTRY_KEY, "locator", "status", "reason")
+
+
+def split_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run report rows (result, error, ignored); with ``out_dir`` also written as three tables."""
+    ex = Extraction(spark, tables_dir)
+    if out_dir is None:
+        return ex.outcome_rows
+    ex.materialize()
+    rows = materialize(ex.outcome_rows)
+    write_outcome_tables(rows, out_dir)
+    return rows
+
+
+def write_outcome_tables(rows: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+    """Write results, errors and ignored entries as three Parquet tables under ``out_dir``."""
+    rows.where(F.col("outcome") == "result").select(*ENTRY_KEY, "source").write.mode(mode).parquet(
+        f"{out_dir}/results")
+    rows.where(F.col("outcome") == "error").select(*ENTRY_KEY, "source", F.col("code").alias("error")).write.mode(
+        mode).parquet(f"{out_dir}/errors")
+    rows.where(F.col("outcome") == "ignored").select(*ENTRY_KEY, "source", F.col("code").alias("reason")).write.mode(
+        mode).parquet(f"{out_dir}/ignored")
+
+
+def detect_content_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content type of every resource entry, from its bytes alone."""
+    return Extraction(spark, tables_dir).parsed.select(*ENTRY_KEY, "content_type")
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body text of every resource entry, or ``parse_failed``."""
+    return Extraction(spark, tables_dir).parsed.select(*ENTRY_KEY, F.col("text_status").alias("status"), "text")
+
+
+def derive_paths(spark: SparkSession, tables_dir: str, marker: str | None = None) -> DataFrame:
+    """File name and upload path of every entry."""
+    from shelfmark.functions.paths import file_name, upload_path
+
+    ex = Extraction(spark, tables_dir)
+    return ex.entries.select(
+        *ENTRY_KEY, file_name(F.col("entry_name")).alias("file_name"),
+        upload_path(F.col("locator"), marker if marker is not None else ex.rules.upload_marker).alias("upload"))
+
+
+def derive_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource name of every resource entry."""
+    from shelfmark.functions.names import resource_name
+    from shelfmark.functions.paths import file_name
+
+    ex = Extraction(spark, tables_dir)
+    return ex.parsed.select(*ENTRY_KEY, resource_name(F.col("title"), file_name(F.col("entry_name")),
+                                                      ex.rules.title_prefixes).alias("name"))
+
+
+def validate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity of every embedded description."""
+    from shelfmark.functions.descriptions import description_problem
+
+    ex = Extraction(spark, tables_dir)
+    problem = description_problem(F.col("description_raw"), ex.rules)
+    return ex.parsed.where(F.col("description_raw").isNotNull()).select(
+        *ENTRY_KEY, problem.isNull().alias("valid"), problem.alias("reason"))
+
+
+def derive_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Description and tier of every resource entry."""
+    from shelfmark.functions.descriptions import derive_description
+    from shelfmark.functions.paths import file_name
+
+    ex = Extraction(spark, tables_dir)
+    d = derive_description(F.col("description_raw"), F.col("text"), file_name(F.col("entry_name")), ex.rules)
+    return ex.parsed.select(*ENTRY_KEY, d["description"].alias("description"), d["tier"].alias("tier"))
+
+
+def normalize_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bare mimetype and format code of every resource entry."""
+    from shelfmark.functions.formats import bare_mimetype, format_code
+
+    mt = bare_mimetype(F.col("content_type"))
+    return Extraction(spark, tables_dir).parsed.select(*ENTRY_KEY, mt.alias("mimetype"), format_code(mt).alias("format"))
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Embedded creation and modification dates as UTC instants."""
+    from shelfmark.functions.timestamps import parse_iso_instant
+
+    return Extraction(spark, tables_dir).parsed.select(
+        *ENTRY_KEY, parse_iso_instant(F.col("created_raw"), zone).alias("created"),
+        parse_iso_instant(F.col("modified_raw"), zone).alias("last_modified"))
+
+
+def detect_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every readable resource entry, null when uncertain."""
+    return Extraction(spark, tables_dir).with_language.select(*ENTRY_KEY, "language", "is_certain")
+
+
+def map_language_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EU authority URI of every detected language."""
+    return Extraction(spark, tables_dir).resources.select(*ENTRY_KEY, "language_uri")
+
+
+def build_extras(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provenance map of every resource."""
+    return Extraction(spark, tables_dir).resources.select(*ENTRY_KEY, "extras")
+
+
+def build_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue record of every readable resource entry."""
+    return Extraction(spark, tables_dir).resources.drop("language")
+
+
+def assign_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slug of every distinct package id and entry file name."""
+    from shelfmark.functions.paths import file_name, package_id
+    from shelfmark.functions.slugs import slug
+
+    ex = Extraction(spark, tables_dir)
+    pkgs = ex.sources.select(package_id(F.col("source_path")).alias("value"))
+    names = ex.entries.select(file_name(F.col("entry_name")).alias("value"))
+    return pkgs.unionByName(names).distinct().select("value", slug(F.col("value")).alias("slug"))
+
+
+def summarize_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per intake file: resources, errors and ignored entries."""
+    ex = Extraction(spark, tables_dir)
+    return records.summarize_sources(ex.sources, ex.outcome_rows)
+
+
+def group_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per package: winning source, record count, locators and formats."""
+    ex = Extraction(spark, tables_dir)
+    return records.group_packages(ex.sources, ex.resources)
+
+
+def write_manifest(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """All packages and their records as one manifest document (written to ``path`` when given)."""
+    from shelfmark.sources import manifests
+
+    ex = Extraction(spark, tables_dir)
+    doc = manifests.manifest_document(records.package_documents(ex.sources, ex.resources))
+    if path is not None:
+        manifests.write_manifest_document(doc, path)
+    return doc

@@ -12,6 +12,7 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
     T.StructField("error_code", T.StringType()),
     T.StructField("stored_bytes", T.LongType()),
+    T.StructField("inflated_bytes", T.LongType()),
 ])
 
 DOCUMENT_SCHEMA = T.StructType([

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import zipfile
 
@@ -65,3 +64,19 @@ def local_session(cores: int = 8, app: str = "shelfmark", checkpoint_dir: str |
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's intermediate tables and stream checkpoints.
+
+    It lives under the shared checkpoint directory (``spark.checkpoint.dir``).  Only a
+    local-mode session without one falls back to a new folder in the machine's temp space.
+    """
+    import uuid
+
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return f"{base.rstrip('/')}/shelfmark-{name}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"shelfmark-{name}-")
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
