@@ -31,8 +31,22 @@ def _last_space_at_or_before(s: Column, idx: int) -> Column:
     return F.when(k > 0, F.char_length(head) - k).otherwise(F.lit(-1))
 
 
-def derive_description(desc: Column, text: Column, fname: Column, rules: CatalogRules = DEFAULT_RULES) -> Column:
-    """Struct ``(description, tier)``: cropped valid description, text snippet, or fixed sentence."""
+def text_head(text: Column, rules: CatalogRules = DEFAULT_RULES) -> Column:
+    """The part of a body text the description rule can see: trimmed, collapsed, one past the limit.
+
+    Keeping only this (and :func:`text_chars`) lets later stages drop the full text.
+    """
+    return F.substring(collapse_ws(java_trim(text)), 1, rules.description_length + 1)
+
+
+def text_chars(text: Column) -> Column:
+    """Length of the trimmed body text in code points."""
+    return F.char_length(java_trim(text))
+
+
+def derive_description_from_head(desc: Column, head: Column, chars: Column, fname: Column,
+                                 rules: CatalogRules = DEFAULT_RULES) -> Column:
+    """Struct ``(description, tier)`` from the embedded description and :func:`text_head`/:func:`text_chars`."""
     limit = rules.description_length
     d = java_trim(collapse_ws(java_trim(desc)))
     cut = F.greatest(_last_space_at_or_before(d, limit - 3), F.lit(limit // 2))
@@ -40,13 +54,13 @@ def derive_description(desc: Column, text: Column, fname: Column, rules: Catalog
     tier1 = java_trim(strip_edges(F.when(F.char_length(d) > limit, cropped).otherwise(d)))
     tier1 = F.when(description_problem(desc, rules).isNull() & desc.isNotNull(), tier1)
 
-    t = collapse_ws(java_trim(text))
-    snippet = java_trim(strip_edges(F.substring(t, 1, limit)))
+    snippet = java_trim(strip_edges(F.substring(head, 1, limit)))
     tier2 = F.when(
-        F.char_length(java_trim(text)) > 10,
+        chars > 10,
         F.concat(
             snippet,
-            F.when((F.char_length(t) > limit) & (F.char_length(snippet) <= limit - 3), F.lit("...")).otherwise(F.lit("")),
+            F.when((F.char_length(head) > limit) & (F.char_length(snippet) <= limit - 3), F.lit("...")).otherwise(
+                F.lit("")),
         ),
     )
     tier2 = F.when(snippet != "", tier2)
@@ -56,3 +70,8 @@ def derive_description(desc: Column, text: Column, fname: Column, rules: Catalog
         .when(tier2.isNotNull(), F.struct(tier2.alias("description"), F.lit(2).alias("tier")))
         .otherwise(F.struct(tier3.alias("description"), F.lit(3).alias("tier")))
     )
+
+
+def derive_description(desc: Column, text: Column, fname: Column, rules: CatalogRules = DEFAULT_RULES) -> Column:
+    """Struct ``(description, tier)``: cropped valid description, text snippet, or fixed sentence."""
+    return derive_description_from_head(desc, text_head(text, rules), text_chars(text), fname, rules)

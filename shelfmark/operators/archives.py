@@ -20,7 +20,7 @@ from shelfmark.config import DEFAULT_RULES, CatalogRules
 from shelfmark.functions import pyrules
 from shelfmark.functions.paths import is_archive_name
 from shelfmark.schemas import ENTRY_SCHEMA
-from shelfmark.session import ship_package
+from shelfmark.session import ship_package, spread
 
 BATCH_BYTES = 32 * 1024 * 1024
 BATCH_ROWS = 2048
@@ -156,7 +156,7 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
     """
     ship_package(sources.sparkSession)
     fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes)
-    return sources.select("source_path", "content").mapInArrow(fn, ENTRY_SCHEMA)
+    return spread(sources.select("source_path", "content"), "source_path").mapInArrow(fn, ENTRY_SCHEMA)
 
 
 def expand_archives(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
+from shelfmark.functions.descriptions import text_chars, text_head
 from shelfmark.functions.text import blank_to_null
 from shelfmark.schemas import DOCUMENT_SCHEMA
 from shelfmark.session import ship_package
@@ -294,6 +295,8 @@ def parse_documents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES) ->
         .withColumn("size", F.coalesce(F.length("content"), F.lit(0)).cast("long"))
         .withColumn("text_status", F.when(failed, F.lit("parse_failed")).otherwise(F.lit("ok")))
         .withColumn("text", F.when(~failed, text))
+        .withColumn("text_head", text_head(F.col("text"), rules))
+        .withColumn("text_chars", text_chars(F.col("text")))
         .withColumn("title", blank_to_null(F.col("_doc.title")))
         .withColumn("description_raw", blank_to_null(F.col("_doc.description")))
         .withColumn("creator_raw", blank_to_null(F.col("_doc.creator")))

@@ -28,16 +28,24 @@ def _norm_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"\s+", " ")
 
 
+def ngram_array(text: Column) -> Column:
+    """All 1- to 3-character n-grams of the normalised text, as one array (linear in its length).
+
+    The text is split into code points once and shifted copies are zipped together, so no
+    n-gram is cut with ``substring`` (which would rescan the UTF-8 bytes for every position).
+    """
+    chars = F.filter(F.split(_norm_text(text), ""), lambda c: c != "")
+    grams = [chars]
+    prev = chars
+    for n in range(2, NGRAM_MAX + 1):
+        prev = F.zip_with(prev, F.slice(chars, n, F.greatest(F.size(chars), F.lit(1))), lambda a, b: F.concat(a, b))
+        grams.append(prev)
+    return F.filter(F.concat(*grams), lambda g: g.isNotNull())
+
+
 def explode_ngrams(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """One row per (row, n-gram occurrence) of 1 to 3 characters of the normalised text."""
-    t = _norm_text(text)
-    return (
-        df.select(*keep, t.alias("_t"))
-        .select(*keep, "_t", F.explode(F.sequence(F.lit(1), F.lit(NGRAM_MAX))).alias("_n"))
-        .where(F.char_length("_t") >= F.col("_n"))
-        .select(*keep, "_n", F.explode(F.sequence(F.lit(1), F.char_length("_t") - F.col("_n") + 1)).alias("_p"), "_t")
-        .select(*keep, F.substring("_t", F.col("_p"), F.col("_n")).alias("ngram"))
-    )
+    return df.select(*keep, F.explode(ngram_array(text)).alias("ngram"))
 
 
 def training_rows(samples: DataFrame) -> DataFrame:
@@ -71,39 +79,53 @@ def fit_language_profiles(samples: DataFrame, top_k: int = 4000, min_count: int
 
 def score_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
                     sample_chars: int = 10_000) -> DataFrame:
-    """Per key: ``(language, score, runner_up, grams)`` of the first ``sample_chars`` characters."""
+    """Per key with a non-blank sample: ``(best, score, runner_up, grams)`` of its first characters.
+
+    The n-gram count of a sample is the size of its n-gram array, so it needs no aggregation
+    of its own; the per-language sums are partially aggregated before any shuffle, and when
+    ``df`` is already hash-partitioned by ``key`` they need none at all.
+    """
     sample = java_trim(F.substring(text, 1, sample_chars))
-    grams = explode_ngrams(df.where(~is_blank(sample)), sample, key)
-    n_grams = grams.groupBy(*key).agg(F.count(F.lit(1)).alias("grams"))
+    grams = df.where(~is_blank(sample)).select(*key, ngram_array(sample).alias("_g"))
+    exploded = grams.select(*key, F.size("_g").alias("grams"), F.explode("_g").alias("ngram"))
     # The profile holds at most top_k rows per language and n-gram length: a bounded broadcast.
-    joined = grams.join(F.broadcast(profiles), "ngram")
-    per_lang = joined.groupBy(*key, "language").agg(F.sum("weight").alias("score"))
-    ranked = per_lang.groupBy(*key).agg(
+    joined = exploded.join(F.broadcast(profiles), "ngram")
+    per_lang = joined.groupBy(*key, "grams", "language").agg(F.sum("weight").alias("score"))
+    ranked = per_lang.groupBy(*key, "grams").agg(
         F.sort_array(F.collect_list(F.struct(F.col("score"), F.col("language"))), asc=False).alias("_r")
     )
-    return n_grams.join(ranked, key, "left").select(
+    return ranked.select(
         *key,
         F.col("_r")[0]["language"].alias("best"),
-        F.coalesce(F.col("_r")[0]["score"], F.lit(0)).alias("score"),
+        F.col("_r")[0]["score"].alias("score"),
         F.coalesce(F.col("_r")[1]["score"], F.lit(0)).alias("runner_up"),
         "grams",
     )
 
 
-def detect_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
-                     sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 30) -> DataFrame:
-    """``key`` + ``language`` and ``is_certain`` for every row of ``df``.
+def certain_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
+                      sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 30) -> DataFrame:
+    """``(key, language)`` for the rows of ``df`` whose language is reasonably certain.
 
     A result is certain when the best language leads the runner-up by at least
-    ``min_margin`` weight units per n-gram and the sample has ``min_grams`` n-grams;
-    otherwise, and for blank samples, the language is null.
+    ``min_margin`` weight units per n-gram and the sample has ``min_grams`` n-grams.
     """
     scores = score_languages(df, key, text, profiles, sample_chars)
     margin = (F.col("score") - F.col("runner_up")) / F.greatest(F.col("grams"), F.lit(1))
     certain = F.col("best").isNotNull() & (F.col("grams") >= min_grams) & (margin >= min_margin * WEIGHT_SCALE / 100)
-    result = scores.select(*key, F.when(certain, F.col("best")).alias("language"))
-    return df.select(*key).join(result, key, "left").select(
-        *key, "language", F.col("language").isNotNull().alias("is_certain"))
+    return scores.where(certain).select(*key, F.col("best").alias("language"))
+
+
+def with_languages(df: DataFrame, languages: DataFrame, key: list[str]) -> DataFrame:
+    """``df`` with ``language`` (null when uncertain or blank) and ``is_certain`` added."""
+    return df.join(languages, key, "left").withColumn("is_certain", F.col("language").isNotNull())
+
+
+def detect_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
+                     sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 30) -> DataFrame:
+    """``df`` with ``language`` and ``is_certain`` added to every row; see :func:`certain_languages`."""
+    found = certain_languages(df, key, text, profiles, sample_chars, min_margin, min_grams)
+    return with_languages(df, found, key)
 
 
 def held_out_split(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,9 +143,8 @@ def evaluate_language_detection(samples: DataFrame, **detect_args) -> DataFrame:
     """Per label of the held-out rows: samples, detected, correct, precision and coverage."""
     train, test = held_out_split(samples)
     profiles = fit_language_profiles(train)
-    detected = detect_languages(test, ["sample_id"], F.col("text"), profiles, **detect_args)
-    joined = test.select("sample_id", F.col("language").alias("label")).join(
-        detected.select("sample_id", "language"), "sample_id")
+    labelled = test.select("sample_id", F.col("language").alias("label"), "text")
+    joined = detect_languages(labelled, ["sample_id"], F.col("text"), profiles, **detect_args)
     agg = joined.groupBy(F.col("label").alias("language")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count("language").alias("detected"),

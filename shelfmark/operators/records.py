@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
-from shelfmark.functions.descriptions import derive_description
+from shelfmark.functions.descriptions import derive_description_from_head
 from shelfmark.functions.formats import bare_mimetype, format_code
 from shelfmark.functions.language import language_uri
 from shelfmark.functions.names import resource_name
@@ -29,14 +29,15 @@ def build_extras(locator, entry_name, fname, creator, lang_uri):
 def build_resources(parsed: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Assemble the catalogue record of each parsed resource entry.
 
-    ``parsed`` carries entry keys, ``content_type``, ``text``, ``title``,
+    ``parsed`` carries entry keys, ``content_type``, ``text_head``, ``text_chars``, ``title``,
     ``description_raw``, ``creator_raw``, ``created_raw``, ``modified_raw`` and, when
     detected, ``language``.
     """
     fname = file_name(F.col("entry_name"))
     mimetype = bare_mimetype(F.col("content_type"))
     lang = F.col("language") if "language" in parsed.columns else F.lit(None).cast("string")
-    desc = derive_description(F.col("description_raw"), F.col("text"), fname, rules)
+    desc = derive_description_from_head(F.col("description_raw"), F.col("text_head"), F.col("text_chars"), fname,
+                                        rules)
     return parsed.select(
         package_id(F.col("source_path")).alias("package_id"),
         upload_path(F.col("locator"), rules.upload_marker).alias("upload"),

@@ -56,9 +56,18 @@ class Extraction:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Resource entries with content type, text status, text and embedded metadata."""
+        """Resource entries with content type, text status, text and embedded metadata.
+
+        Computed once per extraction (persisted, or checkpointed when the session names a
+        checkpoint folder) without the bytes: several outputs read it, and recomputing it
+        would rerun the Python parse.
+        """
         res = self.classified.where(F.col("status") == "resource").drop("status", "reason")
-        return documents.parse_documents(res, self.rules)
+        # One archive is expanded by one task.  Spreading its resource members by entry key
+        # keeps a hot archive from serialising the Python parse, and leaves the parsed rows
+        # partitioned by entry key, so the per-entry language scores need no further shuffle.
+        res = res.repartition(*ENTRY_KEY)
+        return materialize(documents.parse_documents(res, self.rules).drop("content"))
 
     @cached_property
     def outcome_rows(self) -> DataFrame:
@@ -75,13 +84,14 @@ class Extraction:
     @cached_property
     def readable(self) -> DataFrame:
         """Parsed resource entries whose text could be extracted."""
-        return self.parsed.where(F.col("text_status") == "ok").drop("content")
+        return self.parsed.where(F.col("text_status") == "ok")
 
     @cached_property
     def with_language(self) -> DataFrame:
-        det = language.detect_languages(self.readable, ENTRY_KEY, F.col("text"), self.profiles,
-                                        self.rules.language_sample_chars)
-        return self.readable.join(det, ENTRY_KEY, "left")
+        found = language.certain_languages(self.readable, ENTRY_KEY, F.col("text"), self.profiles,
+                                           self.rules.language_sample_chars)
+        # The full text stays behind: records need only its head, so the join moves small rows.
+        return language.with_languages(self.readable.drop("text"), found, ENTRY_KEY)
 
     @cached_property
     def resources(self) -> DataFrame:
@@ -89,16 +99,14 @@ class Extraction:
         return records.build_resources(self.with_language, self.rules)
 
     def materialize(self) -> "Extraction":
-        """Compute entries and parsed files once for all outputs of a multi-output job.
+        """Compute the classified entries once for all outputs of a multi-output job.
 
         Only resource entries keep their bytes in the materialised entries.
         """
         slim = self.classified.withColumn(
             "content", F.when(F.col("status") == "resource", F.col("content")))
         self.__dict__["classified"] = materialize(slim)
-        self.__dict__.pop("parsed", None)
-        self.__dict__["parsed"] = materialize(self.parsed.drop("content"))
-        for name in ("outcome_rows", "readable", "with_language", "resources"):
+        for name in ("parsed", "outcome_rows", "readable", "with_language", "resources"):
             self.__dict__.pop(name, None)
         return self
 
@@ -236,11 +244,12 @@ def validate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Description and tier of every resource entry."""
-    from shelfmark.functions.descriptions import derive_description
+    from shelfmark.functions.descriptions import derive_description_from_head
     from shelfmark.functions.paths import file_name
 
     ex = Extraction(spark, tables_dir)
-    d = derive_description(F.col("description_raw"), F.col("text"), file_name(F.col("entry_name")), ex.rules)
+    d = derive_description_from_head(F.col("description_raw"), F.col("text_head"), F.col("text_chars"),
+                                     file_name(F.col("entry_name")), ex.rules)
     return ex.parsed.select(*ENTRY_KEY, d["description"].alias("description"), d["tier"].alias("tier"))
 
 

@@ -31,6 +31,20 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the cluster has cores.
+
+    A small intake table is often one Parquet split, which would put every archive into
+    one Python task.  Large inputs already arrive in many splits and are left alone, so
+    this never adds a shuffle of a big table.
+    """
+    sc = df.sparkSession.sparkContext
+    cores = sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
