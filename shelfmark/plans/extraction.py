@@ -182,13 +182,16 @@ def classify_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run report rows (result, error, ignored); with ``out_dir`` also written as three tables."""
-    ex = Extraction(spark, tables_dir)
-    if out_dir is None:
-        return ex.outcome_rows
-    ex.materialize()
+    """Run report rows (result, error, ignored), also written as three tables.
+
+    Entries are computed once for all three outputs.  ``out_dir`` defaults to a new folder
+    under the session's checkpoint folder.
+    """
+    from shelfmark.session import work_dir
+
+    ex = Extraction(spark, tables_dir).materialize()
     rows = materialize(ex.outcome_rows)
-    write_outcome_tables(rows, out_dir)
+    write_outcome_tables(rows, out_dir or work_dir(spark, "outcomes"))
     return rows
 
 

@@ -1,8 +1,10 @@
 """The upload job: manifests to organizations, datasets and resources of a catalogue snapshot.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame.  Jobs that
-produce a new snapshot write it when given ``snapshot_dir`` (or when the session
-sets ``shelfmark.snapshot.dir``), one Parquet folder per table.
+produce a new snapshot write it, one Parquet folder per table, to ``snapshot_dir``,
+else to a new folder inside the session's ``shelfmark.snapshot.dir``, else to a new
+folder under the session's checkpoint folder; the returned DataFrame reads what was
+written.
 """
 
 from __future__ import annotations
@@ -14,15 +16,24 @@ from shelfmark.functions.slugs import slug
 from shelfmark.operators import catalog, fetch
 from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
+from shelfmark.session import work_dir
 
 
-def _snapshot_dir(spark: SparkSession, snapshot_dir: str | None) -> str | None:
-    return snapshot_dir or spark.conf.get("shelfmark.snapshot.dir", None)
+def _snapshot_dir(spark: SparkSession, snapshot_dir: str | None, job: str = "snapshot") -> str:
+    """Where a job writes its new snapshot: the argument, the session's ``shelfmark.snapshot.dir``
+    (a new folder inside it per job), or a new folder under the session's checkpoint folder."""
+    if snapshot_dir:
+        return snapshot_dir
+    base = spark.conf.get("shelfmark.snapshot.dir", None)
+    if base:
+        import uuid
 
+        return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    return work_dir(spark, job)
 
-def _write(df: DataFrame, snapshot_dir: str | None, name: str) -> DataFrame:
-    if snapshot_dir is None:
-        return df
+
+def _write(df: DataFrame, snapshot_dir: str, name: str) -> DataFrame:
+    """Write one snapshot table and continue from what was written (the lineage stops there)."""
     path = f"{snapshot_dir.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -41,20 +52,28 @@ def _sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, tables_dir: str, manifest_id: int | None = None) -> DataFrame:
-    """Flatten one manifest (default: the one with the greatest id); fails if it is malformed."""
+    """Flatten one manifest; fails if it is malformed or a record lacks its upload.
+
+    ``manifest_id`` defaults to the newest manifest that passes validation, so a routine
+    read picks the latest upload-ready document; naming a broken one fails the job.
+    """
     docs = _docs(spark, tables_dir)
     if manifest_id is None:
-        manifest_id = docs.select(F.max("manifest_id")).first()[0]
+        manifest_id = manifests.latest_valid_manifest(docs)
     return manifests.read_manifest(docs, manifest_id)
 
 
 def validate_manifests(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Check every manifest; invalid ones are written to ``quarantine_dir`` with their problem."""
+    """Check every manifest; invalid ones are written to a quarantine table with their problem.
+
+    ``quarantine_dir`` (default: a new folder under the session's checkpoint folder) receives
+    ``report`` (one row per manifest) and ``quarantine`` (the invalid manifests' rows).
+    """
+    out = _snapshot_dir(spark, quarantine_dir, "quarantine")
     docs = read_table(spark, tables_dir, "manifest_docs")
-    report = manifests.validate_manifests(docs)
-    if quarantine_dir is not None:
-        bad = docs.join(report.where(~F.col("valid")).select("manifest_id", "problem"), "manifest_id")
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    report = _write(manifests.validate_manifests(docs), out, "report")
+    bad = docs.join(report.where(~F.col("valid")).select("manifest_id", "problem"), "manifest_id")
+    _write(bad, out, "quarantine")
     return report
 
 
@@ -87,7 +106,7 @@ def merge_organizations(spark: SparkSession, tables_dir: str, snapshot_dir: str
     """Organizations after inserting the absent package slugs."""
     merged = catalog.merge_organizations(read_table(spark, tables_dir, "portal_organizations"),
                                          _records(spark, tables_dir))
-    return _write(merged, _snapshot_dir(spark, snapshot_dir), "organizations")
+    return _write(merged, _snapshot_dir(spark, snapshot_dir, "organizations"), "organizations")
 
 
 def _incoming_package_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +114,14 @@ def _incoming_package_datasets(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def merge_datasets(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """Datasets after upserting one dataset per manifest package."""
+    """Datasets after upserting one dataset per manifest package, written as a new snapshot table.
+
+    Resources are not touched: earlier resources of an updated dataset stay in the
+    resources table, whatever the update carries.
+    """
     merged = catalog.merge_datasets(read_table(spark, tables_dir, "portal_datasets"),
                                     _incoming_package_datasets(spark, tables_dir))
-    return _write(merged, _snapshot_dir(spark, snapshot_dir), "datasets")
+    return _write(merged, _snapshot_dir(spark, snapshot_dir, "datasets"), "datasets")
 
 
 def _incoming_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +135,7 @@ def merge_resources(spark: SparkSession, tables_dir: str, snapshot_dir: str | No
     """Resources after upserting every manifest record with its fetched bytes."""
     merged = catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"),
                                      _incoming_resources(spark, tables_dir))
-    return _write(merged, _snapshot_dir(spark, snapshot_dir), "resources")
+    return _write(merged, _snapshot_dir(spark, snapshot_dir, "resources"), "resources")
 
 
 def _default_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,11 +151,10 @@ def purge_catalog(spark: SparkSession, tables_dir: str, orgs=None,
     removed, o, d, r = catalog.purge_catalog(
         read_table(spark, tables_dir, "portal_organizations"), read_table(spark, tables_dir, "portal_datasets"),
         read_table(spark, tables_dir, "portal_resources"), orgs)
-    out = _snapshot_dir(spark, snapshot_dir)
-    if out is not None:
-        _write(o, out, "organizations")
-        _write(d, out, "datasets")
-        _write(r, out, "resources")
+    out = _snapshot_dir(spark, snapshot_dir, "purge")
+    _write(o, out, "organizations")
+    _write(d, out, "datasets")
+    _write(r, out, "resources")
     return removed
 
 
@@ -148,7 +170,7 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     orgs = organizations if organizations is not None else read_table(spark, tables_dir, "portal_organizations")
     dss = datasets if datasets is not None else read_table(spark, tables_dir, "portal_datasets")
     res = resources if resources is not None else read_table(spark, tables_dir, "portal_resources")
-    out = _snapshot_dir(spark, snapshot_dir)
+    out = _snapshot_dir(spark, snapshot_dir, f"publish-{layout}")
     merged_orgs = _write(catalog.merge_organizations(orgs, recs), out, "organizations")
     if layout == "package":
         incoming = catalog.datasets_per_package(recs)
@@ -304,11 +326,31 @@ def dataset_slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.size("package_ids") > 1).select("slug", "package_ids", "first_title", "final_title")
 
 
-def resume_manifest_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest records whose resource is not in the portal snapshot yet (last record per key)."""
+def pending_manifest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pending ``(dataset, resource_name)``: the last manifest record that targets it."""
     inc = catalog.incoming_resources(_records(spark, tables_dir))
     portal = read_table(spark, tables_dir, "portal_resources", "dataset", "name")
     pending = inc.join(portal.distinct(), ["dataset", "name"], "left_anti")
     return pending.groupBy("dataset", F.col("name").alias("resource_name")).agg(
         F.max_by(F.struct("manifest_id", "record_pos", "upload"), catalog.record_order()).alias("w")).select(
         "dataset", "resource_name", "w.manifest_id", "w.record_pos", "w.upload")
+
+
+def resume_manifest_publish(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Continue an interrupted upload: publish only the records whose resource is not stored yet.
+
+    Returns the pending records (one per resource key).  Their resources, with fetched
+    bytes, are merged into a new snapshot's ``resources`` table; manifests skipped as
+    malformed are listed in its ``skipped_manifests`` table.
+    """
+    out = _snapshot_dir(spark, snapshot_dir, "resume-publish")
+    pending = _write(pending_manifest_records(spark, tables_dir), out, "pending")
+    docs = _docs(spark, tables_dir)
+    skipped = manifests.parse_bodies(docs).where(F.col("malformed")).select("manifest_id")
+    _write(skipped, out, "skipped_manifests")
+    recs = _records(spark, tables_dir).join(
+        pending.select("manifest_id", "record_pos"), ["manifest_id", "record_pos"], "left_semi")
+    got = fetch.fetch_records(catalog.incoming_resources(recs), _sources(spark, tables_dir)).select(
+        "manifest_id", "record_pos", "dataset", "name", "format", "mimetype", "upload", "content")
+    _write(catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"), got), out, "resources")
+    return pending

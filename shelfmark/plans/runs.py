@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.config import DEFAULT_RULES, CatalogRules
 from shelfmark.operators import records
 from shelfmark.plans.extraction import Extraction, write_outcome_tables
-from shelfmark.session import materialize
+from shelfmark.session import materialize, work_dir
 from shelfmark.sources import intake, manifests
 from shelfmark.sources.tables import read_table
 
@@ -76,13 +76,14 @@ def _normalized_events(events: DataFrame) -> DataFrame:
                          "detail").distinct()
 
 
-def resume_extraction_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+def unfinished_sources(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Intake files the run has not finished: last logged event and number of start attempts."""
     events = read_table(spark, tables_dir, "run_events")
     files = read_table(spark, tables_dir, "source_files", "source_path")
     if run_id is None:
         run_id = events.select(F.max("run_id")).first()[0]
-    ev = _normalized_events(events.where(F.col("run_id") == run_id))
+    ev = _normalized_events(events.where(F.col("run_id") == run_id)).join(files, "source_path", "left_semi")
+    # On equal times a failure counts as later than a start.
     prio = F.when(F.col("event") == "finished", 3).when(F.col("event") == "failed", 2).otherwise(1)
     per = ev.groupBy("source_path").agg(
         F.max(F.col("event") == "finished").alias("_done"),
@@ -94,7 +95,7 @@ def resume_extraction_run(spark: SparkSession, tables_dir: str, run_id: int | No
 
 
 def resume_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int | None = None,
-               rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+               rules: CatalogRules = DEFAULT_RULES, pending: DataFrame | None = None) -> DataFrame:
     """Process only the unfinished sources of a run, append their outputs and log their events.
 
     Finished sources are never reprocessed, so their rows are not duplicated.  Returns the
@@ -103,9 +104,10 @@ def resume_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int |
     events = read_table(spark, tables_dir, "run_events")
     if run_id is None:
         run_id = events.select(F.max("run_id")).first()[0]
-    pending = resume_extraction_run(spark, tables_dir, run_id).select("source_path")
+    if pending is None:
+        pending = unfinished_sources(spark, tables_dir, run_id)
     files = read_table(spark, tables_dir, "source_files", "source_path", "length", "content")
-    sources = files.join(pending, "source_path", "left_semi")
+    sources = files.join(pending.select("source_path"), "source_path", "left_semi")
     started = sources.select(F.lit(run_id).cast("long").alias("run_id"), "source_path",
                              F.lit("started").alias("event"), F.current_timestamp().alias("logged_at"),
                              F.lit("retry").alias("detail"))
@@ -117,3 +119,16 @@ def resume_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int |
                                   F.lit(None).cast("string").alias("detail"))
     finished.write.mode("append").parquet(f"{out_dir}/run_events")
     return spark.read.parquet(f"{out_dir}/run_events")
+
+
+def resume_extraction_run(spark: SparkSession, tables_dir: str, run_id: int | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Restart a stopped run: list its unfinished intake files and process only those.
+
+    The listing is returned; the resumed sources' outputs are appended under ``out_dir``
+    (the stopped run's output folder; default a new folder under the checkpoint folder)
+    together with their ``started`` and ``finished`` events.
+    """
+    listing = materialize(unfinished_sources(spark, tables_dir, run_id))
+    resume_run(spark, tables_dir, out_dir or work_dir(spark, "resume"), run_id, pending=listing)
+    return listing

@@ -18,16 +18,32 @@ def _clean_body(body):
 
 
 def parse_bodies(docs: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed map) and ``malformed`` to manifest rows.
+    """Add ``doc`` (the parsed map), ``packages`` (its entries, keys deduplicated) and ``malformed``.
 
     A body is well formed when, after an optional leading BOM, it is one JSON object
     whose values are all arrays of objects and nothing but white space follows it.
     """
     body = _clean_body(F.col("body"))
     parsed = F.from_json(body, MANIFEST_TYPE)
-    tail_ok = F.rtrim(body).endswith("}") & F.ltrim(body).startswith("{")
-    malformed = parsed.isNull() | ~tail_ok
-    return docs.withColumn("doc", F.when(~malformed, parsed)).withColumn("malformed", malformed)
+    framed = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z")
+    malformed = parsed.isNull() | ~framed
+    return (docs.withColumn("doc", F.when(~malformed, parsed))
+            .withColumn("packages", package_entries(F.col("doc")))
+            .withColumn("malformed", malformed))
+
+
+def package_entries(doc):
+    """Entries ``(key, value)`` of a parsed manifest with each package key once.
+
+    ``from_json`` keeps a key that occurs twice; as in a JSON object read into a dictionary,
+    the later value wins and takes the position of the first occurrence.
+    """
+    entries = F.map_entries(doc)
+    return F.transform(
+        F.array_distinct(F.map_keys(doc)),
+        lambda k: F.struct(k.alias("key"), F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"]
+                           .alias("value")),
+    )
 
 
 def _record_fields(rec):
@@ -52,7 +68,8 @@ def flatten(parsed: DataFrame) -> DataFrame:
     records across packages in document order (null for an empty package).
     """
     pk = parsed.where(~F.col("malformed")).select(
-        "manifest_id", F.posexplode(F.col("doc")).alias("package_pos", "package_id", "records"))
+        "manifest_id", F.posexplode(F.col("packages")).alias("package_pos", "_pkg")).select(
+        "manifest_id", "package_pos", F.col("_pkg.key").alias("package_id"), F.col("_pkg.value").alias("records"))
     before = Window.partitionBy("manifest_id").orderBy("package_pos").rowsBetween(Window.unboundedPreceding, -1)
     pk = pk.withColumn("_offset", F.coalesce(F.sum(F.size("records")).over(before), F.lit(0)))
     rows = pk.select("manifest_id", "package_pos", "package_id", "_offset",
@@ -65,23 +82,26 @@ def flatten(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _fail_when(cond, message):
+    """A filter condition that fails the job on the first row where ``cond`` holds.
+
+    As a filter it is evaluated for every row, whichever columns later steps read.
+    """
+    return F.when(cond, F.raise_error(message)).otherwise(F.lit(True))
+
+
 def read_manifest(docs: DataFrame, manifest_id: int | None = None) -> DataFrame:
     """Flatten manifests, failing the job on a malformed body or a record without upload."""
     if manifest_id is not None:
         docs = docs.where(F.col("manifest_id") == manifest_id)
     parsed = parse_bodies(docs)
-    checked = parsed.withColumn(
-        "doc",
-        F.when(F.col("malformed"), F.raise_error(F.concat(F.lit("malformed manifest "), F.col("manifest_id").cast(
-            "string")))).otherwise(F.col("doc")),
-    ).withColumn("malformed", F.lit(False))
-    flat = flatten(checked)
+    checked = parsed.where(_fail_when(
+        F.col("malformed"), F.concat(F.lit("malformed manifest "), F.col("manifest_id").cast("string"))))
+    flat = flatten(checked).where(_fail_when(
+        F.col("record").isNotNull() & F.col("upload").isNull(),
+        F.concat(F.lit("manifest record without upload in manifest "), F.col("manifest_id").cast("string"))))
     return flat.select(
-        "manifest_id", "package_id", "record_pos",
-        F.when(F.col("record").isNotNull() & F.col("upload").isNull(),
-               F.raise_error(F.concat(F.lit("manifest record without upload in manifest "),
-                                      F.col("manifest_id").cast("string"))))
-        .otherwise(F.col("upload")).alias("upload"),
+        "manifest_id", "package_id", "record_pos", "upload",
         "name", "description", "format", "mimetype", "created", "last_modified",
     )
 
@@ -94,21 +114,29 @@ def well_formed_records(docs: DataFrame) -> DataFrame:
 def validate_manifests(docs: DataFrame) -> DataFrame:
     """Per manifest: problem (malformed, missing_upload or null), package and record counts."""
     parsed = parse_bodies(docs)
-    keys = F.json_object_keys(_clean_body(F.col("body")))
-    recs = F.flatten(F.map_values(F.col("doc")))
+    recs = F.flatten(F.transform(F.col("packages"), lambda e: e["value"]))
     missing = F.exists(recs, lambda r: r["upload"].isNull())
     problem = F.when(F.col("malformed"), F.lit("malformed")).when(missing, F.lit("missing_upload"))
+    keys = F.map_keys(F.col("doc"))
     return parsed.select(
         "manifest_id",
         problem.isNull().alias("valid"),
         problem.alias("problem"),
-        F.size(F.map_keys("doc")).cast("long").alias("packages"),
+        F.size(F.col("packages")).cast("long").alias("packages"),
         F.size(recs).cast("long").alias("records"),
         F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False)).alias("duplicate_keys"),
     ).withColumn("packages", F.when(~F.col("problem").eqNullSafe("malformed"), F.col("packages"))).withColumn(
         "records", F.when(~F.col("problem").eqNullSafe("malformed"), F.col("records")))
 
 
+def latest_valid_manifest(docs: DataFrame) -> int | None:
+    """Id of the newest manifest that passes :func:`validate_manifests`, else of the newest one."""
+    report = validate_manifests(docs.select("manifest_id", "body"))
+    row = report.agg(F.max(F.when(F.col("valid"), F.col("manifest_id"))).alias("v"),
+                     F.max("manifest_id").alias("m")).first()
+    return row["v"] if row["v"] is not None else row["m"]
+
+
 def manifest_lines(packages: DataFrame) -> DataFrame:
     """``(package_id, line)``: each package as one ``"id": [records]`` member of the document."""
     return packages.select(
