@@ -19,6 +19,51 @@ from shelfmark.sources.tables import read_table
 
 ENTRY_KEY = ["source_path", "entry_order"]
 
+# Reference SQL (DuckDB, tables as views): package id of every intake file.
+PACKAGE_IDS_SQL = """
+SELECT source_path,
+       regexp_extract(source_path, '[^/]*$') AS file_name,
+       CASE WHEN regexp_matches(regexp_extract(source_path, '[^/]*$'), '^.+[.][^.]*$')
+            THEN regexp_extract(regexp_extract(source_path, '[^/]*$'), '^(.+)[.][^.]*$', 1)
+            ELSE regexp_extract(source_path, '[^/]*$') END AS package_id
+FROM source_files
+"""
+
+# Reference SQL: routing of every scan request by exact path comparison.
+ROUTED_REQUESTS_SQL = """
+WITH files AS (SELECT DISTINCT source_path FROM source_files),
+req AS (
+  SELECT request_id, path,
+         CASE WHEN suffix(path, '/') THEN left(path, length(path) - 1) ELSE path END AS folder
+  FROM scan_requests),
+kinds AS (
+  SELECT request_id, path,
+         CASE WHEN EXISTS (SELECT 1 FROM files f WHERE f.source_path = req.path)
+                   AND suffix(lower(path), '.zip') THEN 'archive'
+              WHEN EXISTS (SELECT 1 FROM files f WHERE f.source_path = req.path) THEN 'file'
+              WHEN EXISTS (SELECT 1 FROM files f WHERE starts_with(f.source_path, req.folder || '/')) THEN 'directory'
+              ELSE 'missing' END AS kind
+  FROM req)
+SELECT request_id, path, kind,
+       CASE kind WHEN 'missing' THEN 'error' WHEN 'directory' THEN 'ignored' ELSE 'source' END AS status,
+       CASE kind WHEN 'missing' THEN 'not_found' WHEN 'directory' THEN 'source_is_directory' END AS reason
+FROM kinds
+"""
+
+# Reference SQL: files directly in the folder of the first intake path (the default root).
+INTAKE_FOLDER_LISTING_SQL = """
+WITH root AS (SELECT regexp_replace(min(source_path), '/[^/]*$', '') AS r FROM source_files),
+exact AS (SELECT s.* FROM source_files s, root WHERE s.source_path = root.r)
+SELECT source_path, length, content FROM exact
+UNION ALL
+SELECT s.source_path, s.length, s.content FROM source_files s, root
+WHERE NOT EXISTS (SELECT 1 FROM exact)
+  AND starts_with(s.source_path, root.r || '/')
+  AND length(s.source_path) > length(root.r) + 1
+  AND NOT contains(substr(s.source_path, length(root.r) + 2), '/')
+"""
+
+
 
 class Extraction:
     """Lazy plan of one extraction run over ``source_files`` (and ``language_samples``)."""

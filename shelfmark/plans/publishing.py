@@ -18,6 +18,50 @@ from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
 from shelfmark.session import work_dir
 
+# Reference SQL (DuckDB): datasets without a live organization, resources without a dataset.
+PORTAL_ORPHANS_SQL = """
+WITH org_state AS (
+  SELECT name, bool_or(state <> 'deleted') AS has_live FROM portal_organizations GROUP BY name)
+SELECT 'dataset' AS kind, d.name AS object_key, d.owner_org AS ref,
+       CASE WHEN o.name IS NULL THEN 'missing_org' ELSE 'deleted_org' END AS problem
+FROM portal_datasets d LEFT JOIN org_state o ON o.name = d.owner_org
+WHERE o.name IS NULL OR NOT o.has_live
+UNION ALL
+SELECT 'resource', CAST(r.resource_id AS VARCHAR), r.dataset, 'missing_dataset'
+FROM portal_resources r WHERE r.dataset NOT IN (SELECT name FROM portal_datasets)
+"""
+
+# Reference SQL: resource names stored more than once in one dataset.
+DUPLICATE_PORTAL_RESOURCES_SQL = """
+SELECT dataset, name, count(*) AS copies, list_sort(list(resource_id)) AS resource_ids,
+       count(DISTINCT content) AS distinct_contents, max(last_modified) AS latest
+FROM portal_resources GROUP BY dataset, name HAVING count(*) > 1
+"""
+
+# Reference SQL: datasets whose recorded resource count differs from the stored resources.
+PORTAL_COUNT_DRIFT_SQL = """
+WITH recorded AS (
+  SELECT name, list_filter(extras, lambda e: e.key = 'resource_count')[1].value AS v FROM portal_datasets),
+stored AS (SELECT dataset, count(*) AS n FROM portal_resources GROUP BY dataset),
+joined AS (
+  SELECT r.name,
+         CASE WHEN regexp_full_match(r.v, '[+-]?[0-9]{1,18}') THEN CAST(r.v AS BIGINT) END AS recorded,
+         coalesce(s.n, 0) AS stored
+  FROM recorded r LEFT JOIN stored s ON s.dataset = r.name)
+SELECT name, recorded, stored FROM joined WHERE recorded IS NULL OR recorded <> stored
+"""
+
+# Reference SQL: objects removed by purging the organizations marked deleted (the default).
+PURGED_OBJECTS_SQL = """
+WITH chosen AS (SELECT DISTINCT name FROM portal_organizations WHERE state = 'deleted'),
+gone_ds AS (SELECT name FROM portal_datasets WHERE owner_org IN (SELECT name FROM chosen))
+SELECT 'organization' AS kind, name AS object_key FROM portal_organizations WHERE name IN (SELECT name FROM chosen)
+UNION ALL SELECT 'dataset', name FROM gone_ds
+UNION ALL SELECT 'resource', CAST(resource_id AS VARCHAR) FROM portal_resources
+WHERE dataset IN (SELECT name FROM gone_ds)
+"""
+
+
 
 def _snapshot_dir(spark: SparkSession, snapshot_dir: str | None, job: str = "snapshot") -> str:
     """Where a job writes its new snapshot: the argument, the session's ``shelfmark.snapshot.dir``

@@ -12,6 +12,43 @@ from shelfmark.plans.extraction import ENTRY_KEY, Extraction
 from shelfmark.sources import intake
 from shelfmark.sources.tables import read_table
 
+# Reference SQL (DuckDB): intake files whose package id is shared, and the winner.
+PACKAGE_ID_COLLISIONS_SQL = """
+WITH ids AS (
+  SELECT source_path,
+         CASE WHEN regexp_matches(regexp_extract(source_path, '[^/]*$'), '^.+[.][^.]*$')
+              THEN regexp_extract(regexp_extract(source_path, '[^/]*$'), '^(.+)[.][^.]*$', 1)
+              ELSE regexp_extract(source_path, '[^/]*$') END AS package_id
+  FROM source_files),
+counted AS (
+  SELECT source_path, package_id, count(*) OVER (PARTITION BY package_id) AS sharing,
+         source_path = max(source_path) OVER (PARTITION BY package_id) AS winner
+  FROM ids)
+SELECT source_path, package_id, sharing, winner FROM counted WHERE sharing > 1
+"""
+
+# Reference SQL: per requested path, how often and when it was asked for, and its routing.
+SCAN_REQUEST_AUDIT_SQL = """
+WITH files AS (SELECT DISTINCT source_path FROM source_files),
+req AS (
+  SELECT request_id, path, requested_at, requested_by,
+         CASE WHEN suffix(path, '/') THEN left(path, length(path) - 1) ELSE path END AS folder
+  FROM scan_requests),
+kinds AS (
+  SELECT path, requested_at, requested_by,
+         CASE WHEN EXISTS (SELECT 1 FROM files f WHERE f.source_path = req.path)
+                   AND suffix(lower(path), '.zip') THEN 'archive'
+              WHEN EXISTS (SELECT 1 FROM files f WHERE f.source_path = req.path) THEN 'file'
+              WHEN EXISTS (SELECT 1 FROM files f WHERE starts_with(f.source_path, req.folder || '/')) THEN 'directory'
+              ELSE 'missing' END AS kind
+  FROM req)
+SELECT path, count(*) AS requests, min(requested_at) AS first_at, max(requested_at) AS last_at,
+       count(DISTINCT requested_by) AS requesters, any_value(kind) AS kind,
+       any_value(CASE kind WHEN 'missing' THEN 'not_found' WHEN 'directory' THEN 'source_is_directory' END) AS reason
+FROM kinds GROUP BY path
+"""
+
+
 
 def _winning_records(ex: Extraction) -> DataFrame:
     return records.winning_records(ex.sources, ex.resources)

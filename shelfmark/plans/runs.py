@@ -14,6 +14,30 @@ from shelfmark.session import materialize, work_dir
 from shelfmark.sources import intake, manifests
 from shelfmark.sources.tables import read_table
 
+# Reference SQL (DuckDB): intake files the newest logged run has not finished.
+UNFINISHED_SOURCES_SQL = """
+WITH run AS (SELECT max(run_id) AS run_id FROM run_events),
+ev AS (
+  SELECT DISTINCT e.source_path, lower(trim(e.event)) AS event, e.logged_at, e.detail
+  FROM run_events e, run
+  WHERE e.run_id = run.run_id AND e.source_path IN (SELECT source_path FROM source_files)),
+ranked AS (
+  SELECT source_path, event,
+         row_number() OVER (PARTITION BY source_path ORDER BY logged_at DESC,
+           CASE event WHEN 'finished' THEN 3 WHEN 'failed' THEN 2 ELSE 1 END DESC) AS rn
+  FROM ev),
+per AS (
+  SELECT source_path, bool_or(event = 'finished') AS done,
+         count(DISTINCT CASE WHEN event = 'started' THEN logged_at END) AS attempts
+  FROM ev GROUP BY source_path)
+SELECT s.source_path, r.event AS last_event, coalesce(p.attempts, 0) AS attempts
+FROM source_files s
+LEFT JOIN per p ON p.source_path = s.source_path
+LEFT JOIN ranked r ON r.source_path = s.source_path AND r.rn = 1
+WHERE NOT coalesce(p.done, false)
+"""
+
+
 
 @dataclass
 class CatalogRun:
