@@ -1,7 +1,7 @@
 """Character n-gram language profiles and detection, as Spark aggregations.
 
 Profiles are fitted with one aggregation over labelled samples (a naive Bayes
-model over 1- to 3-grams, Dunning 1994).  Detection explodes the n-grams of a
+model over character trigrams, Dunning 1994).  Detection explodes the n-grams of a
 bounded text sample, joins the profile (a broadcast whose size is bounded by
 ``top_k`` rows per language) and sums integer weights per text and language;
 map-side partial aggregation leaves at most one row per text and language to
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.language import language_label
 from shelfmark.functions.text import is_blank, java_trim
+from shelfmark.session import spread
 
 LANGUAGES = ("nl", "en", "de", "fr", "es", "it", "pt")
-NGRAM_MAX = 3
+NGRAM_SIZES = (3,)
 WEIGHT_SCALE = 100
 FLOOR_LOG_PROB = math.log(1e-6)
 
@@ -28,24 +29,41 @@ def _norm_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"\s+", " ")
 
 
-def ngram_array(text: Column) -> Column:
-    """All 1- to 3-character n-grams of the normalised text, as one array (linear in its length).
+def _chars(text: Column) -> Column:
+    return F.filter(F.split(_norm_text(text), ""), lambda c: c != "")
+
+
+def _grams_of_chars(chars: Column, sizes: tuple[int, ...]) -> Column:
+    grams = []
+    prev = chars
+    for n in range(1, max(sizes) + 1):
+        if n > 1:
+            prev = F.zip_with(prev, F.slice(chars, n, F.greatest(F.size(chars), F.lit(1))),
+                              lambda a, b: F.concat(a, b))
+        if n in sizes:
+            grams.append(prev)
+    return F.filter(F.concat(*grams) if len(grams) > 1 else grams[0], lambda g: g.isNotNull())
+
+
+def ngram_array(text: Column, sizes: tuple[int, ...] | None = None) -> Column:
+    """All n-grams of the given sizes (default: trigrams) of the normalised text, as one array.
 
     The text is split into code points once and shifted copies are zipped together, so no
-    n-gram is cut with ``substring`` (which would rescan the UTF-8 bytes for every position).
+    n-gram is cut with ``substring`` (which would rescan the UTF-8 bytes for every position);
+    the cost is linear in the text's length.
     """
-    chars = F.filter(F.split(_norm_text(text), ""), lambda c: c != "")
-    grams = [chars]
-    prev = chars
-    for n in range(2, NGRAM_MAX + 1):
-        prev = F.zip_with(prev, F.slice(chars, n, F.greatest(F.size(chars), F.lit(1))), lambda a, b: F.concat(a, b))
-        grams.append(prev)
-    return F.filter(F.concat(*grams), lambda g: g.isNotNull())
+    return _grams_of_chars(_chars(text), sizes or NGRAM_SIZES)
+
+
+def with_ngram_array(df: DataFrame, text: Column, keep: list[str], name: str = "_g") -> DataFrame:
+    """``keep`` columns plus the n-gram array of ``text``; the code points are split only once."""
+    chars = df.select(*keep, _chars(text).alias("_chars"))
+    return chars.select(*keep, _grams_of_chars(F.col("_chars"), NGRAM_SIZES).alias(name))
 
 
 def explode_ngrams(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
-    """One row per (row, n-gram occurrence) of 1 to 3 characters of the normalised text."""
-    return df.select(*keep, F.explode(ngram_array(text)).alias("ngram"))
+    """One row per (row, n-gram occurrence) of the normalised text."""
+    return with_ngram_array(df, text, keep).select(*keep, F.explode("_g").alias("ngram"))
 
 
 def training_rows(samples: DataFrame) -> DataFrame:
@@ -62,7 +80,7 @@ def fit_language_profiles(samples: DataFrame, top_k: int = 4000, min_count: int
     ``top_k`` most frequent n-grams seen at least ``min_count`` times are kept; ties are
     broken by the n-gram itself, so the profile does not depend on partitioning.
     """
-    grams = explode_ngrams(training_rows(samples), F.col("text"), ["language"])
+    grams = explode_ngrams(spread(training_rows(samples), "text"), F.col("text"), ["language"])
     counts = grams.groupBy("language", "ngram").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("len", F.char_length("ngram"))
     totals = Window.partitionBy("language", "len")
@@ -77,34 +95,47 @@ def fit_language_profiles(samples: DataFrame, top_k: int = 4000, min_count: int
     return scored.where(F.col("w") > 0).select("language", "ngram", F.col("w").alias("weight"))
 
 
+def profile_table(profiles: DataFrame) -> DataFrame:
+    """One row per n-gram with one weight column per language (0 where a profile lacks it).
+
+    Its size is bounded by the number of languages times ``top_k``, whatever the data size.
+    """
+    wide = profiles.groupBy("ngram").pivot("language", list(LANGUAGES)).agg(F.first("weight"))
+    return wide.select("ngram", *[F.coalesce(F.col(lang), F.lit(0)).cast("long").alias(f"w_{lang}")
+                                  for lang in LANGUAGES])
+
+
 def score_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
                     sample_chars: int = 10_000) -> DataFrame:
     """Per key with a non-blank sample: ``(best, score, runner_up, grams)`` of its first characters.
 
-    The n-gram count of a sample is the size of its n-gram array, so it needs no aggregation
-    of its own; the per-language sums are partially aggregated before any shuffle, and when
-    ``df`` is already hash-partitioned by ``key`` they need none at all.
+    Each n-gram occurrence joins one profile row carrying the weights of all languages, and
+    one aggregation per key sums them (partially, before the shuffle).  The n-gram count of
+    a sample is the size of its n-gram array.  Grouped by the key alone, the result has one
+    row per key, so the optimizer can drop the whole detection from plans that never read
+    the language.
     """
     sample = java_trim(F.substring(text, 1, sample_chars))
-    grams = df.where(~is_blank(sample)).select(*key, ngram_array(sample).alias("_g"))
+    grams = with_ngram_array(df.where(~is_blank(sample)).select(*key, sample.alias("_sample")),
+                             F.col("_sample"), key)
     exploded = grams.select(*key, F.size("_g").alias("grams"), F.explode("_g").alias("ngram"))
-    # The profile holds at most top_k rows per language and n-gram length: a bounded broadcast.
-    joined = exploded.join(F.broadcast(profiles), "ngram")
-    per_lang = joined.groupBy(*key, "grams", "language").agg(F.sum("weight").alias("score"))
-    ranked = per_lang.groupBy(*key, "grams").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("score"), F.col("language"))), asc=False).alias("_r")
-    )
-    return ranked.select(
+    # A bounded broadcast: see profile_table.
+    joined = exploded.join(F.broadcast(profile_table(profiles)), "ngram")
+    sums = joined.groupBy(*key).agg(F.max("grams").alias("grams"),
+                                    *[F.sum(f"w_{lang}").alias(lang) for lang in LANGUAGES])
+    ranked = F.sort_array(F.array(*[F.struct(F.col(lang).alias("score"), F.lit(lang).alias("language"))
+                                    for lang in LANGUAGES]), asc=False)
+    return sums.select(*key, ranked.alias("_r"), "grams").select(
         *key,
         F.col("_r")[0]["language"].alias("best"),
         F.col("_r")[0]["score"].alias("score"),
-        F.coalesce(F.col("_r")[1]["score"], F.lit(0)).alias("runner_up"),
+        F.col("_r")[1]["score"].alias("runner_up"),
         "grams",
     )
 
 
 def certain_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
-                      sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 30) -> DataFrame:
+                      sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 10) -> DataFrame:
     """``(key, language)`` for the rows of ``df`` whose language is reasonably certain.
 
     A result is certain when the best language leads the runner-up by at least
@@ -122,7 +153,7 @@ def with_languages(df: DataFrame, languages: DataFrame, key: list[str]) -> DataF
 
 
 def detect_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
-                     sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 30) -> DataFrame:
+                     sample_chars: int = 10_000, min_margin: float = 0.5, min_grams: int = 10) -> DataFrame:
     """``df`` with ``language`` and ``is_certain`` added to every row; see :func:`certain_languages`."""
     found = certain_languages(df, key, text, profiles, sample_chars, min_margin, min_grams)
     return with_languages(df, found, key)

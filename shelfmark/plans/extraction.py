@@ -69,12 +69,14 @@ class Extraction:
     """Lazy plan of one extraction run over ``source_files`` (and ``language_samples``)."""
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, rules: CatalogRules = DEFAULT_RULES,
-                 sources: DataFrame | None = None, samples: DataFrame | None = None):
+                 sources: DataFrame | None = None, samples: DataFrame | None = None,
+                 profiles: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules = rules
         self._sources = sources
         self._samples = samples
+        self._profiles = profiles
 
     # -- inputs -------------------------------------------------------------------------
     @cached_property
@@ -124,6 +126,13 @@ class Extraction:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """Language profiles: as given, else fitted once per application from the samples."""
+        if self._profiles is not None:
+            return self._profiles
+        if self._samples is None and self.tables_dir is not None:
+            from shelfmark.plans.language_jobs import fitted_profiles
+
+            return fitted_profiles(self.spark, self.tables_dir)
         return language.fit_language_profiles(self.samples)
 
     @cached_property

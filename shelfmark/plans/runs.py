@@ -49,14 +49,15 @@ class CatalogRun:
     summary: DataFrame
 
 
-def run_extraction(spark: SparkSession, sources: DataFrame, samples: DataFrame, out_dir: str | None = None,
-                   rules: CatalogRules = DEFAULT_RULES, mode: str = "overwrite") -> CatalogRun:
+def run_extraction(spark: SparkSession, sources: DataFrame, samples: DataFrame | None, out_dir: str | None = None,
+                   rules: CatalogRules = DEFAULT_RULES, mode: str = "overwrite",
+                   profiles: DataFrame | None = None) -> CatalogRun:
     """Catalogue ``sources``: entries are computed once, then every output is derived.
 
     With ``out_dir`` the run writes ``results``, ``errors``, ``ignored``, ``summary``,
     ``resources`` and the manifest as JSON Lines (``manifest``).
     """
-    ex = Extraction(spark, rules=rules, sources=sources, samples=samples).materialize()
+    ex = Extraction(spark, rules=rules, sources=sources, samples=samples, profiles=profiles).materialize()
     resources = materialize(ex.resources)
     outcome_rows = ex.outcome_rows
     summary = records.summarize_sources(ex.sources, outcome_rows)
@@ -69,11 +70,22 @@ def run_extraction(spark: SparkSession, sources: DataFrame, samples: DataFrame,
     return CatalogRun(packages, resources, outcome_rows, summary)
 
 
+def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfmark.plans.language_jobs import fitted_profiles
+
+    return fitted_profiles(spark, tables_dir)
+
+
 def catalog_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole extraction job over ``source_files``; returns the manifest rows per package."""
+    """Whole extraction job over ``source_files``; returns the manifest rows per package.
+
+    Results, errors, ignored entries, the per-source summary, the records and the manifest
+    (JSON Lines) are written under ``out_dir`` (default: a new folder under the session's
+    checkpoint folder).
+    """
     run = run_extraction(
         spark, read_table(spark, tables_dir, "source_files", "source_path", "length", "content"),
-        read_table(spark, tables_dir, "language_samples"), out_dir)
+        None, out_dir or work_dir(spark, "catalog"), profiles=_profiles(spark, tables_dir))
     return run.packages
 
 
@@ -83,15 +95,17 @@ def catalog_scan_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     Returns the run report: routing rows of missing paths (error / not_found) and folders
     (ignored / source_is_directory), then the extraction's own outcome rows.
     """
+    out_dir = out_dir or work_dir(spark, "scan-requests")
     req = read_table(spark, tables_dir, "scan_requests")
     files = read_table(spark, tables_dir, "source_files", "source_path", "length", "content")
     routed = intake.route_sources(req, files.select("source_path"))
     wanted = routed.where(F.col("kind").isin("archive", "file")).select(F.col("path").alias("source_path"))
     sources = files.join(wanted.distinct(), "source_path", "left_semi")
-    run = run_extraction(spark, sources, read_table(spark, tables_dir, "language_samples"), out_dir)
+    run = run_extraction(spark, sources, None, out_dir, profiles=_profiles(spark, tables_dir))
     routing = routed.where(F.col("status") != "source").select(
         F.col("path").alias("source_path"), F.array().cast("array<int>").alias("entry_order"),
         F.col("status").alias("outcome"), F.col("path").alias("source"), F.col("reason").alias("code")).distinct()
+    write_outcome_tables(routing, out_dir, mode="append")
     return routing.unionByName(run.outcomes)
 
 
@@ -136,8 +150,7 @@ def resume_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int |
                              F.lit("started").alias("event"), F.current_timestamp().alias("logged_at"),
                              F.lit("retry").alias("detail"))
     started.write.mode("append").parquet(f"{out_dir}/run_events")
-    run = run_extraction(spark, sources, read_table(spark, tables_dir, "language_samples"), out_dir, rules,
-                         mode="append")
+    run = run_extraction(spark, sources, None, out_dir, rules, mode="append", profiles=_profiles(spark, tables_dir))
     finished = run.summary.select(F.lit(run_id).cast("long").alias("run_id"), "source_path",
                                   F.lit("finished").alias("event"), F.current_timestamp().alias("logged_at"),
                                   F.lit(None).cast("string").alias("detail"))

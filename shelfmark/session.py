@@ -45,17 +45,19 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint directory
-    (``spark.checkpoint.dir``) when one is set, so that a lost executor does not
-    rerun the Python stages; otherwise persists to memory and disk, which Spark
-    recomputes from lineage if blocks are lost.
+    When the session names a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
+    cluster) the rows are written there as a Parquet table and read back: one computation,
+    and a lost executor does not rerun the Python stages.  Otherwise the rows are persisted
+    to memory and disk, which Spark recomputes from lineage if blocks are lost.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        path = work_dir(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

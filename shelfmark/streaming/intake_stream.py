@@ -17,10 +17,14 @@ from shelfmark.sources.tables import read_table
 from shelfmark.streaming.sources import stream_table
 
 
-def intake_stream(sources: DataFrame, samples: DataFrame, out_dir: str):
-    """Start the stream over intake rows ``(source_path, length, content)``; returns the query."""
+def intake_stream(sources: DataFrame, profiles: DataFrame, out_dir: str):
+    """Start the stream over intake rows ``(source_path, length, content)``; returns the query.
+
+    Each micro-batch writes its outputs to its own folder, overwriting it, so a batch that
+    is replayed after a restart replaces its earlier partial output instead of adding to it.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        run_extraction(batch.sparkSession, batch, samples, f"{out_dir}/batches/batch={batch_id}")
+        run_extraction(batch.sparkSession, batch, None, f"{out_dir}/batches/batch={batch_id}", profiles=profiles)
 
     return (sources.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -31,10 +35,12 @@ def catalog_stream_intake(spark: SparkSession, tables_dir: str, out_dir: str | N
                           files_per_batch: int = 1) -> DataFrame:
     """Manifest rows per package after the stream has catalogued every intake file."""
     out_dir = out_dir or work_dir(spark, "intake-stream")
-    samples = read_table(spark, tables_dir, "language_samples")
+    from shelfmark.plans.language_jobs import fitted_profiles
+
+    profiles = fitted_profiles(spark, tables_dir)
     sources = stream_table(spark, tables_dir, "source_files", max_files=files_per_batch).select(
         "source_path", "length", "content")
-    intake_stream(sources, samples, out_dir).awaitTermination()
+    intake_stream(sources, profiles, out_dir).awaitTermination()
     resources = spark.read.parquet(f"{out_dir}/batches/*/resources")
     all_sources = spark.read.parquet(f"{out_dir}/batches/*/summary").select("source_path")
     return records.package_documents(all_sources, resources)
