@@ -371,11 +371,16 @@ def group_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_manifest(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """All packages and their records as one manifest document (written to ``path`` when given)."""
+    """Write all packages and their records as one manifest document, overwriting ``path``.
+
+    ``path`` defaults to a new folder under the session's checkpoint folder.  Errors and
+    ignored entries are not written.  Returns the document's package lines as written.
+    """
+    from shelfmark.session import work_dir
     from shelfmark.sources import manifests
 
     ex = Extraction(spark, tables_dir)
+    path = path or work_dir(spark, "manifest")
     doc = manifests.manifest_document(records.package_documents(ex.sources, ex.resources))
-    if path is not None:
-        manifests.write_manifest_document(doc, path)
-    return doc
+    manifests.write_manifest_document(doc, path)
+    return spark.read.text(path)
