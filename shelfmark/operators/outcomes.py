@@ -83,3 +83,13 @@ def final_outcomes(classified: DataFrame, parsed_status: DataFrame | None = None
     return df.select(
         "source_path", "entry_order", outcome.alias("outcome"), F.col("locator").alias("source"), code.alias("code")
     ).where(F.col("outcome").isNotNull())
+
+
+def inflated_members(entries: DataFrame, ratio: float = 100, min_bytes: int = 1_000_000) -> DataFrame:
+    """Readable, non-directory members inflating to at least ``min_bytes`` and ``ratio`` times their
+    stored size (a stored size of 0 always qualifies): the signature of decompression bombs."""
+    return entries.where(
+        _member() & ~F.col("is_directory") & F.col("inflated_bytes").isNotNull()
+        & (F.col("inflated_bytes") >= min_bytes)
+        & ((F.col("stored_bytes") == 0) | (F.col("inflated_bytes") >= F.col("stored_bytes") * F.lit(ratio)))
+    ).select("source_path", "entry_order", "locator", "stored_bytes", "inflated_bytes")

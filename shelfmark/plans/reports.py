@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import bare_mimetype, format_code, is_known_mimetype
 from shelfmark.functions.paths import package_id
-from shelfmark.operators import archives, records
+from shelfmark.operators import archives, outcomes, records
 from shelfmark.plans.extraction import ENTRY_KEY, Extraction
 from shelfmark.sources import intake
 from shelfmark.sources.tables import read_table
@@ -139,12 +139,7 @@ def nested_archive_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expansion_ratio_audit(spark: SparkSession, tables_dir: str, ratio: float = 100, min_bytes: int = 1_000_000
                           ) -> DataFrame:
     """Members whose inflated size is far beyond their stored size."""
-    e = Extraction(spark, tables_dir).entries
-    return e.where(
-        (F.col("depth") > 0) & ~F.col("is_directory") & F.col("inflated_bytes").isNotNull()
-        & (F.col("inflated_bytes") >= min_bytes)
-        & ((F.col("stored_bytes") == 0) | (F.col("inflated_bytes") >= F.col("stored_bytes") * F.lit(ratio)))
-    ).select(*ENTRY_KEY, "locator", "stored_bytes", "inflated_bytes")
+    return outcomes.inflated_members(Extraction(spark, tables_dir).entries, ratio, min_bytes)
 
 
 def duplicate_member_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import archives, fetch, records
+from shelfmark.operators import archives, fetch, outcomes as outcome_ops, records
 from shelfmark.plans.extraction import Extraction
 
 
@@ -77,6 +77,7 @@ def intake(spark):
         "/in/enc.zip": encrypted_member_zip(),
         "/in/deep.zip": deep,
         "/in/notes.log": b"log line",
+        "/in/bomb.zip": make_zip([("zeros.txt", b"0" * 3_000_000), ("small.txt", TEXT)]),
     }
     rows = [(p, len(b), bytearray(b)) for p, b in files.items()]
     return spark.createDataFrame(rows, "source_path string, length bigint, content binary")
@@ -159,7 +160,7 @@ def test_report_rows_and_summary(extraction, intake):
     assert rows["/in/a.zip!/b.ZIP!/c.txt"] == ("result", None)
     assert "/in/a.zip!/d/" not in rows and "/in/a.zip!/b.ZIP" not in rows
     summary = {r["source_path"]: r for r in records.summarize_sources(intake, extraction.outcome_rows).collect()}
-    assert len(summary) == 12
+    assert len(summary) == 13
     assert (summary["/in/empty.zip"]["resources"], summary["/in/empty.zip"]["errors"]) == (0, 0)
     assert summary["/in/broken.zip"]["errors"] == 1 and summary["/in/broken.zip"]["has_errors"]
 
@@ -201,3 +202,9 @@ def test_expand_archives_one_level(spark, intake):
     assert len(bad) == 1 and bad[0]["error_code"] == "corrupt_archive" and bad[0]["entry_order"] is None
     assert top.where(F.col("source_path") == "/in/empty.zip").count() == 0
     assert top.where(F.col("source_path") == "/in/a.dat").count() == 0
+
+
+def test_decompression_bomb_audit(extraction):
+    flagged = outcome_ops.inflated_members(extraction.entries).collect()
+    assert [(r["locator"], r["inflated_bytes"]) for r in flagged] == [("/in/bomb.zip!/zeros.txt", 3_000_000)]
+    assert flagged[0]["stored_bytes"] * 100 <= 3_000_000
