@@ -103,20 +103,38 @@ def summarize_sources(sources: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def package_documents(sources: DataFrame, resources: DataFrame) -> DataFrame:
-    """Manifest rows ``(package_id, resources array<record>)`` in entry order; empty packages get ``[]``."""
-    winners = package_winners(sources)
-    rec = F.struct(
+def record_struct() -> "F.Column":
+    """The manifest record of a resource row: dates as ISO instants, ``extras`` as a map."""
+    return F.struct(
         "package_id", "upload", "name", "description", "format", "mimetype",
         iso_instant_string(F.col("created")).alias("created"),
         iso_instant_string(F.col("last_modified")).alias("last_modified"),
         "extras",
     )
+
+
+def manifest_records(sources: DataFrame, resources: DataFrame) -> DataFrame:
+    """One row per manifest record of each package's winning source, in no particular order.
+
+    Columns ``package_id``, ``entry_order`` and ``record``; a package without records gives
+    one row with null ``entry_order`` and ``record``.  Records are never collected per
+    package, so a package of any size spreads over many tasks.
+    """
+    winners = package_winners(sources)
+    recs = resources.select("source_path", "entry_order", record_struct().alias("record"))
+    return winners.join(recs, "source_path", "left").select("package_id", "entry_order", "record")
+
+
+def package_documents(sources: DataFrame, resources: DataFrame) -> DataFrame:
+    """Manifest rows ``(package_id, resources array<record>)`` in entry order; empty packages get ``[]``.
+
+    For reading results per package; writers use :func:`manifest_records`, which does not
+    gather a package's records into one row.
+    """
     by_order = lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0)
-    per_source = resources.groupBy("source_path").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("entry_order").alias("k"), rec.alias("r"))), by_order).alias("_o"))
-    record_type = per_source.schema["_o"].dataType.elementType["r"].dataType
-    return winners.join(per_source, "source_path", "left").select(
-        "package_id",
-        F.coalesce(F.transform("_o", lambda s: s["r"]), F.array().cast(T.ArrayType(record_type))).alias("resources"),
-    )
+    recs = manifest_records(sources, resources)
+    grouped = recs.groupBy("package_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("record").isNotNull(),
+                                           F.struct(F.col("entry_order").alias("k"), F.col("record").alias("r")))),
+                     by_order).alias("_o"))
+    return grouped.select("package_id", F.transform("_o", lambda s: s["r"]).alias("resources"))

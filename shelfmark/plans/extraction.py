@@ -374,13 +374,12 @@ def write_manifest(spark: SparkSession, tables_dir: str, path: str | None = None
     """Write all packages and their records as one manifest document, overwriting ``path``.
 
     ``path`` defaults to a new folder under the session's checkpoint folder.  Errors and
-    ignored entries are not written.  Returns the document's package lines as written.
+    ignored entries are not written.  Returns the document's lines as written.
     """
     from shelfmark.session import work_dir
     from shelfmark.sources import manifests
 
     ex = Extraction(spark, tables_dir)
     path = path or work_dir(spark, "manifest")
-    doc = manifests.manifest_document(records.package_documents(ex.sources, ex.resources))
-    manifests.write_manifest_document(doc, path)
+    manifests.write_manifest_document(records.manifest_records(ex.sources, ex.resources), path)
     return spark.read.text(path)

@@ -55,13 +55,15 @@ def run_extraction(spark: SparkSession, sources: DataFrame, samples: DataFrame |
     """Catalogue ``sources``: entries are computed once, then every output is derived.
 
     With ``out_dir`` the run writes ``results``, ``errors``, ``ignored``, ``summary``,
-    ``resources`` and the manifest as JSON Lines (``manifest``).
+    ``resources`` and the manifest as JSON Lines (``manifest``, one record per line;
+    ``packages`` holds the same rows: package id, entry order and record, with one empty row
+    per package without records).
     """
     ex = Extraction(spark, rules=rules, sources=sources, samples=samples, profiles=profiles).materialize()
     resources = materialize(ex.resources)
     outcome_rows = ex.outcome_rows
     summary = records.summarize_sources(ex.sources, outcome_rows)
-    packages = records.package_documents(ex.sources, resources)
+    packages = records.manifest_records(ex.sources, resources)
     if out_dir is not None:
         write_outcome_tables(outcome_rows, out_dir, mode)
         summary.write.mode(mode).parquet(f"{out_dir}/summary")
@@ -77,7 +79,7 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole extraction job over ``source_files``; returns the manifest rows per package.
+    """Whole extraction job over ``source_files``; returns the manifest records of every package.
 
     Results, errors, ignored entries, the per-source summary, the records and the manifest
     (JSON Lines) are written under ``out_dir`` (default: a new folder under the session's

@@ -137,39 +137,64 @@ def latest_valid_manifest(docs: DataFrame) -> int | None:
     return row["v"] if row["v"] is not None else row["m"]
 
 
-def manifest_lines(packages: DataFrame) -> DataFrame:
-    """``(package_id, line)``: each package as one ``"id": [records]`` member of the document."""
-    return packages.select(
-        "package_id",
-        F.concat(F.to_json(F.array(F.col("package_id")))
-                 .substr(F.lit(2), F.length(F.to_json(F.array(F.col("package_id")))) - 2),
-                 F.lit(": "), F.to_json(F.col("resources"))).alias("line"),
-    )
+def _json_string(col):
+    """A JSON string literal of a string column."""
+    arr = F.to_json(F.array(col))
+    return arr.substr(F.lit(2), F.length(arr) - 2)
 
 
-def manifest_document(packages: DataFrame) -> DataFrame:
-    """Manifest members in package order; see :func:`write_manifest_document`."""
-    return manifest_lines(packages)
+def record_json(record):
+    """One manifest record as JSON: ``mimetype`` kept when null, absent dates left out."""
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    return F.regexp_replace(F.regexp_replace(text, ',"created":null', ""), ',"last_modified":null', "")
 
 
-def write_manifest_document(lines: DataFrame, path: str) -> None:
-    """Write one JSON document ``{...}`` to folder ``path`` (overwriting), one package per line.
+def document_lines(records: DataFrame) -> DataFrame:
+    """The lines of one manifest document ``{package_id: [record, ...]}`` with a sort key each.
 
-    No row holds the whole document: package lines are sorted and streamed by a single
-    writer task, with the braces and separators added as rows of their own.
+    ``records`` has ``package_id``, ``entry_order`` and ``record`` (null for an empty package).
+    Packages are in package id order and records in entry order.  Only per-package counts
+    are aggregated; the records stay one row each.
+    """
+    spark = records.sparkSession
+    recs = records.where(F.col("record").isNotNull())
+    last = recs.groupBy("package_id").agg(F.max("entry_order").alias("_last"))
+    packages = records.select("package_id").distinct().join(last, "package_id", "left")
+    final_package = packages.agg(F.max("package_id")).first()[0]
+    if final_package is None:
+        return spark.createDataFrame([((0, "", 0, []), "{}")], "key struct<s:int,p:string,k:int,o:array<int>>, "
+                                                             "value string")
+    is_final = F.col("package_id") == F.lit(final_package)
+    sep = F.when(is_final, F.lit("")).otherwise(F.lit(","))
+    key = lambda section, kind, order: F.struct(F.lit(section).alias("s"), F.col("package_id").alias("p"),
+                                                F.lit(kind).alias("k"), order.alias("o"))
+    no_order = F.array().cast("array<int>")
+    head = packages.select(
+        key(1, 0, no_order).alias("key"),
+        F.concat(F.lit("  "), _json_string(F.col("package_id")), F.lit(": ["),
+                 F.when(F.col("_last").isNull(), F.concat(F.lit("]"), sep)).otherwise(F.lit(""))).alias("value"))
+    tail = packages.where(F.col("_last").isNotNull()).select(
+        key(1, 2, no_order).alias("key"), F.concat(F.lit("  ]"), sep).alias("value"))
+    body = recs.join(last, "package_id").select(
+        key(1, 1, F.col("entry_order")).alias("key"),
+        F.concat(F.lit("    "), record_json(F.col("record")),
+                 F.when(F.col("entry_order") == F.col("_last"), F.lit("")).otherwise(F.lit(","))).alias("value"))
+    frame = spark.createDataFrame([((0, "", 0, []), "{"), ((2, "", 0, []), "}")],
+                                  "key struct<s:int,p:string,k:int,o:array<int>>, value string")
+    return frame.unionByName(head).unionByName(body).unionByName(tail)
+
+
+def write_manifest_document(records: DataFrame, path: str) -> None:
+    """Write one manifest document to folder ``path`` (overwriting) as ordered part files.
+
+    The lines are range-partitioned and sorted by their key, so many tasks write the
+    document at once and the concatenation of the part files in name order is the
+    document; no task or row holds a whole package.
     """
-    n = lines.count()
-    numbered = lines.select(
-        F.lit(1).alias("part"), F.row_number().over(Window.orderBy("package_id")).alias("i"), "line")
-    body = numbered.select(
-        "part", "i",
-        F.concat(F.lit("  "), F.col("line"), F.when(F.col("i") < n, F.lit(",")).otherwise(F.lit(""))).alias("value"))
-    spark = lines.sparkSession
-    frame = spark.createDataFrame([(0, 0, "{"), (2, 0, "}")], "part int, i int, value string")
-    doc = frame.unionByName(body.select(F.col("part").cast("int"), F.col("i").cast("int"), "value"))
-    doc.repartition(1).sortWithinPartitions("part", "i").select("value").write.mode("overwrite").text(path)
-
-
-def write_manifest_lines(packages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """The scalable layout: JSON Lines, one ``{"package_id", "resources"}`` object per package."""
-    packages.write.mode(mode).json(path)
+    lines = document_lines(records)
+    lines.repartitionByRange("key").sortWithinPartitions("key").select("value").write.mode("overwrite").text(path)
+
+
+def write_manifest_lines(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """The scalable layout: JSON Lines, one ``{package_id, entry_order, record}`` object per record."""
+    records.write.mode(mode).json(path)

@@ -33,7 +33,7 @@ def intake_stream(sources: DataFrame, profiles: DataFrame, out_dir: str):
 
 def catalog_stream_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           files_per_batch: int = 1) -> DataFrame:
-    """Manifest rows per package after the stream has catalogued every intake file."""
+    """Manifest records of every package after the stream has catalogued every intake file."""
     out_dir = out_dir or work_dir(spark, "intake-stream")
     from shelfmark.plans.language_jobs import fitted_profiles
 
@@ -43,4 +43,4 @@ def catalog_stream_intake(spark: SparkSession, tables_dir: str, out_dir: str | N
     intake_stream(sources, profiles, out_dir).awaitTermination()
     resources = spark.read.parquet(f"{out_dir}/batches/*/resources")
     all_sources = spark.read.parquet(f"{out_dir}/batches/*/summary").select("source_path")
-    return records.package_documents(all_sources, resources)
+    return records.manifest_records(all_sources, resources)

@@ -74,17 +74,33 @@ def test_latest_valid_manifest(docs):
     assert manifests.latest_valid_manifest(docs) == 5
 
 
-def test_written_document_round_trips(spark, docs, tmp_path):
-    flat = manifests.well_formed_records(docs.where(F.col("manifest_id") == 1))
-    packages = flat.groupBy("package_id").agg(
-        F.filter(F.array_sort(F.collect_list(F.struct("record_pos", "record")),
-                              lambda a, b: (a["record_pos"] - b["record_pos"]).cast("int")),
-                 lambda s: s["record"].isNotNull())
-        .alias("_r")).select("package_id", F.transform("_r", lambda s: s["record"]).alias("resources"))
+def read_document(spark, path: str) -> str:
+    """Concatenate the part files of a written document in name order."""
+    rows = spark.read.text(path).select(F.input_file_name().alias("f"), "value").collect()
+    return "".join(r["value"] + "\n" for r in sorted(rows, key=lambda r: r["f"]))
+
+
+def test_written_document_round_trips(spark, tmp_path):
+    rec = "struct<package_id:string,upload:string,name:string,description:string,format:string,mimetype:string," \
+          "created:string,last_modified:string,extras:map<string,string>>"
+    rows = [("b", [0, 1], ("b", "/in/b.zip!/x", "x", "d", "TXT", None, None, "2021-03-04T03:06:07Z", {"k": "v"})),
+            ("b", [0], ("b", "/in/b.zip!/d", "d", "d", "DOCX", "text/plain", "2021-01-01T00:00:00Z", None, {})),
+            ("a", None, None), ("c", [2], ("c", "/in/c.txt", "c", "d", "TXT", "text/plain", None, None, {}))]
+    records = spark.createDataFrame(rows, f"package_id string, entry_order array<int>, record {rec}")
     out = str(tmp_path / "manifest")
-    manifests.write_manifest_document(manifests.manifest_lines(packages), out)
-    text = "".join(r[0] + "\n" for r in spark.read.text(out).collect())
-    parsed = json.loads(text)
-    assert list(parsed) == ["empty", "survey"]
-    assert [r["upload"] for r in parsed["survey"]] == ["/in/survey.zip!/docs/plan.docx", "/in/survey.zip!/b.txt"]
-    assert parsed["empty"] == []
+    manifests.write_manifest_document(records.repartition(3), out)
+    parsed = json.loads(read_document(spark, out))
+    assert list(parsed) == ["a", "b", "c"]
+    assert parsed["a"] == []
+    assert [r["upload"] for r in parsed["b"]] == ["/in/b.zip!/d", "/in/b.zip!/x"]
+    first, second = parsed["b"]
+    assert "last_modified" not in first and first["created"] == "2021-01-01T00:00:00Z"
+    assert "created" not in second and second["mimetype"] is None and second["extras"] == {"k": "v"}
+
+
+def test_empty_document(spark, tmp_path):
+    rec = "struct<package_id:string,upload:string>"
+    records = spark.createDataFrame([], f"package_id string, entry_order array<int>, record {rec}")
+    out = str(tmp_path / "empty")
+    manifests.write_manifest_document(records, out)
+    assert json.loads(read_document(spark, out)) == {}

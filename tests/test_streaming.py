@@ -26,5 +26,6 @@ def test_run_progress_equals_batch_rollup(spark, sf01):
 def test_intake_stream_equals_batch_run(spark, sf001):
     streamed = intake_stream.catalog_stream_intake(spark, sf001)
     batch = runs.catalog_sources(spark, sf001)
-    key = lambda df: sorted((r["package_id"], [x["upload"] for x in r["resources"]]) for r in df.collect())
+    key = lambda df: sorted((r["package_id"], r["entry_order"] or [], r["record"] and r["record"]["upload"])
+                            for r in df.collect())
     assert key(streamed) == key(batch)
