@@ -214,12 +214,23 @@ def _pdf(data: bytes) -> dict:
     return out
 
 
-def inspect_document(sniffed: str | None, data: bytes | None, max_chars: int) -> dict:
-    """Type, text and metadata of one HTML, Office/ZIP or PDF file; failures set ``failed``."""
+Extractors = dict  # content type from the bytes -> callable(bytes) -> dict of document fields
+
+
+def inspect_document(sniffed: str | None, data: bytes | None, max_chars: int,
+                     extractors: Extractors | None = None) -> dict:
+    """Type, text and metadata of one HTML, Office/ZIP or PDF file; failures set ``failed``.
+
+    ``extractors`` maps a content type found from the bytes to a callable that returns a
+    dict with any of ``content_type``, ``text``, ``title``, ``description``, ``creator``,
+    ``created`` and ``modified``; it replaces the built-in handling of that type.
+    """
     if data is None or sniffed is None:
         return {}
     try:
-        if sniffed == "application/zip":
+        if extractors and sniffed in extractors:
+            out = {"content_type": sniffed, "text": "", **extractors[sniffed](data)}
+        elif sniffed == "application/zip":
             ctype = office_type(data)
             out = _office(data, ctype) if ctype != "application/zip" else {"content_type": ctype, "text": ""}
         elif sniffed == "text/html":
@@ -252,37 +263,41 @@ def inspect_document(sniffed: str | None, data: bytes | None, max_chars: int) ->
     return out
 
 
-def _inspect_series(sniffed: pd.Series, content: pd.Series, max_chars: int) -> pd.DataFrame:
-    rows = [inspect_document(s, c, max_chars) for s, c in zip(sniffed, content)]
+def _inspect_series(sniffed: pd.Series, content: pd.Series, max_chars: int,
+                    extractors: Extractors | None = None) -> pd.DataFrame:
+    rows = [inspect_document(s, c, max_chars, extractors) for s, c in zip(sniffed, content)]
     return pd.DataFrame({f.name: [r.get(f.name) for r in rows] for f in DOCUMENT_SCHEMA.fields})
 
 
-def inspect_documents_udf(max_chars: int):
+def inspect_documents_udf(max_chars: int, extractors: Extractors | None = None):
     @F.pandas_udf(DOCUMENT_SCHEMA)
     def inspect(sniffed: pd.Series, content: pd.Series) -> pd.DataFrame:
-        return _inspect_series(sniffed, content, max_chars)
+        return _inspect_series(sniffed, content, max_chars, extractors)
     return inspect
 
 
-def parse_documents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+def parse_documents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES,
+                    extractors: Extractors | None = None) -> DataFrame:
     """Add ``content_type``, ``text_status``, ``text`` and the embedded metadata columns.
 
     ``text_status`` is ``parse_failed`` for empty content, unreadable Office packages
-    and text over the limit; ``text`` is then null.
+    and text over the limit; ``text`` is then null.  Only rows of the types the Python
+    helper handles (HTML, ZIP/Office, PDF and those of ``extractors``) carry bytes into it.
     """
     ship_package(entries.sparkSession)
     sniffed = sniff_content_type(F.col("content"))
-    rich = inspect_documents_udf(rules.max_text_chars)
+    rich = inspect_documents_udf(rules.max_text_chars, extractors)
+    rich_types = tuple(dict.fromkeys(RICH_TYPES + tuple(extractors or ())))
     df = entries.withColumn("_sniffed", sniffed)
     df = df.withColumn(
         "_doc",
-        F.when(F.col("_sniffed").isin(*RICH_TYPES), rich(F.col("_sniffed"), F.col("content"))),
+        F.when(F.col("_sniffed").isin(*rich_types), rich(F.col("_sniffed"), F.col("content"))),
     )
     plain = decode_text(F.col("content"))
-    is_plain = F.col("_sniffed").isin(*PLAIN_TYPES)
+    is_plain = F.col("_sniffed").isin(*PLAIN_TYPES) & ~F.col("_sniffed").isin(*rich_types)
     text = (
         F.when(is_plain, plain)
-        .when(F.col("_sniffed").isin(*RICH_TYPES), F.col("_doc.text"))
+        .when(F.col("_sniffed").isin(*rich_types), F.col("_doc.text"))
         .when(F.col("_sniffed").isNotNull(), F.lit(""))
     )
     failed = (

@@ -70,13 +70,14 @@ class Extraction:
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, rules: CatalogRules = DEFAULT_RULES,
                  sources: DataFrame | None = None, samples: DataFrame | None = None,
-                 profiles: DataFrame | None = None):
+                 profiles: DataFrame | None = None, extractors: dict | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules = rules
         self._sources = sources
         self._samples = samples
         self._profiles = profiles
+        self.extractors = extractors
 
     # -- inputs -------------------------------------------------------------------------
     @cached_property
@@ -114,7 +115,7 @@ class Extraction:
         # keeps a hot archive from serialising the Python parse, and leaves the parsed rows
         # partitioned by entry key, so the per-entry language scores need no further shuffle.
         res = res.repartition(*ENTRY_KEY)
-        return materialize(documents.parse_documents(res, self.rules).drop("content"))
+        return materialize(documents.parse_documents(res, self.rules, self.extractors).drop("content"), "parsed")
 
     @cached_property
     def outcome_rows(self) -> DataFrame:
@@ -269,6 +270,18 @@ def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Extraction(spark, tables_dir).parsed.select(*ENTRY_KEY, F.col("text_status").alias("status"), "text")
 
 
+def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embedded title, description, creator and dates of every resource entry.
+
+    Values are trimmed and blanks become null, except the dates, which stay as found;
+    ``status`` is ``parse_failed`` when the file could not be parsed.
+    """
+    return Extraction(spark, tables_dir).parsed.select(
+        *ENTRY_KEY, "content_type", F.col("text_status").alias("status"), "title",
+        F.col("description_raw").alias("description"), F.col("creator_raw").alias("creator"),
+        F.col("created_raw").alias("created"), F.col("modified_raw").alias("modified"))
+
+
 def derive_paths(spark: SparkSession, tables_dir: str, marker: str | None = None) -> DataFrame:
     """File name and upload path of every entry."""
     from shelfmark.functions.paths import file_name, upload_path

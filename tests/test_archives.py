@@ -208,3 +208,14 @@ def test_decompression_bomb_audit(extraction):
     flagged = outcome_ops.inflated_members(extraction.entries).collect()
     assert [(r["locator"], r["inflated_bytes"]) for r in flagged] == [("/in/bomb.zip!/zeros.txt", 3_000_000)]
     assert flagged[0]["stored_bytes"] * 100 <= 3_000_000
+
+
+def test_extractor_hook_replaces_a_type(spark, intake, samples):
+    def pdf_text(data: bytes) -> dict:
+        # A made-up extractor standing in for a real PDF library.
+        return {"text": "Text found by the hook in a made-up PDF file.", "title": "Hooked"}
+
+    ex = Extraction(spark, sources=intake, samples=samples, extractors={"application/pdf": pdf_text})
+    row = ex.parsed.where(F.col("locator") == "/in/a.pdf").collect()[0]
+    assert (row["content_type"], row["title"], row["text_status"]) == ("application/pdf", "Hooked", "ok")
+    assert row["text_head"].startswith("Text found by the hook")
