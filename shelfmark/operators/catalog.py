@@ -125,25 +125,34 @@ def incoming_resources(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_resources(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert resources by ``(dataset, name)``; the last incoming record per key wins.
+def resource_winners(incoming: DataFrame) -> DataFrame:
+    """Per ``(dataset, name)`` the last incoming record and the number of records of the key.
 
-    ``incoming`` carries ``dataset, name, format, mimetype, upload, content, manifest_id,
-    record_pos``.  An updated key keeps its smallest existing ``resource_id``; other
-    existing rows of that key are removed.
+    Works on slim rows (no bytes), so only the winners need their content fetched.
     """
     key = ["dataset", "name"]
-    win = incoming.groupBy(*key).agg(
-        F.max_by(F.struct("format", "mimetype", F.col("upload").alias("locator"), "content"), record_order()).alias("w"),
+    return incoming.groupBy(*key).agg(
+        F.max_by(F.struct("manifest_id", "record_pos", "format", "mimetype", "upload"), record_order()).alias("w"),
         F.count(F.lit(1)).alias("collisions"),
-    )
+    ).select(*key, "w.manifest_id", "w.record_pos", "w.format", "w.mimetype", "w.upload",
+             F.col("collisions").cast("long").alias("collisions"))
+
+
+def merge_resources(existing: DataFrame, winners: DataFrame) -> DataFrame:
+    """Upsert resources by ``(dataset, name)`` with one winning incoming row per key.
+
+    ``winners`` carries ``dataset, name, format, mimetype, upload, content, collisions`` (see
+    :func:`resource_winners`).  An updated key keeps its smallest existing ``resource_id``;
+    other existing rows of that key are removed.
+    """
+    key = ["dataset", "name"]
     ex_cols = existing.select("resource_id", *key, "format", "mimetype", "locator", "content")
-    kept = ex_cols.join(win.select(*key), key, "left_anti").select(
+    kept = ex_cols.join(winners.select(*key), key, "left_anti").select(
         "resource_id", *key, "format", "mimetype", "locator", "content",
         F.lit("kept").alias("action"), F.lit(0).cast("long").alias("collisions"))
     first_ids = existing.groupBy(*key).agg(F.min("resource_id").alias("resource_id"))
-    merged = win.join(first_ids, key, "left").select(
-        "resource_id", *key, "w.format", "w.mimetype", "w.locator", "w.content",
+    merged = winners.join(first_ids, key, "left").select(
+        "resource_id", *key, "format", "mimetype", F.col("upload").alias("locator"), "content",
         F.when(F.col("resource_id").isNotNull(), F.lit("updated")).otherwise(F.lit("inserted")).alias("action"),
         F.col("collisions").cast("long"),
     )

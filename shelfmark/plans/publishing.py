@@ -168,17 +168,19 @@ def merge_datasets(spark: SparkSession, tables_dir: str, snapshot_dir: str | Non
     return _write(merged, _snapshot_dir(spark, snapshot_dir, "datasets"), "datasets")
 
 
-def _incoming_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = catalog.incoming_resources(_records(spark, tables_dir))
-    got = fetch.fetch_records(recs, _sources(spark, tables_dir))
-    return got.select("manifest_id", "record_pos", "package_id", "dataset", "name", "format", "mimetype", "upload",
-                      "content")
+def _winning_resources(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None) -> DataFrame:
+    """The last record per resource key, with its bytes fetched (only winners are fetched)."""
+    recs = recs if recs is not None else _records(spark, tables_dir)
+    winners = catalog.resource_winners(catalog.incoming_resources(recs))
+    got = fetch.fetch_records(winners, _sources(spark, tables_dir))
+    return got.select("dataset", "name", "manifest_id", "record_pos", "format", "mimetype", "upload", "content",
+                      "collisions")
 
 
 def merge_resources(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Resources after upserting every manifest record with its fetched bytes."""
     merged = catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"),
-                                     _incoming_resources(spark, tables_dir))
+                                     _winning_resources(spark, tables_dir))
     return _write(merged, _snapshot_dir(spark, snapshot_dir, "resources"), "resources")
 
 
@@ -226,8 +228,7 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     inc_res = catalog.incoming_resources(recs)
     if layout == "resource":
         inc_res = inc_res.withColumn("dataset", slug(catalog.last_component(F.col("upload"))))
-    got = fetch.fetch_records(inc_res, _sources(spark, tables_dir)).select(
-        "manifest_id", "record_pos", "dataset", "name", "format", "mimetype", "upload", "content")
+    got = fetch.fetch_records(catalog.resource_winners(inc_res), _sources(spark, tables_dir))
     merged_res = _write(catalog.merge_resources(res, got), out, "resources")
     summary = (
         merged_orgs.groupBy("action").count().select(F.lit("organization").alias("kind"), "action", "count")
@@ -284,16 +285,18 @@ def catalog_diff_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds_rows = ds.select(F.lit("dataset").alias("kind"), F.col("name").alias("object_key"),
                         F.when(F.col("_e").isNull(), F.lit("inserted")).when(same_ds, F.lit("unchanged"))
                         .otherwise(F.lit("updated")).alias("action"))
-    inc = _incoming_resources(spark, tables_dir)
-    win = inc.groupBy("dataset", "name").agg(F.max_by(
-        F.struct("format", "mimetype", F.col("upload").alias("locator"), "content"), catalog.record_order()).alias("w"))
+    # Bytes are compared by digest, so neither side shuffles content.
+    win = _winning_resources(spark, tables_dir).select(
+        "dataset", "name", F.struct("format", "mimetype", F.col("upload").alias("locator"),
+                                    F.sha2("content", 256).alias("digest")).alias("w"))
     portal = read_table(spark, tables_dir, "portal_resources", "resource_id", "dataset", "name", "format",
                         "mimetype", "locator", "content")
     first = portal.groupBy("dataset", "name").agg(F.min_by(
-        F.struct("format", "mimetype", "locator", "content"), F.col("resource_id")).alias("p"))
+        F.struct("format", "mimetype", "locator", F.sha2("content", 256).alias("digest")),
+        F.col("resource_id")).alias("p"))
     rs = win.join(first, ["dataset", "name"], "left")
     same = (F.col("p.format").eqNullSafe(F.col("w.format")) & F.col("p.mimetype").eqNullSafe(F.col("w.mimetype"))
-            & F.col("p.locator").eqNullSafe(F.col("w.locator")) & F.col("p.content").eqNullSafe(F.col("w.content")))
+            & F.col("p.locator").eqNullSafe(F.col("w.locator")) & F.col("p.digest").eqNullSafe(F.col("w.digest")))
     rs_rows = rs.select(F.lit("resource").alias("kind"), F.concat("dataset", F.lit("/"), "name").alias("object_key"),
                         F.when(F.col("p").isNull(), F.lit("inserted")).when(same, F.lit("unchanged"))
                         .otherwise(F.lit("updated")).alias("action"))
@@ -394,7 +397,6 @@ def resume_manifest_publish(spark: SparkSession, tables_dir: str, snapshot_dir:
     _write(skipped, out, "skipped_manifests")
     recs = _records(spark, tables_dir).join(
         pending.select("manifest_id", "record_pos"), ["manifest_id", "record_pos"], "left_semi")
-    got = fetch.fetch_records(catalog.incoming_resources(recs), _sources(spark, tables_dir)).select(
-        "manifest_id", "record_pos", "dataset", "name", "format", "mimetype", "upload", "content")
+    got = _winning_resources(spark, tables_dir, recs)
     _write(catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"), got), out, "resources")
     return pending
