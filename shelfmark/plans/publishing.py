@@ -16,7 +16,7 @@ from shelfmark.functions.slugs import slug
 from shelfmark.operators import catalog, fetch
 from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
-from shelfmark.session import work_dir
+from shelfmark.session import materialize, work_dir
 
 # Reference SQL (DuckDB): datasets without a live organization, resources without a dataset.
 PORTAL_ORPHANS_SQL = """
@@ -212,7 +212,8 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     ``layout`` is ``package`` (one dataset per package) or ``resource`` (one dataset per
     record).  Existing tables default to the snapshot in ``tables_dir``.
     """
-    recs = _records(spark, tables_dir)
+    # Flattened once: the three merges and the fetch all read the records.
+    recs = materialize(_records(spark, tables_dir), "manifest-records")
     orgs = organizations if organizations is not None else read_table(spark, tables_dir, "portal_organizations")
     dss = datasets if datasets is not None else read_table(spark, tables_dir, "portal_datasets")
     res = resources if resources is not None else read_table(spark, tables_dir, "portal_resources")
