@@ -32,6 +32,47 @@ def incoming_packages(records: DataFrame) -> DataFrame:
     )
 
 
+def package_rows(parsed: DataFrame) -> DataFrame:
+    """One row per package entry of each well-formed parsed manifest, without any aggregation.
+
+    ``(manifest_id, package_pos, package_id, n_records, formats)``: the record count and the
+    sorted distinct non-null formats (an absent format counts as the empty string), computed
+    from the entry's own array, so this also runs on a stream.
+    """
+    pk = parsed.where(~F.col("malformed")).select(
+        "manifest_id", F.posexplode("packages").alias("package_pos", "_pkg"))
+    recs = F.col("_pkg.value")
+    fmt = F.transform(recs, lambda r: F.when(F.map_contains_key(r, "format"), r["format"]).otherwise(F.lit("")))
+    return pk.select(
+        "manifest_id", "package_pos", F.col("_pkg.key").alias("package_id"),
+        F.size(recs).cast("long").alias("n_records"),
+        F.array_sort(F.array_distinct(F.filter(fmt, lambda f: f.isNotNull()))).alias("formats"),
+    )
+
+
+def latest_packages(rows: DataFrame) -> DataFrame:
+    """Per package id, the entry of the latest manifest (then the later position)."""
+    return rows.groupBy("package_id").agg(F.max_by(
+        F.struct("manifest_id", "package_pos", "n_records", "formats"),
+        F.struct("manifest_id", "package_pos")).alias("w")).select(
+        "package_id", "w.manifest_id", "w.package_pos", "w.n_records", "w.formats")
+
+
+def datasets_of_packages(latest: DataFrame) -> DataFrame:
+    """Dataset rows of :func:`latest_packages`, as :func:`datasets_per_package` gives them."""
+    return latest.select(
+        "package_id",
+        slug(F.col("package_id")).alias("name"),
+        F.col("package_id").alias("title"),
+        F.lit("").alias("notes"),
+        slug(F.col("package_id")).alias("owner_org"),
+        F.lit("dataset").alias("type"),
+        F.col("n_records").cast("string").alias("resource_count"),
+        F.when(F.col("n_records") > 0, F.array_join(F.col("formats"), ",")).alias("resource_formats"),
+        "manifest_id", "package_pos",
+    )
+
+
 def datasets_per_package(records: DataFrame) -> DataFrame:
     """One dataset per package id; the entry of the latest manifest replaces earlier ones."""
     pk = incoming_packages(records)

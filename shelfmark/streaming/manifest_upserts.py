@@ -1,11 +1,13 @@
 """Continuous dataset upserts as manifests arrive.
 
-The stream keeps, per package id, the package entry of the latest manifest
-(the same replacement rule as the batch job) in a versioned table; malformed
-manifests go to a quarantine table and do not stop the stream.  The merged
-datasets are the batch merge of the snapshot with that table, so the result
-equals one batch merge over all well-formed manifests, and a manifest that
-arrives twice changes nothing.
+The stream keeps, per package id, the package entry of the latest manifest (the same
+replacement rule as the batch job) as a Structured Streaming aggregation whose state
+Spark keeps under the query checkpoint.  In update mode each micro-batch emits only the
+packages it changed, appended to a change log.  Malformed manifests go to a quarantine
+table through a second query with a file sink and do not stop the stream.  The merged
+datasets are the batch merge of the snapshot with the latest package entries, so the
+result equals one batch merge over all well-formed manifests, and a manifest that arrives
+twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,38 +20,37 @@ from shelfmark.session import work_dir
 from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming.sources import stream_table
-from shelfmark.streaming.state import read_latest, write_version
-
-
-def _latest_entries(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != "package_id"]
-    return df.groupBy("package_id").agg(
-        F.max_by(F.struct(*cols), F.struct("manifest_id", "package_pos")).alias("w")).select("package_id", "w.*")
+from shelfmark.streaming.state import append_changes, read_current
 
 
 def manifest_upsert_stream(docs: DataFrame, state_dir: str):
-    """Start the stream over manifest rows; returns the query."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = manifests.parse_bodies(batch)
-        parsed.where(F.col("malformed")).select("manifest_id", "body").write.mode("append").parquet(
-            f"{state_dir}/quarantine/batch={batch_id}")
-        incoming = catalog.datasets_per_package(manifests.flatten(parsed))
-        old = read_latest(batch.sparkSession, state_dir)
-        merged = incoming if old is None else old.unionByName(incoming)
-        write_version(_latest_entries(merged), state_dir, batch_id)
-
-    return (docs.writeStream.foreachBatch(upsert)
+    """Start the upsert stream over manifest rows; returns the query."""
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, state_dir, batch_id)
+
+    latest = catalog.latest_packages(catalog.package_rows(manifests.parse_bodies(docs)))
+    return (latest.writeStream.outputMode("update").foreachBatch(log_changes)
             .option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
+def quarantine_stream(docs: DataFrame, state_dir: str):
+    """Start the stream that stores malformed manifests; returns the query."""
+    bad = manifests.parse_bodies(docs).where(F.col("malformed")).select("manifest_id", "body")
+    return (bad.writeStream.format("parquet").option("path", f"{state_dir}/quarantine")
+            .option("checkpointLocation", f"{state_dir}/quarantine-checkpoint")
+            .trigger(availableNow=True).start())
+
+
 def stream_manifest_upserts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merged datasets after the stream has consumed every stored manifest."""
     state_dir = state_dir or work_dir(spark, "manifest-upserts")
     docs = stream_table(spark, tables_dir, "manifest_docs", max_files=1).select("manifest_id", "body")
-    manifest_upsert_stream(docs, state_dir).awaitTermination()
-    incoming = read_latest(spark, state_dir)
-    if incoming is None:
+    for query in (manifest_upsert_stream(docs, state_dir), quarantine_stream(docs, state_dir)):
+        query.awaitTermination()
+    latest = read_current(spark, state_dir, ["package_id"])
+    if latest is None:
         empty = read_table(spark, tables_dir, "manifest_docs", "manifest_id", "body").where(F.lit(False))
-        incoming = catalog.datasets_per_package(manifests.well_formed_records(empty))
-    return catalog.merge_datasets(read_table(spark, tables_dir, "portal_datasets"), incoming)
+        latest = catalog.latest_packages(catalog.package_rows(manifests.parse_bodies(empty)))
+    return catalog.merge_datasets(read_table(spark, tables_dir, "portal_datasets"),
+                                  catalog.datasets_of_packages(latest))

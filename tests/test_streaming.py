@@ -29,3 +29,13 @@ def test_intake_stream_equals_batch_run(spark, sf001):
     key = lambda df: sorted((r["package_id"], r["entry_order"] or [], r["record"] and r["record"]["upload"])
                             for r in df.collect())
     assert key(streamed) == key(batch)
+
+
+def test_restarted_streams_apply_nothing_twice(spark, sf01, tmp_path):
+    first = canonical(manifest_upserts.stream_manifest_upserts(spark, sf01, str(tmp_path / "m")))
+    again = canonical(manifest_upserts.stream_manifest_upserts(spark, sf01, str(tmp_path / "m")))
+    assert first == again
+    progress = canonical(run_progress.stream_run_progress(spark, sf01, str(tmp_path / "p")))
+    assert canonical(run_progress.stream_run_progress(spark, sf01, str(tmp_path / "p"))) == progress
+    quarantined = spark.read.parquet(str(tmp_path / "m" / "quarantine"))
+    assert quarantined.count() == quarantined.select("manifest_id").distinct().count() > 0
