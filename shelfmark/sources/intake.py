@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import glob as _glob
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,11 @@ def route_sources(requests: DataFrame, source_files: DataFrame, rules: CatalogRu
     )
 
 
+def hadoop_glob_escape(path: str) -> str:
+    """``path`` with the glob characters of Hadoop file patterns escaped, so they match literally."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def read_intake_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read the regular files directly in folder ``root`` from storage as ``(source_path, length, content)``.
 
@@ -78,7 +83,7 @@ def read_intake_folder(spark: SparkSession, root: str) -> DataFrame:
     partition discovery), glob characters escaped, and only rows whose parent is ``root``.
     """
     root = root.rstrip("/")
-    escaped = _glob.escape(root)
+    escaped = hadoop_glob_escape(root)
     df = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escaped)
         .select(F.regexp_replace("path", "^file:", "").alias("source_path"), "length", "content")
