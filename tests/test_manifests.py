@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shelfmark.sources import manifests
 
 GOOD = json.dumps({
-    "survey": [{"package_id": "survey", "upload": "/in/survey.zip!/docs/plan.docx", "name": "Field plan",
+    "fieldwork": [{"package_id": "fieldwork", "upload": "/in/fieldwork.zip!/docs/plan.docx", "name": "Field plan",
                 "description": "Plan", "format": "DOCX", "mimetype": None, "created": "2021-03-04T03:06:07Z",
-                "extras": {"source_identifier": "/in/survey.zip!/docs/plan.docx"}},
-               {"package_id": "survey", "upload": "/in/survey.zip!/b.txt", "name": "b"}],
+                "extras": {"source_identifier": "/in/fieldwork.zip!/docs/plan.docx"}},
+               {"package_id": "fieldwork", "upload": "/in/fieldwork.zip!/b.txt", "name": "b"}],
     "empty": [],
 }, indent=2)
 DUPLICATE = '{\n "a": [{"upload": "x"}],\n "b": [{"upload": "y"}],\n "a": [{"upload": "z1"}, {"upload": "z2"}]\n}'
@@ -36,7 +36,7 @@ def read(docs, manifest_id):
 def test_read_in_document_order_with_defaults(docs):
     got = read(docs, 1)
     assert [(r["package_id"], r["record_pos"], r["upload"]) for r in got] == [
-        ("survey", 0, "/in/survey.zip!/docs/plan.docx"), ("survey", 1, "/in/survey.zip!/b.txt"),
+        ("fieldwork", 0, "/in/fieldwork.zip!/docs/plan.docx"), ("fieldwork", 1, "/in/fieldwork.zip!/b.txt"),
         ("empty", None, None)]
     first, second = got[0], got[1]
     assert first["mimetype"] is None and first["format"] == "DOCX" and first["created"] == "2021-03-04T03:06:07Z"
