@@ -60,14 +60,20 @@ def run_extraction(spark: SparkSession, sources: DataFrame, samples: DataFrame |
     per package without records).
     """
     ex = Extraction(spark, rules=rules, sources=sources, samples=samples, profiles=profiles).materialize()
-    resources = materialize(ex.resources)
-    outcome_rows = ex.outcome_rows
+    if out_dir is not None and mode == "overwrite":
+        # The output table doubles as the stage the later outputs read.
+        ex.resources.write.mode(mode).parquet(f"{out_dir}/resources")
+        resources = spark.read.parquet(f"{out_dir}/resources")
+    else:
+        resources = materialize(ex.resources, "resources")
+        if out_dir is not None:
+            resources.write.mode(mode).parquet(f"{out_dir}/resources")
+    outcome_rows = materialize(ex.outcome_rows, "outcomes")
     summary = records.summarize_sources(ex.sources, outcome_rows)
     packages = records.manifest_records(ex.sources, resources)
     if out_dir is not None:
         write_outcome_tables(outcome_rows, out_dir, mode)
         summary.write.mode(mode).parquet(f"{out_dir}/summary")
-        resources.write.mode(mode).parquet(f"{out_dir}/resources")
         manifests.write_manifest_lines(packages, f"{out_dir}/manifest", mode)
     return CatalogRun(packages, resources, outcome_rows, summary)
 
