@@ -55,14 +55,15 @@ def _starts(content: Column, magic: bytes) -> Column:
 
 def sniff_content_type(content: Column) -> Column:
     """Content type from the bytes alone; ZIP packages are refined by :func:`inspect_documents`."""
-    latin = F.decode(content, "ISO-8859-1")
+    # Markup is recognised from the first kilobyte; the NUL test looks at all bytes.
+    head = F.decode(F.substring(content, 1, 1024), "ISO-8859-1")
     expr = F.when(content.isNull() | (F.length(content) == 0), F.lit(None).cast("string"))
     for magic, ctype in MAGIC_TYPES:
         expr = expr.when(_starts(content, magic), F.lit(ctype))
     return (
-        expr.when(latin.rlike("(?i)" + _LEAD + r"(?:<!doctype html|<html)"), F.lit("text/html"))
-        .when(latin.rlike(_LEAD + r"<\?xml"), F.lit("application/xml"))
-        .when(F.instr(latin, "\u0000") == 0, F.lit("text/plain"))
+        expr.when(head.rlike("(?i)" + _LEAD + r"(?:<!doctype html|<html)"), F.lit("text/html"))
+        .when(head.rlike(_LEAD + r"<\?xml"), F.lit("application/xml"))
+        .when(~F.contains(content, F.lit(bytearray(b"\x00"))), F.lit("text/plain"))
         .otherwise(F.lit("application/octet-stream"))
     )
 
@@ -289,10 +290,10 @@ def parse_documents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES,
     rich = inspect_documents_udf(rules.max_text_chars, extractors)
     rich_types = tuple(dict.fromkeys(RICH_TYPES + tuple(extractors or ())))
     df = entries.withColumn("_sniffed", sniffed)
-    df = df.withColumn(
-        "_doc",
-        F.when(F.col("_sniffed").isin(*rich_types), rich(F.col("_sniffed"), F.col("content"))),
-    )
+    # Spark evaluates a Python UDF for every row, whatever condition surrounds it, so the
+    # bytes of other rows are nulled before they would cross into Python.
+    is_rich = F.col("_sniffed").isin(*rich_types)
+    df = df.withColumn("_doc", rich(F.when(is_rich, F.col("_sniffed")), F.when(is_rich, F.col("content"))))
     plain = decode_text(F.col("content"))
     is_plain = F.col("_sniffed").isin(*PLAIN_TYPES) & ~F.col("_sniffed").isin(*rich_types)
     text = (
