@@ -15,12 +15,13 @@ from typing import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
 from shelfmark.functions import pyrules
 from shelfmark.functions.paths import is_archive_name
 from shelfmark.schemas import ENTRY_SCHEMA
-from shelfmark.session import ship_package, spread
+from shelfmark.session import materialize, ship_package, spread
 
 BATCH_BYTES = 32 * 1024 * 1024
 BATCH_ROWS = 2048
@@ -75,36 +76,56 @@ def read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, rules: CatalogRules)
         return None, "unreadable_member"
 
 
-def walk_source(source_path: str, data: bytes | None, rules: CatalogRules, nested: bool,
-                keep_archive_bytes: bool) -> Iterator[tuple]:
-    """Yield entry tuples of one intake file in depth-first stored order."""
-    name = source_path.rsplit("/", 1)[-1]
-    size = len(data) if data is not None else None
-    if not pyrules.is_archive_name(source_path, rules):
-        yield (source_path, [], 0, name, source_path, False, data, None, size, size)
-        return
-    opened = open_archive(data)
-    if opened is None:
-        yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size, size)
-        return
-    yield (source_path, [], 0, name, source_path, False, data if keep_archive_bytes else None, None, size, size)
-    stack = [(opened[0], iter(enumerate(opened[1])), [], source_path)]
+_LEVEL_SCHEMA = pa.schema(list(_ARROW_SCHEMA) + [("opened", pa.bool_()), ("deferred", pa.bool_())])
+LEVEL_SCHEMA = T.StructType(ENTRY_SCHEMA.fields + [T.StructField("opened", T.BooleanType()),
+                                                   T.StructField("deferred", T.BooleanType())])
+
+def walk_container(source_path: str, order: list[int], locator: str, data: bytes | None, is_top: bool,
+                   rules: CatalogRules, nested: bool, keep_archive_bytes: bool = True) -> Iterator[tuple]:
+    """Entry rows of one container in depth-first stored order.
+
+    A top-level container also yields its own row (depth 0): a loose file, an archive, or a
+    ``corrupt_archive`` archive.  With ``nested``, a member that is a safe, relevant archive
+    is opened (``opened``): inline while the inflated bytes walked so far stay within
+    ``rules.level_budget_bytes``, otherwise it is ``deferred`` with its bytes to the next level.  An inner
+    archive that cannot be read gets ``corrupt_archive``.
+    """
+    if is_top:
+        name = source_path.rsplit("/", 1)[-1]
+        size = len(data) if data is not None else None
+        if not pyrules.is_archive_name(source_path, rules):
+            yield (source_path, [], 0, name, source_path, False, data, None, size, size, False, False)
+            return
+        opened = open_archive(data)
+        if opened is None:
+            yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size, size, False, False)
+            return
+        yield (source_path, [], 0, name, source_path, False, data if keep_archive_bytes else None, None, size, size,
+               False, False)
+    else:
+        opened = open_archive(data)
+        if opened is None:
+            return
+    spent = 0
+    stack = [(opened[0], iter(enumerate(opened[1])), order, locator)]
     while stack:
-        zf, members, order, prefix = stack[-1]
+        zf, members, prefix_order, prefix = stack[-1]
         step = next(members, None)
         if step is None:
             stack.pop()
             continue
         pos, info = step
         ename = member_name(info)
-        locator = f"{prefix}!/{ename}"
-        eorder = order + [pos]
-        is_dir = ename.endswith("/")
-        if is_dir:
-            yield (source_path, eorder, len(eorder), ename, locator, True, None, None, info.compress_size, None)
+        eorder = prefix_order + [pos]
+        mlocator = f"{prefix}!/{ename}"
+        if ename.endswith("/"):
+            yield (source_path, eorder, len(eorder), ename, mlocator, True, None, None, info.compress_size, None,
+                   False, False)
             continue
         content, error = read_member(zf, info, rules)
-        child = None
+        inflated = len(content) if content is not None else None
+        spent += inflated or 0
+        child, deferred = None, False
         if (nested and error is None and pyrules.is_archive_name(ename, rules)
                 and not pyrules.is_unsafe_path(ename) and pyrules.relevance_reason(ename, rules) is None):
             if rules.max_depth is not None and len(eorder) >= rules.max_depth:
@@ -113,17 +134,20 @@ def walk_source(source_path: str, data: bytes | None, rules: CatalogRules, neste
                 child = open_archive(content)
                 if child is None:
                     error = "corrupt_archive"
-        keep = content if (child is None or keep_archive_bytes) else None
-        inflated = len(content) if content is not None else None
-        yield (source_path, eorder, len(eorder), ename, locator, False, keep, error, info.compress_size, inflated)
+                elif spent > rules.level_budget_bytes:
+                    deferred, child = True, None
+        is_open = child is not None or deferred
+        keep = content if (not is_open or keep_archive_bytes or deferred) else None
+        yield (source_path, eorder, len(eorder), ename, mlocator, False, keep, error, info.compress_size, inflated,
+               is_open, deferred)
         if child is not None:
-            stack.append((child[0], iter(enumerate(child[1])), eorder, locator))
+            stack.append((child[0], iter(enumerate(child[1])), eorder, mlocator))
 
 
 def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
     cols = list(zip(*rows))
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(c), type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
+        [pa.array(list(c), type=f.type) for c, f in zip(cols, _LEVEL_SCHEMA)], schema=_LEVEL_SCHEMA
     )
 
 
@@ -133,10 +157,14 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
     size = 0
     for batch in batches:
         paths = batch.column("source_path").to_pylist()
+        orders = batch.column("entry_order").to_pylist()
+        locators = batch.column("locator").to_pylist()
+        tops = batch.column("is_top").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
             data = contents[i].as_py()
-            for row in walk_source(path, data, rules, nested, keep_archive_bytes):
+            for row in walk_container(path, orders[i], locators[i], data, tops[i], rules, nested,
+                                      keep_archive_bytes):
                 rows.append(row)
                 size += len(row[6]) if row[6] is not None else 0
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
@@ -146,17 +174,50 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
         yield _to_batch(rows)
 
 
+def _expand_level(containers: DataFrame, rules: CatalogRules, nested: bool, keep_archive_bytes: bool) -> DataFrame:
+    fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes)
+    return containers.select("source_path", "entry_order", "locator", "content", "is_top").mapInArrow(fn, LEVEL_SCHEMA)
+
+
 def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nested: bool = True,
                    keep_archive_bytes: bool = True) -> DataFrame:
     """Every entry of every intake file: the file itself (depth 0) and archive members below it.
 
-    Members of safe, relevant inner archives follow their archive when ``nested``.  A file
-    whose name ends in an archive extension is opened whatever its name; one that cannot be
-    read keeps its depth-0 row with ``error_code = corrupt_archive``.
+    A file whose name ends in an archive extension is opened whatever its name; one that
+    cannot be read keeps its depth-0 row with ``error_code = corrupt_archive``.  With
+    ``nested``, members of safe, relevant inner archives follow.  A task expands inner
+    archives depth first within a byte budget per container; beyond it, inner archives are
+    staged and spread over all tasks by locator, and the next level opens them.  The loop
+    ends when a level defers nothing, so an archive full of inner archives is never
+    expanded by one task alone.  Without ``keep_archive_bytes`` the bytes of archives that
+    were opened are dropped from the result.
     """
-    ship_package(sources.sparkSession)
-    fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes)
-    return spread(sources.select("source_path", "content"), "source_path").mapInArrow(fn, ENTRY_SCHEMA)
+    spark = sources.sparkSession
+    ship_package(spark)
+    frontier = spread(sources.select("source_path", "content"), "source_path").select(
+        "source_path", F.array().cast("array<int>").alias("entry_order"), F.col("source_path").alias("locator"),
+        "content", F.lit(True).alias("is_top"))
+    levels = []
+    while True:
+        level = _expand_level(frontier, rules, nested, keep_archive_bytes)
+        if not nested:
+            levels.append(level)
+            break
+        level = materialize(level, "level")
+        levels.append(level)
+        deferred = level.where(F.col("deferred"))
+        if deferred.limit(1).count() == 0:
+            break
+        frontier = deferred.select("source_path", "entry_order", "locator", "content",
+                                   F.lit(False).alias("is_top")).repartition("locator")
+    entries = levels[0]
+    for level in levels[1:]:
+        entries = entries.unionByName(level)
+    content = F.col("content")
+    if not keep_archive_bytes:
+        content = F.when(~F.col("deferred"), content)
+    return entries.select(*[content.alias("content") if f.name == "content" else F.col(f.name)
+                            for f in ENTRY_SCHEMA.fields])
 
 
 def expand_archives(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:

@@ -154,13 +154,12 @@ class Extraction:
         return records.build_resources(self.with_language, self.rules)
 
     def materialize(self) -> "Extraction":
-        """Compute the classified entries once for all outputs of a multi-output job.
+        """Compute the entries once for all outputs of a multi-output job.
 
-        Only resource entries keep their bytes in the materialised entries.
+        The nested expansion stages its levels itself, so the Python stage already runs
+        once; the classified entries are a projection of that staged table.
         """
-        slim = self.classified.withColumn(
-            "content", F.when(F.col("status") == "resource", F.col("content")))
-        self.__dict__["classified"] = materialize(slim)
+        self.entries.limit(1).count()
         for name in ("parsed", "outcome_rows", "readable", "with_language", "resources"):
             self.__dict__.pop(name, None)
         return self

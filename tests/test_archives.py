@@ -219,3 +219,20 @@ def test_extractor_hook_replaces_a_type(spark, intake, samples):
     row = ex.parsed.where(F.col("locator") == "/in/a.pdf").collect()[0]
     assert (row["content_type"], row["title"], row["text_status"]) == ("application/pdf", "Hooked", "ok")
     assert row["text_head"].startswith("Text found by the hook")
+
+
+def test_deferred_levels_give_the_same_entries(spark, intake):
+    from dataclasses import replace
+
+    from shelfmark.config import DEFAULT_RULES
+
+    cols = ["source_path", "entry_order", "depth", "entry_name", "locator", "is_directory", "error_code",
+            "stored_bytes", "inflated_bytes"]
+
+    def rows(rules, keep):
+        df = archives.expand_entries(intake, rules, nested=True, keep_archive_bytes=keep)
+        return sorted(tuple(r) for r in df.select(*cols, F.sha1("content")).collect())
+
+    every_level = replace(DEFAULT_RULES, level_budget_bytes=0)
+    for keep in (True, False):
+        assert rows(every_level, keep) == rows(DEFAULT_RULES, keep)

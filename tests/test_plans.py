@@ -23,7 +23,8 @@ def test_rule_operators_use_no_python_beyond_expansion(spark, sf001):
                   extraction.derive_paths):
         plan = formatted_plan(query(spark, sf001))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-        assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1
+        # The expansion is staged before the rules run; at most its own Python stage may show.
+        assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) <= 1
 
 
 def test_pure_table_queries_use_no_python(spark, sf001):
