@@ -186,3 +186,16 @@ def evaluate_language_detection(samples: DataFrame, **detect_args) -> DataFrame:
         F.when(F.col("detected") > 0, F.col("correct") / F.col("detected")).alias("precision"),
         F.when(F.col("samples") > 0, F.col("detected") / F.col("samples")).alias("coverage"),
     )
+
+
+def language_confusion(samples: DataFrame, **detect_args) -> DataFrame:
+    """Per (label, detected language) pair of the held-out rows: how many samples got it.
+
+    ``detected`` is null for samples left uncertain; the rows of one label sum to its
+    ``samples`` in :func:`evaluate_language_detection`.
+    """
+    train, test = held_out_split(samples)
+    profiles = fit_language_profiles(train)
+    labelled = test.select("sample_id", F.col("language").alias("label"), "text")
+    joined = detect_languages(labelled, ["sample_id"], F.col("text"), profiles, **detect_args)
+    return joined.groupBy("label", F.col("language").alias("detected")).agg(F.count(F.lit(1)).alias("samples"))

@@ -41,3 +41,8 @@ def fit_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_language_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-language precision and coverage on held-out reviewed samples."""
     return language.evaluate_language_detection(read_table(spark, tables_dir, "language_samples"))
+
+
+def language_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which languages the profiles confuse: held-out sample counts per label and detected language."""
+    return language.language_confusion(read_table(spark, tables_dir, "language_samples"))

@@ -58,3 +58,13 @@ def test_repeated_texts_get_the_same_language(spark, sf001):
     got = language.detect_languages(doubled, ["sample_id"], F.col("text"), profiles)
     per_text = got.groupBy("text").agg(F.count_distinct(F.coalesce("language", F.lit("-"))).alias("n"))
     assert per_text.where(F.col("n") > 1).count() == 0
+
+
+def test_confusion_rows_add_up_to_the_evaluation(spark, sf01):
+    samples = spark.read.parquet(f"{sf01}/language_samples.parquet")
+    confusion = language.language_confusion(samples).collect()
+    evaluation = {r["language"]: r for r in language.evaluate_language_detection(samples).collect()}
+    for label, row in evaluation.items():
+        mine = [r for r in confusion if r["label"] == label]
+        assert sum(r["samples"] for r in mine) == row["samples"]
+        assert sum(r["samples"] for r in mine if r["detected"] == label) == row["correct"]
