@@ -55,8 +55,9 @@ def _starts(content: Column, magic: bytes) -> Column:
 
 def sniff_content_type(content: Column) -> Column:
     """Content type from the bytes alone; ZIP packages are refined by :func:`inspect_documents`."""
-    # Markup is recognised from the first kilobyte; the NUL test looks at all bytes.
-    head = F.decode(F.substring(content, 1, 1024), "ISO-8859-1")
+    # Leading white space of any length may precede markup, so the anchored patterns see the
+    # whole content (they stop at the first character that cannot start a match).
+    head = F.decode(content, "ISO-8859-1")
     expr = F.when(content.isNull() | (F.length(content) == 0), F.lit(None).cast("string"))
     for magic, ctype in MAGIC_TYPES:
         expr = expr.when(_starts(content, magic), F.lit(ctype))

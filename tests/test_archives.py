@@ -78,6 +78,7 @@ def intake(spark):
         "/in/deep.zip": deep,
         "/in/notes.log": b"log line",
         "/in/bomb.zip": make_zip([("zeros.txt", b"0" * 3_000_000), ("small.txt", TEXT)]),
+        "/in/spaced.html": b"\xef\xbb\xbf" + b" \n" * 2000 + b"<!DOCTYPE html><html><title>T</title><body>Body</body></html>",
     }
     rows = [(p, len(b), bytearray(b)) for p, b in files.items()]
     return spark.createDataFrame(rows, "source_path string, length bigint, content binary")
@@ -160,7 +161,7 @@ def test_report_rows_and_summary(extraction, intake):
     assert rows["/in/a.zip!/b.ZIP!/c.txt"] == ("result", None)
     assert "/in/a.zip!/d/" not in rows and "/in/a.zip!/b.ZIP" not in rows
     summary = {r["source_path"]: r for r in records.summarize_sources(intake, extraction.outcome_rows).collect()}
-    assert len(summary) == 13
+    assert len(summary) == 14
     assert (summary["/in/empty.zip"]["resources"], summary["/in/empty.zip"]["errors"]) == (0, 0)
     assert summary["/in/broken.zip"]["errors"] == 1 and summary["/in/broken.zip"]["has_errors"]
 
@@ -170,6 +171,7 @@ def test_content_types(extraction):
     assert types["/in/a.dat"] == "application/zip"
     assert types["/in/a.pdf"] == "application/pdf"
     assert types["/in/a.zip!/b.ZIP!/c.txt"] == "text/plain"
+    assert types["/in/spaced.html"] == "text/html"
 
 
 def test_package_collision_keeps_the_greatest_path(spark, intake, extraction):
