@@ -204,13 +204,15 @@ def _pdf_date(raw: str) -> str:
 
 
 def _pdf(data: bytes) -> dict:
+    """Info-dictionary strings of a PDF, searched through the whole file.
+
+    An incrementally updated PDF appends a newer dictionary, so the last value of a key wins.
+    """
     out: dict = {"content_type": "application/pdf", "text": ""}
     keys = {"Title": "title", "Author": "creator", "Subject": "description",
             "CreationDate": "created", "ModDate": "modified"}
-    for key, raw in _PDF_STRING.findall(data[: 1 << 20]):
+    for key, raw in _PDF_STRING.findall(data):
         name = keys[key.decode()]
-        if name in out:
-            continue
         value = re.sub(rb"\\(.)", rb"\1", raw).decode("latin-1")
         out[name] = _pdf_date(value) if name in ("created", "modified") else value
     return out
