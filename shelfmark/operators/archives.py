@@ -2,7 +2,9 @@
 
 One Python generator per partition walks each archive depth first and yields
 Arrow batches bounded by bytes, so an archive of any member count streams
-through the task.  Everything after expansion is a built-in Spark plan.
+through the task.  Inner archives beyond a per-task byte budget are left to the
+next level, which spreads them over all tasks.  Everything after expansion is a
+built-in Spark plan.
 """
 
 from __future__ import annotations
