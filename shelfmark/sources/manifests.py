@@ -48,7 +48,9 @@ def package_entries(doc):
 
 def _record_fields(rec):
     def defaulted(key):
-        return F.when(F.map_contains_key(rec, key), rec[key]).otherwise(F.lit(""))
+        # Absent keys of a record read as ''; an empty package (no record) stays all null.
+        return (F.when(rec.isNull(), F.lit(None).cast("string"))
+                .when(F.map_contains_key(rec, key), rec[key]).otherwise(F.lit("")))
 
     return [
         rec["upload"].alias("upload"),

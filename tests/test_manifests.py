@@ -42,6 +42,9 @@ def test_read_in_document_order_with_defaults(docs):
     assert first["mimetype"] is None and first["format"] == "DOCX" and first["created"] == "2021-03-04T03:06:07Z"
     assert (second["description"], second["format"], second["mimetype"]) == ("", "", "")
     assert second["last_modified"] is None
+    empty = got[2]
+    assert all(empty[k] is None for k in ("upload", "name", "description", "format", "mimetype", "created",
+                                          "last_modified"))
 
 
 def test_repeated_package_key_later_value_at_earlier_position(docs):
