@@ -26,7 +26,9 @@ def parse_bodies(docs: DataFrame) -> DataFrame:
     body = _clean_body(F.col("body"))
     parsed = F.from_json(body, MANIFEST_TYPE)
     framed = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z")
-    malformed = parsed.isNull() | ~framed
+    # A package that is null, or a record that is null, is not an array of objects.
+    holes = F.exists(F.map_values(parsed), lambda v: v.isNull() | F.exists(v, lambda r: r.isNull()))
+    malformed = parsed.isNull() | ~framed | F.coalesce(holes, F.lit(False))
     return (docs.withColumn("doc", F.when(~malformed, parsed))
             .withColumn("packages", package_entries(F.col("doc")))
             .withColumn("malformed", malformed))

@@ -25,7 +25,8 @@ NULL_UPLOAD = '{"p": [{"upload": null}]}'
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    bodies = [GOOD, DUPLICATE, BOM, TRUNCATED, "{}", NO_UPLOAD, NULL_UPLOAD, "[1, 2]", '{"p": [1]}']
+    bodies = [GOOD, DUPLICATE, BOM, TRUNCATED, "{}", NO_UPLOAD, NULL_UPLOAD, "[1, 2]", '{"p": [1]}', '{"p": null}',
+              '{"p": [null]}', '{"p": []} trailing']
     return spark.createDataFrame([(i + 1, b) for i, b in enumerate(bodies)], "manifest_id bigint, body string")
 
 
@@ -57,7 +58,7 @@ def test_leading_bom_is_allowed(docs):
     assert [r["upload"] for r in read(docs, 3)] == ["u"]
 
 
-@pytest.mark.parametrize("manifest_id", [4, 6, 7, 8, 9])
+@pytest.mark.parametrize("manifest_id", [4, 6, 7, 8, 9, 10, 11, 12])
 def test_bad_manifests_fail_the_job(docs, manifest_id):
     with pytest.raises(Exception):
         manifests.read_manifest(docs, manifest_id).count()
@@ -68,8 +69,9 @@ def test_validation(docs):
     assert (got[1]["valid"], got[1]["packages"], got[1]["records"], got[1]["duplicate_keys"]) == (True, 2, 2, False)
     assert (got[2]["valid"], got[2]["packages"], got[2]["records"], got[2]["duplicate_keys"]) == (True, 2, 3, True)
     assert got[3]["valid"] and got[5]["valid"] and got[5]["packages"] == 0
-    assert [got[i]["problem"] for i in (4, 6, 7, 8, 9)] == [
-        "malformed", "missing_upload", "missing_upload", "malformed", "malformed"]
+    assert [got[i]["problem"] for i in (4, 6, 7, 8, 9, 10, 11, 12)] == [
+        "malformed", "missing_upload", "missing_upload", "malformed", "malformed", "malformed", "malformed",
+        "malformed"]
     assert got[4]["packages"] is None and got[4]["records"] is None
 
 
