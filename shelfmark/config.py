@@ -100,6 +100,9 @@ class CatalogRules:
     # Inflated bytes one task expands from one container before further inner archives are
     # left to the next level, where other tasks open them.
     level_budget_bytes: int = 256 * 1024 * 1024
+    # Most pieces one container's members are split into (each piece carries a copy of the
+    # container's bytes to the task that walks it).
+    max_container_pieces: int = 16
     format_codes: dict = field(default_factory=lambda: dict(FORMAT_CODES))
 
 

@@ -78,41 +78,78 @@ def read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, rules: CatalogRules)
         return None, "unreadable_member"
 
 
-_LEVEL_SCHEMA = pa.schema(list(_ARROW_SCHEMA) + [("opened", pa.bool_()), ("deferred", pa.bool_())])
-LEVEL_SCHEMA = T.StructType(ENTRY_SCHEMA.fields + [T.StructField("opened", T.BooleanType()),
-                                                   T.StructField("deferred", T.BooleanType())])
+_LEVEL_SCHEMA = pa.schema(list(_ARROW_SCHEMA) + [
+    ("opened", pa.bool_()), ("deferred", pa.bool_()),
+    ("range_start", pa.int32()), ("range_stop", pa.int32()), ("continuation", pa.bool_())])
+LEVEL_SCHEMA = T.StructType(ENTRY_SCHEMA.fields + [
+    T.StructField("opened", T.BooleanType()), T.StructField("deferred", T.BooleanType()),
+    T.StructField("range_start", T.IntegerType()), T.StructField("range_stop", T.IntegerType()),
+    T.StructField("continuation", T.BooleanType())])
+
+
+def plan_pieces(sizes: list[int], rules: CatalogRules) -> list[tuple[int, int]]:
+    """Split a container's members (by their declared sizes) into consecutive ranges.
+
+    Each range holds about ``level_budget_bytes`` of inflated bytes, or a larger share when
+    that would give more than about ``max_container_pieces`` ranges; every member belongs to
+    exactly one range.
+    """
+    total = sum(sizes)
+    target = max(rules.level_budget_bytes, -(-total // max(rules.max_container_pieces, 1)))
+    pieces, start, acc = [], 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and acc + size > target:
+            pieces.append((start, i))
+            start, acc = i, 0
+        acc += size
+    pieces.append((start, len(sizes)))
+    return pieces
+
 
 def walk_container(source_path: str, order: list[int], locator: str, data: bytes | None, is_top: bool,
-                   rules: CatalogRules, nested: bool, keep_archive_bytes: bool = True) -> Iterator[tuple]:
+                   rules: CatalogRules, nested: bool, keep_archive_bytes: bool = True,
+                   start: int | None = None, stop: int | None = None) -> Iterator[tuple]:
     """Entry rows of one container in depth-first stored order.
 
     A top-level container also yields its own row (depth 0): a loose file, an archive, or a
-    ``corrupt_archive`` archive.  With ``nested``, a member that is a safe, relevant archive
-    is opened (``opened``): inline while the inflated bytes walked so far stay within
-    ``rules.level_budget_bytes``, otherwise it is ``deferred`` with its bytes to the next level.  An inner
-    archive that cannot be read gets ``corrupt_archive``.
+    ``corrupt_archive`` archive.  A container seen for the first time is split by
+    :func:`plan_pieces`: this task walks the first range and yields a ``continuation`` row
+    (with the container's bytes) for each other range, which the next level walks elsewhere;
+    ``start``/``stop`` name the range of such a continuation.  With ``nested``, a member that
+    is a safe, relevant archive is opened (``opened``): inline while the inflated bytes walked
+    so far stay within ``rules.level_budget_bytes``, otherwise it is ``deferred`` with its
+    bytes to the next level.  An inner archive that cannot be read gets ``corrupt_archive``.
     """
     if is_top:
         name = source_path.rsplit("/", 1)[-1]
         size = len(data) if data is not None else None
         if not pyrules.is_archive_name(source_path, rules):
-            yield (source_path, [], 0, name, source_path, False, data, None, size, size, False, False)
+            yield (source_path, [], 0, name, source_path, False, data, None, size, size, False, False,
+                   None, None, False)
             return
         opened = open_archive(data)
         if opened is None:
-            yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size, size, False, False)
+            yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size, size, False, False,
+                   None, None, False)
             return
         yield (source_path, [], 0, name, source_path, False, data if keep_archive_bytes else None, None, size, size,
-               False, False)
+               False, False, None, None, False)
     else:
         opened = open_archive(data)
         if opened is None:
             return
+    members = opened[1]
+    if start is None:
+        pieces = plan_pieces([info.file_size for info in members], rules)
+        for a, b in pieces[1:]:
+            yield (source_path, order, len(order), None, locator, False, data, None, None, None, False, True,
+                   a, b, True)
+        start, stop = pieces[0]
     spent = 0
-    stack = [(opened[0], iter(enumerate(opened[1])), order, locator)]
+    stack = [(opened[0], iter(list(enumerate(members))[start:stop]), order, locator)]
     while stack:
-        zf, members, prefix_order, prefix = stack[-1]
-        step = next(members, None)
+        zf, walk, prefix_order, prefix = stack[-1]
+        step = next(walk, None)
         if step is None:
             stack.pop()
             continue
@@ -122,7 +159,7 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
         mlocator = f"{prefix}!/{ename}"
         if ename.endswith("/"):
             yield (source_path, eorder, len(eorder), ename, mlocator, True, None, None, info.compress_size, None,
-                   False, False)
+                   False, False, None, None, False)
             continue
         content, error = read_member(zf, info, rules)
         inflated = len(content) if content is not None else None
@@ -141,7 +178,7 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
         is_open = child is not None or deferred
         keep = content if (not is_open or keep_archive_bytes or deferred) else None
         yield (source_path, eorder, len(eorder), ename, mlocator, False, keep, error, info.compress_size, inflated,
-               is_open, deferred)
+               is_open, deferred, None, None, False)
         if child is not None:
             stack.append((child[0], iter(enumerate(child[1])), eorder, mlocator))
 
@@ -162,11 +199,13 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
         orders = batch.column("entry_order").to_pylist()
         locators = batch.column("locator").to_pylist()
         tops = batch.column("is_top").to_pylist()
+        starts = batch.column("range_start").to_pylist()
+        stops = batch.column("range_stop").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
             data = contents[i].as_py()
             for row in walk_container(path, orders[i], locators[i], data, tops[i], rules, nested,
-                                      keep_archive_bytes):
+                                      keep_archive_bytes, starts[i], stops[i]):
                 rows.append(row)
                 size += len(row[6]) if row[6] is not None else 0
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
@@ -178,7 +217,8 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
 
 def _expand_level(containers: DataFrame, rules: CatalogRules, nested: bool, keep_archive_bytes: bool) -> DataFrame:
     fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes)
-    return containers.select("source_path", "entry_order", "locator", "content", "is_top").mapInArrow(fn, LEVEL_SCHEMA)
+    return containers.select("source_path", "entry_order", "locator", "content", "is_top", "range_start",
+                             "range_stop").mapInArrow(fn, LEVEL_SCHEMA)
 
 
 def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nested: bool = True,
@@ -187,34 +227,35 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
 
     A file whose name ends in an archive extension is opened whatever its name; one that
     cannot be read keeps its depth-0 row with ``error_code = corrupt_archive``.  With
-    ``nested``, members of safe, relevant inner archives follow.  A task expands inner
-    archives depth first within a byte budget per container; beyond it, inner archives are
-    staged and spread over all tasks by locator, and the next level opens them.  The loop
-    ends when a level defers nothing, so an archive full of inner archives is never
-    expanded by one task alone.  Without ``keep_archive_bytes`` the bytes of archives that
-    were opened are dropped from the result.
+    ``nested``, members of safe, relevant inner archives follow.  The members of a large
+    container are split into ranges from its central directory (no inflating needed); one
+    task walks the first range and the others go, with the container's bytes, to the next
+    level.  A task expands inner archives depth first within a byte budget; beyond it, inner
+    archives are staged and spread over all tasks by locator, and the next level opens them.
+    The loop ends when a level defers nothing, so neither a large archive nor one full of
+    inner archives is expanded by one task alone.  Without ``keep_archive_bytes`` the bytes
+    of archives that were opened are dropped from the result.
     """
     spark = sources.sparkSession
     ship_package(spark)
     frontier = spread(sources.select("source_path", "content"), "source_path").select(
         "source_path", F.array().cast("array<int>").alias("entry_order"), F.col("source_path").alias("locator"),
-        "content", F.lit(True).alias("is_top"))
+        "content", F.lit(True).alias("is_top"), F.lit(None).cast("int").alias("range_start"),
+        F.lit(None).cast("int").alias("range_stop"))
     levels = []
     while True:
-        level = _expand_level(frontier, rules, nested, keep_archive_bytes)
-        if not nested:
-            levels.append(level)
-            break
-        level = materialize(level, "level")
+        level = materialize(_expand_level(frontier, rules, nested, keep_archive_bytes), "level")
         levels.append(level)
         deferred = level.where(F.col("deferred"))
         if deferred.limit(1).count() == 0:
             break
-        frontier = deferred.select("source_path", "entry_order", "locator", "content",
-                                   F.lit(False).alias("is_top")).repartition("locator")
+        # A deferred inner archive starts from its first member; a continuation walks its range.
+        frontier = deferred.select("source_path", "entry_order", "locator", "content", F.lit(False).alias("is_top"),
+                                   "range_start", "range_stop").repartition("locator", "range_start")
     entries = levels[0]
     for level in levels[1:]:
         entries = entries.unionByName(level)
+    entries = entries.where(~F.col("continuation"))
     content = F.col("content")
     if not keep_archive_bytes:
         content = F.when(~F.col("deferred"), content)

@@ -236,5 +236,22 @@ def test_deferred_levels_give_the_same_entries(spark, intake):
         return sorted(tuple(r) for r in df.select(*cols, F.sha1("content")).collect())
 
     every_level = replace(DEFAULT_RULES, level_budget_bytes=0)
+    every_member = replace(DEFAULT_RULES, level_budget_bytes=0, max_container_pieces=1000)
     for keep in (True, False):
-        assert rows(every_level, keep) == rows(DEFAULT_RULES, keep)
+        expected = rows(DEFAULT_RULES, keep)
+        assert rows(every_level, keep) == expected
+        assert rows(every_member, keep) == expected
+
+
+def test_pieces_cover_every_member_once():
+    from dataclasses import replace
+
+    from shelfmark.config import DEFAULT_RULES
+
+    sizes = [5, 0, 7, 100, 1, 1, 1, 0, 50]
+    for budget, pieces in ((0, 4), (10, 4), (1000, 16), (0, 1000)):
+        got = archives.plan_pieces(sizes, replace(DEFAULT_RULES, level_budget_bytes=budget,
+                                                  max_container_pieces=pieces))
+        assert got[0][0] == 0 and got[-1][1] == len(sizes)
+        assert all(a < b for a, b in got) and all(got[i][1] == got[i + 1][0] for i in range(len(got) - 1))
+        assert len(got) <= max(pieces, 1) + 1
