@@ -255,3 +255,16 @@ def test_pieces_cover_every_member_once():
         assert got[0][0] == 0 and got[-1][1] == len(sizes)
         assert all(a < b for a, b in got) and all(got[i][1] == got[i + 1][0] for i in range(len(got) - 1))
         assert len(got) <= max(pieces, 1) + 1
+
+
+def test_one_level_listing_with_pieces(spark, intake):
+    from dataclasses import replace
+
+    from shelfmark.config import DEFAULT_RULES
+
+    def rows(rules):
+        df = archives.expand_archives(intake, rules)
+        return sorted(tuple(r) for r in df.select("source_path", "entry_order", "entry_name", "locator",
+                                                  "is_directory", F.sha1("content"), "error_code").collect())
+
+    assert rows(replace(DEFAULT_RULES, level_budget_bytes=0, max_container_pieces=1000)) == rows(DEFAULT_RULES)
