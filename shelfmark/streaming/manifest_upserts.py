@@ -26,7 +26,7 @@ from shelfmark.streaming.state import append_changes, read_current
 def manifest_upsert_stream(docs: DataFrame, state_dir: str):
     """Start the upsert stream over manifest rows; returns the query."""
     def log_changes(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, state_dir, batch_id)
+        append_changes(batch, state_dir, batch_id, ["package_id"])
 
     latest = catalog.latest_packages(catalog.package_rows(manifests.parse_bodies(docs)))
     return (latest.writeStream.outputMode("update").foreachBatch(log_changes)

@@ -39,3 +39,19 @@ def test_restarted_streams_apply_nothing_twice(spark, sf01, tmp_path):
     assert canonical(run_progress.stream_run_progress(spark, sf01, str(tmp_path / "p"))) == progress
     quarantined = spark.read.parquet(str(tmp_path / "m" / "quarantine"))
     assert quarantined.count() == quarantined.select("manifest_id").distinct().count() > 0
+
+
+def test_change_log_compaction(spark, tmp_path):
+    from shelfmark.streaming import state
+
+    state_dir = str(tmp_path / "log")
+    expected = {}
+    for batch_id in range(7):
+        # Made-up changes: key k gets value 10 * batch + k for the keys this batch touches.
+        changed = [(k, 10 * batch_id + k) for k in range(batch_id % 3, 5, 2)]
+        expected.update(dict(changed))
+        batch = spark.createDataFrame(changed, "k int, v int")
+        state.append_changes(batch, state_dir, batch_id, ["k"], compact_every=2)
+        got = {r["k"]: r["v"] for r in state.read_current(spark, state_dir, ["k"]).collect()}
+        assert got == expected
+    assert state._batch_ids(spark, f"{state_dir}/snapshot") == [2, 4, 6]
