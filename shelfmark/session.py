@@ -63,14 +63,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     When the session names a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
     cluster) the rows are written there as a Parquet table and read back: one computation,
     and a lost executor does not rerun the Python stages.  Otherwise the rows are persisted
-    to memory and disk, which Spark recomputes from lineage if blocks are lost.
+    to memory and disk at once (so later partial reads find every partition computed), and
+    Spark recomputes lost blocks from lineage.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
         path = work_dir(spark, name)
         df.write.parquet(path)
         return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def local_session(cores: int = 8, app: str = "shelfmark", checkpoint_dir: str | None = None) -> SparkSession:
