@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
 from shelfmark.functions.descriptions import derive_description_from_head

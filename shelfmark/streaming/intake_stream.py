@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators import records
 from shelfmark.plans.runs import run_extraction
 from shelfmark.session import work_dir
-from shelfmark.sources.tables import read_table
 from shelfmark.streaming.sources import stream_table
 
 
