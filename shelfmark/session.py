@@ -7,7 +7,6 @@ import os
 import tempfile
 import zipfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
@@ -58,22 +57,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, write it as Parquet to the session's shared folder and read it back.
 
-    When the session names a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
-    cluster) the rows are written there as a Parquet table and read back: one computation,
-    and a lost executor does not rerun the Python stages.  Otherwise the rows are persisted
-    to memory and disk at once (so later partial reads find every partition computed), and
-    Spark recomputes lost blocks from lineage.
+    This cuts the lineage: the rows are computed once, and a lost executor does not rerun the
+    stages before.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        path = work_dir(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def local_session(cores: int = 8, app: str = "shelfmark", checkpoint_dir: str | None = None) -> SparkSession:
