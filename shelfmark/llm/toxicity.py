@@ -34,9 +34,9 @@ BUCKETS, WIDTH, STATE = 1 << 16, 8, 8
 BEGINNINGS, ENDING = (4, 5, 6), 3
 KINDS = 2 + len(BEGINNINGS)
 #: Windows per training step, and the share of inputs hidden in training, so that no single one is relied on.
-BATCH, DROPPED = 128, 0.3
+BATCH, DROPPED = 128, 0.5
 #: Inputs in fewer labelled texts than this stay neutral: the network would learn those texts by heart.
-SEEN = 3
+SEEN = 5
 #: Characters turned into word inputs at a time.
 CHUNK = 1 << 20
 
