@@ -7,9 +7,10 @@ dart, so two sets agree in a coordinate with the probability of their weighted J
 similarity.  Only the lowest ranks are thrown, about ``k ln k + 2k`` darts whatever a text's
 length; sets with an empty coordinate throw on.
 
-Signatures are joined band by band.  Within a bucket nobody is compared with everybody: its
-most central document is compared with the others, by exact similarity of their shingles;
-documents outside its class elect the next one, until each bucket is settled.
+Signatures are joined band by band.  A group of near copies is not compared all with all: a
+bucket's most central document (by the sizes of the buckets it lies in) is compared with the
+others, by exact similarity of their shingles.  Documents outside its class go on with the next
+most central ones, more in each round, until every bucket is settled.
 
 Defined results: texts are equal to themselves whatever their length; texts without words form
 a class only with identical texts; null counts as empty; repeated rows share a class; a null id
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import components
@@ -34,6 +35,8 @@ from shelfmark.session import materialize, ship_package
 SHINGLE, SIMILAR = 5, 0.8
 #: Coordinates of a signature, in BANDS bands: a pair of similarity 0.8 is missed once in 40,000.
 SIGNATURE, BANDS = 80, 20
+#: A bucket's comparisons are led by one document, then by so many times more in each round.
+LEADS = 4
 #: Texts of at most so many characters together are worked on at a time.
 CHUNK = 1 << 20
 
@@ -147,18 +150,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     open_ = open_.join(central, "id").select("bucket", "id", "weight")
     met = central.select(F.col("id").alias("doc_id"))
     texts = materialize(docs.select("doc_id", text.alias("text")).join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "candidates")
-    links, classes = None, None
+    links, classes, leads = None, None, 1
     while True:
-        chosen = open_.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("top")).select("bucket", F.col("top.id").alias("lead"))
-        open_ = materialize(open_.join(chosen, "bucket").where("id != lead"), "open")
-        if open_.isEmpty():
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("weight").desc(), "id"))
+        chosen = materialize(open_.withColumn("place", place).where(F.col("place") <= leads).select("bucket", F.col("id").alias("lead")), "leads")
+        pairs = open_.join(chosen, "bucket").where("id != lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
+        pairs = materialize(pairs.distinct(), "pairs")
+        if pairs.isEmpty():
             break
-        found = materialize(_similar_pairs(open_.select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct(), texts), "similar")
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        of = lambda name: classes.select(F.col("node").alias(name), F.col("class").alias(f"{name}_class"))
-        open_ = open_.join(of("id"), "id", "left").join(of("lead"), "lead", "left")
-        open_ = open_.where("id_class is null or lead_class is null or id_class != lead_class").select("bucket", "id", "weight")
+        found = materialize(_similar_pairs(pairs, texts), "similar")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            classes = components(links)
+        of = lambda rows, name: rows.withColumn("class", F.col(name)) if classes is None else rows.join(
+            classes.withColumnRenamed("node", name), name, "left").withColumn("class", F.coalesce("class", name))
+        open_ = of(open_, "id").join(of(chosen, "lead"), ["bucket", "class"], "left_anti").select("bucket", "id", "weight")
+        open_ = materialize(open_, "open")
+        leads *= LEADS
     if classes is not None:
         same = same.join(classes, same["id"] == classes["node"], "left").select("digest", F.coalesce("class", "id").alias("class_id"))
     else:
