@@ -35,6 +35,8 @@ def remember(spark: SparkSession, arrivals: str, schema: StructType, state_dir:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # many small stores
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     stream = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
     held = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("kept"), F.count("*").alias("group_size"))
 

@@ -7,10 +7,10 @@ dart, so two sets agree in a coordinate with the probability of their weighted J
 similarity.  Only the lowest ranks are thrown, about ``k ln k + 2k`` darts whatever a text's
 length; sets with an empty coordinate throw on.
 
-Signatures are joined band by band.  A group of near copies is not compared all with all: a
-bucket's most central document (by the sizes of the buckets it lies in) is compared with the
-others, by exact similarity of their shingles.  Documents outside its class go on with the next
-most central ones, more in each round, until every bucket is settled.
+Signatures are joined band by band.  Within a bucket, the most central document (by the sizes of
+the buckets it lies in) is compared with the others, by exact similarity of their shingles.  That
+settles groups of copies, whatever their size.  Buckets whose members still belong to different
+classes are compared in blocks of bounded size, which give back only the links that join classes.
 
 Defined results: texts are equal to themselves whatever their length; texts without words form
 a class only with identical texts; null counts as empty; repeated rows share a class; a null id
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import components
@@ -35,8 +35,8 @@ from shelfmark.session import materialize, ship_package
 SHINGLE, SIMILAR = 5, 0.8
 #: Coordinates of a signature, in BANDS bands: a pair of similarity 0.8 is missed once in 40,000.
 SIGNATURE, BANDS = 80, 20
-#: A bucket's comparisons are led by one document, then by so many times more in each round.
-LEADS = 4
+#: Members of an unsettled bucket that are compared in one task with as many others.
+BLOCK = 500
 #: Texts of at most so many characters together are worked on at a time.
 CHUNK = 1 << 20
 
@@ -133,6 +133,51 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(score("text_a", "text_b") >= SIMILAR).select("a", "b")
 
 
+def linked(texts: list[str]) -> list[tuple[int, int]]:
+    """Links that join all near duplicates among ``texts`` (positions): each with the first of its class."""
+    hashes, counts = shingle_hashes(texts, SHINGLE)
+    seen = np.unique(np.stack([hashes, np.repeat(np.arange(counts.size), counts).astype(np.uint64)], axis=1), axis=0)
+    of = seen[:, 1].astype(np.int64)
+    sizes = np.bincount(of, minlength=len(texts)).astype(np.float32)
+    _, column, often = np.unique(seen[:, 0], return_inverse=True, return_counts=True)
+    common = np.flatnonzero(often > 1)
+    place = np.full(often.size, -1)
+    place[common] = np.arange(common.size)
+    column = place[column]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for first in range(0, common.size, 1024):
+        part = (column >= first) & (column < first + 1024)
+        has = np.zeros((len(texts), 1024), np.float32)
+        has[of[part], column[part] - first] = 1
+        shared += has @ has.T
+    near = shared >= SIMILAR * (sizes[:, None] + sizes - shared)
+    near &= shared > 0
+    links, free = [], np.ones(len(texts), bool)
+    for start in range(len(texts)):
+        edge = np.array([start]) if free[start] else np.zeros(0, np.int64)
+        free[start] = False
+        while edge.size:
+            edge = np.flatnonzero(near[edge].any(axis=0) & free)
+            free[edge] = False
+            links += [(start, int(i)) for i in edge]
+    return links
+
+
+def _links_within(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b) that join the near duplicates in every bucket of ``members`` (bucket, id, members)."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    met = members.select("bucket", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+    met = met.select("id", "bucket", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high")).join(texts, "id")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["id"].to_numpy()
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in linked(group["text"].tolist())], columns=["a", "b"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return met.groupBy("bucket", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class) and ``class_size``."""
     spark = docs.sparkSession
@@ -147,30 +192,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = spots.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     open_ = materialize(spots.join(shared, "bucket"), "buckets")
     central = open_.groupBy("id").agg(F.sum("members").alias("weight"))
-    open_ = open_.join(central, "id").select("bucket", "id", "weight")
-    met = central.select(F.col("id").alias("doc_id"))
-    texts = materialize(docs.select("doc_id", text.alias("text")).join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "candidates")
-    links, classes, leads = None, None, 1
-    while True:
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("weight").desc(), "id"))
-        chosen = materialize(open_.withColumn("place", place).where(F.col("place") <= leads).select("bucket", F.col("id").alias("lead")), "leads")
-        pairs = open_.join(chosen, "bucket").where("id != lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-        pairs = materialize(pairs.distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        found = materialize(_similar_pairs(pairs, texts), "similar")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            classes = components(links)
-        of = lambda rows, name: rows.withColumn("class", F.col(name)) if classes is None else rows.join(
-            classes.withColumnRenamed("node", name), name, "left").withColumn("class", F.coalesce("class", name))
-        open_ = of(open_, "id").join(of(chosen, "lead"), ["bucket", "class"], "left_anti").select("bucket", "id", "weight")
-        open_ = materialize(open_, "open")
-        leads *= LEADS
-    if classes is not None:
-        same = same.join(classes, same["id"] == classes["node"], "left").select("digest", F.coalesce("class", "id").alias("class_id"))
-    else:
-        same = same.select("digest", F.col("id").alias("class_id"))
+    texts = docs.select("doc_id", text.alias("text")).join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    texts = materialize(texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "candidates")
+
+    chosen = open_.join(central, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("top"))
+    led = open_.join(chosen.select("bucket", F.col("top.id").alias("lead")), "bucket").where("id != lead")
+    links = materialize(_similar_pairs(led.select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct(), texts), "similar")
+    classes = components(links)
+    of = open_.join(classes.withColumnRenamed("node", "id"), "id", "left").select("bucket", F.coalesce("class", "id").alias("class"))
+    unsettled = of.groupBy("bucket").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one != other").select("bucket")
+    more = materialize(_links_within(open_.join(unsettled, "bucket"), texts), "more-similar")
+    if not more.isEmpty():
+        classes = components(links.unionByName(more))
+    same = same.join(classes, same["id"] == classes["node"], "left").select("digest", F.coalesce("class", "id").alias("class_id"))
     out = rows.select("doc_id", "digest").join(same, "digest").select("doc_id", "class_id")
     sizes = out.groupBy(F.col("class_id").alias("_class")).agg(F.count("*").alias("class_size"))
     return out.join(sizes, F.col("class_id").eqNullSafe(F.col("_class"))).drop("_class")
