@@ -110,6 +110,13 @@ class Network:
             weights |= {f"{way}_in": draw(WIDTH, 3 * STATE), f"{way}_state": draw(STATE, 3 * STATE), f"{way}_bias": np.zeros(3 * STATE, np.float32)}
         return Network(vectors, weights)
 
+    def words(self, rows: np.ndarray) -> np.ndarray:
+        """One vector per word: the sum over its inputs."""
+        total = self.vectors[rows[:, 0]]
+        for kind in range(1, KINDS):
+            total += self.vectors[rows[:, kind]]
+        return total
+
     def forward(self, words: np.ndarray, places: np.ndarray, exist: np.ndarray, trace: dict | None = None) -> np.ndarray:
         """Logit of every window; ``words`` holds one vector per word.  ``trace`` keeps what training needs."""
         w, n = self.weights, STATE
@@ -185,7 +192,7 @@ class Network:
             vectors, counts = [], []
             for piece in _pieces(texts[some[0]]) if len(some) == 1 else [[texts[i] for i in some]]:
                 rows, n = word_inputs(piece)
-                vectors.append(self.vectors[rows].sum(axis=1))
+                vectors.append(self.words(rows))
                 counts.append(n)
             words = np.concatenate(vectors)
             places, exist, text = window_places(np.sum(counts, axis=0))
@@ -220,10 +227,12 @@ def _pieces(text: str) -> Iterator[list[str]]:
 def _evidence(rows: np.ndarray, counts: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Log odds of the label for each word input, by the texts that hold it; nan where under SEEN do."""
     text = np.repeat(np.arange(counts.size), counts)
-    seen = np.unique(text[:, None].astype(np.int64) * (KINDS * BUCKETS) + rows)
-    at, of = seen % (KINDS * BUCKETS), label[seen // (KINDS * BUCKETS)]
-    hit = np.bincount(at, weights=of, minlength=KINDS * BUCKETS)
-    miss = np.bincount(at, weights=1 - of, minlength=KINDS * BUCKETS)
+    hit, miss = np.zeros(KINDS * BUCKETS), np.zeros(KINDS * BUCKETS)
+    for kind in range(KINDS):
+        seen = np.unique(text * (KINDS * BUCKETS) + rows[:, kind])
+        at, of = seen % (KINDS * BUCKETS), label[seen // (KINDS * BUCKETS)]
+        hit += np.bincount(at, weights=of, minlength=KINDS * BUCKETS)
+        miss += np.bincount(at, weights=1 - of, minlength=KINDS * BUCKETS)
     n_hit, n_miss = max(1, label.sum()), max(1, (1 - label).sum())
     odds = np.log((hit / n_hit + 1 / n_hit) / (miss / n_miss + 1 / n_hit))
     return np.where(hit + miss >= SEEN, odds, np.nan).astype(np.float32)
@@ -250,7 +259,7 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 1
     known = ~np.isnan(evidence)
     net = Network.new(evidence, seed)
     places, exist, text = window_places(counts)
-    worth = net.vectors[rows, 0].mean(axis=1)
+    worth = sum(net.vectors[rows[:, kind], 0] for kind in range(KINDS))
     suspect = np.where(exist, worth[places], -9).max(axis=1)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
     speed = np.full(len(net.vectors), 1e-3, np.float32)
@@ -287,7 +296,7 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 1
             np.add.at(g, back.reshape(-1, KINDS), d_words[exist[part]][:, None, :] * keep[exist[part]][:, :, None])
             speed[at] += (g * g).mean(axis=1)
             net.vectors[at] -= 2 * rate * g / np.sqrt(speed[at])[:, None] * known[at, None]
-        words = net.vectors[rows].sum(axis=1)
+        words = net.words(rows)
         suspect = net.logits(words, places, exist)
     most = np.full(label.size, -20.0)
     np.maximum.at(most, text, suspect)
