@@ -94,9 +94,6 @@ class CatalogRules:
     title_prefixes: tuple[str, ...] = TITLE_PREFIXES
     upload_marker: str = "MetaData\\"
     zone: str = "UTC"
-    # Optional guards against hostile archives; None means unlimited.
-    max_depth: int | None = None
-    max_member_bytes: int | None = None
     # Inflated bytes one task expands from one container before further inner archives are
     # left to the next level, where other tasks open them.
     level_budget_bytes: int = 256 * 1024 * 1024

@@ -70,8 +70,6 @@ def open_archive(data: bytes | None):
 
 def read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, rules: CatalogRules):
     """``(bytes, error_code)`` of one member; errors never escape."""
-    if rules.max_member_bytes is not None and info.file_size > rules.max_member_bytes:
-        return None, "limit_exceeded"
     try:
         return zf.read(info), None
     except Exception:
@@ -165,16 +163,13 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
         inflated = len(content) if content is not None else None
         spent += inflated or 0
         child, deferred = None, False
-        if (nested and error is None and pyrules.is_archive_name(ename, rules)
+        if (nested and pyrules.is_archive_name(ename, rules)
                 and not pyrules.is_unsafe_path(ename) and pyrules.relevance_reason(ename, rules) is None):
-            if rules.max_depth is not None and len(eorder) >= rules.max_depth:
-                error = "limit_exceeded"
-            else:
-                child = open_archive(content)
-                if child is None:
-                    error = "corrupt_archive"
-                elif spent > rules.level_budget_bytes:
-                    deferred, child = True, None
+            child = open_archive(content)
+            if child is None:
+                error = "corrupt_archive"
+            elif spent + sum(m.file_size for m in child[1]) > rules.level_budget_bytes:
+                deferred, child = True, None
         is_open = child is not None or deferred
         keep = content if (not is_open or keep_archive_bytes or deferred) else None
         yield (source_path, eorder, len(eorder), ename, mlocator, False, keep, error, info.compress_size, inflated,

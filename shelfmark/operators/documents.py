@@ -152,18 +152,17 @@ def _office(data: bytes, ctype: str) -> dict:
     texts: list[str] = []
     if ctype == WORD_TYPE:
         root = _xml_root(zf.read("word/document.xml"))
-        for para in root.iter():
-            if _local(para.tag) == "p":
-                texts.append("".join(t.text or "" for t in para.iter() if _local(t.tag) == "t"))
+        word = root.tag.rsplit("}", 1)[0] + "}"
+        for el in root.iter():  # in document order, so a text box's runs come once
+            if el.tag == f"{word}p":
+                texts.append("")
+            elif el.tag == f"{word}t" and texts:
+                texts[-1] += el.text or ""
     elif ctype == SHEET_TYPE:
         if "xl/sharedStrings.xml" in names:
             root = _xml_root(zf.read("xl/sharedStrings.xml"))
             for si in root:
                 texts.append("".join(t.text or "" for t in si.iter() if _local(t.tag) == "t"))
-    elif ctype == SLIDES_TYPE:
-        for n in sorted(x for x in names if re.match(r"ppt/slides/slide\d+\.xml$", x)):
-            root = _xml_root(zf.read(n))
-            texts.extend(t.text or "" for t in root.iter() if _local(t.tag) == "t")
     out["text"] = "\n".join(texts)
     return out
 
@@ -184,7 +183,10 @@ def office_type(data: bytes) -> str:
     return "application/zip"
 
 
-_PDF_STRING = re.compile(rb"/(Title|Author|Subject|CreationDate|ModDate)\s*\(((?:\\.|[^\\)])*)\)")
+_PDF_STRING = re.compile(rb"/(Title|Author|Subject|CreationDate|ModDate)\s*(?:\(((?:\\.|[^\\)])*)\)|<([0-9A-Fa-f\s]*)>)", re.S)
+_PDF_INFO = re.compile(rb"/Info\s+(\d+)\s+(\d+)\s+R")
+_PDF_ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.S)
+_PDF_CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 _PDF_DATE = re.compile(r"^D:(\d{4})(\d{2})?(\d{2})?(\d{2})?(\d{2})?(\d{2})?(Z|[+-]\d{2}'?\d{2}'?)?")
 
 
@@ -203,17 +205,27 @@ def _pdf_date(raw: str) -> str:
     return iso
 
 
-def _pdf(data: bytes) -> dict:
-    """Info-dictionary strings of a PDF, searched through the whole file.
+def _pdf_text(plain: bytes, coded: bytes) -> str:
+    """A PDF string, written in parentheses or in hexadecimal digits, as text."""
+    if coded:
+        digits = b"".join(coded.split())
+        value = bytes.fromhex((digits + b"0" * (len(digits) % 2)).decode())
+    else:
+        value = _PDF_ESCAPE.sub(lambda m: bytes([int(m[1], 8) & 255]) if m[1][:1] in b"01234567" else _PDF_CONTROLS.get(m[1], m[1]), plain)
+    if value[:2] in (b"\xfe\xff", b"\xff\xfe"):
+        return value.decode("utf-16", "replace")
+    return value.decode("latin-1")
 
-    An incrementally updated PDF appends a newer dictionary, so the last value of a key wins.
-    """
+
+def _pdf(data: bytes) -> dict:
+    """Strings of a PDF's information dictionary, the one that the last trailer refers to."""
     out: dict = {"content_type": "application/pdf", "text": ""}
     keys = {"Title": "title", "Author": "creator", "Subject": "description",
             "CreationDate": "created", "ModDate": "modified"}
-    for key, raw in _PDF_STRING.findall(data):
-        name = keys[key.decode()]
-        value = re.sub(rb"\\(.)", rb"\1", raw).decode("latin-1")
+    info = _PDF_INFO.findall(data)
+    found = re.findall(rb"(?<!\d)%s\s+%s\s+obj(.*?)endobj" % info[-1], data, re.S) if info else []
+    for key, plain, coded in _PDF_STRING.findall(found[-1]) if found else []:
+        name, value = keys[key.decode()], _pdf_text(plain, coded)
         out[name] = _pdf_date(value) if name in ("created", "modified") else value
     return out
 

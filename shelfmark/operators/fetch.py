@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.operators.archives import member_name, open_archive
+from shelfmark.operators.archives import BATCH_BYTES, member_name, open_archive
 from shelfmark.session import ship_package
 
 CHAINS_PER_BUCKET = 10_000
@@ -43,18 +43,16 @@ class ArchiveResolver:
 
     def _container(self, key: tuple, data: bytes | None):
         if key not in self._containers:
-            if data is None or not data.startswith(b"PK"):
-                self._containers[key] = "not_archive"
+            opened = open_archive(data)
+            if opened is None:
+                damaged = data is not None and data.startswith(b"PK")
+                self._containers[key] = "unreadable_archive" if damaged else "not_archive"
             else:
-                opened = open_archive(data)
-                if opened is None:
-                    self._containers[key] = "unreadable_archive"
-                else:
-                    zf, members = opened
-                    index = {}
-                    for info in members:
-                        index[member_name(info).replace("\\", "/")] = info
-                    self._containers[key] = (zf, index)
+                zf, members = opened
+                index = {}
+                for info in members:
+                    index[member_name(info).replace("\\", "/")] = info
+                self._containers[key] = (zf, index)
         return self._containers[key]
 
     def resolve(self, chain: str) -> tuple[bytes | None, str | None, int]:
@@ -69,6 +67,8 @@ class ArchiveResolver:
             info = index.get(part)
             if info is None:
                 return None, "missing_member", depth
+            if depth + 1 < len(parts) and tuple(parts[:depth + 1]) in self._containers:
+                continue  # this inner archive is open already
             try:
                 current = zf.read(info)
             except Exception:
@@ -76,6 +76,10 @@ class ArchiveResolver:
         return current, None, len(parts)
 
 
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+
 def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out_schema = pa.schema([("source_path", pa.string()), ("chain", pa.string()), ("content", pa.binary()),
                             ("reason", pa.string()), ("depth", pa.int32())])
@@ -85,7 +89,7 @@ def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         contents = batch.column("content")
         for i, path in enumerate(paths):
             data = contents[i].as_py()
-            rows = []
+            rows, size = [], 0
             resolver = ArchiveResolver(data)
             for chain in chains[i] or []:
                 if data is None:
@@ -93,10 +97,12 @@ def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     continue
                 res = resolver.resolve(chain)
                 rows.append((path, chain, res[0], res[1], res[2]))
+                size += len(res[0] or b"")
+                if size >= BATCH_BYTES:
+                    yield _to_batch(rows, out_schema)
+                    rows, size = [], 0
             if rows:
-                cols = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, out_schema)],
-                                                 schema=out_schema)
+                yield _to_batch(rows, out_schema)
 
 
 def resolve_locators(requests: DataFrame, sources: DataFrame) -> DataFrame:

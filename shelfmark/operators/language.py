@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.language import language_label
 from shelfmark.functions.text import is_blank, java_trim
-from shelfmark.session import spread
+from shelfmark.session import materialize, spread
 
-LANGUAGES = ("nl", "en", "de", "fr", "es", "it", "pt")
 NGRAM_SIZES = (3,)
 WEIGHT_SCALE = 100
 FLOOR_LOG_PROB = math.log(1e-6)
@@ -67,10 +66,10 @@ def explode_ngrams(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
 
 
 def training_rows(samples: DataFrame) -> DataFrame:
-    """Labelled samples usable for fitting: a label in the supported set and non-blank text."""
+    """Labelled samples usable for fitting: any label and non-blank text."""
     return samples.select(language_label(F.col("lang")).alias("language"), "text", *[
         c for c in samples.columns if c not in ("lang", "text")]).where(
-        F.col("language").isin(*LANGUAGES) & ~is_blank(F.col("text")))
+        F.col("language").isNotNull() & ~is_blank(F.col("text")))
 
 
 def fit_language_profiles(samples: DataFrame, top_k: int = 4000, min_count: int = 2) -> DataFrame:
@@ -95,14 +94,19 @@ def fit_language_profiles(samples: DataFrame, top_k: int = 4000, min_count: int
     return scored.where(F.col("w") > 0).select("language", "ngram", F.col("w").alias("weight"))
 
 
-def profile_table(profiles: DataFrame) -> DataFrame:
+def profile_languages(profiles: DataFrame) -> list[str]:
+    """The languages that ``profiles`` tell apart (as many as the samples have labels)."""
+    return [r["language"] for r in profiles.select("language").distinct().orderBy("language").collect()]
+
+
+def profile_table(profiles: DataFrame, languages: list[str]) -> DataFrame:
     """One row per n-gram with one weight column per language (0 where a profile lacks it).
 
     Its size is bounded by the number of languages times ``top_k``, whatever the data size.
     """
-    wide = profiles.groupBy("ngram").pivot("language", list(LANGUAGES)).agg(F.first("weight"))
+    wide = profiles.groupBy("ngram").pivot("language", languages).agg(F.first("weight"))
     return wide.select("ngram", *[F.coalesce(F.col(lang), F.lit(0)).cast("long").alias(f"w_{lang}")
-                                  for lang in LANGUAGES])
+                                  for lang in languages])
 
 
 def score_languages(df: DataFrame, key: list[str], text: Column, profiles: DataFrame,
@@ -115,21 +119,22 @@ def score_languages(df: DataFrame, key: list[str], text: Column, profiles: DataF
     row per key, so the optimizer can drop the whole detection from plans that never read
     the language.
     """
+    languages = profile_languages(profiles)
     sample = java_trim(F.substring(text, 1, sample_chars))
     grams = with_ngram_array(df.where(~is_blank(sample)).select(*key, sample.alias("_sample")),
                              F.col("_sample"), key)
     exploded = grams.select(*key, F.size("_g").alias("grams"), F.explode("_g").alias("ngram"))
     # A bounded broadcast: see profile_table.
-    joined = exploded.join(F.broadcast(profile_table(profiles)), "ngram")
+    joined = exploded.join(F.broadcast(profile_table(profiles, languages)), "ngram")
     sums = joined.groupBy(*key).agg(F.max("grams").alias("grams"),
-                                    *[F.sum(f"w_{lang}").alias(lang) for lang in LANGUAGES])
+                                    *[F.sum(f"w_{lang}").alias(lang) for lang in languages])
     ranked = F.sort_array(F.array(*[F.struct(F.col(lang).alias("score"), F.lit(lang).alias("language"))
-                                    for lang in LANGUAGES]), asc=False)
+                                    for lang in languages]), asc=False)
     return sums.select(*key, ranked.alias("_r"), "grams").select(
         *key,
         F.col("_r")[0]["language"].alias("best"),
         F.col("_r")[0]["score"].alias("score"),
-        F.col("_r")[1]["score"].alias("runner_up"),
+        F.coalesce(F.get("_r", F.lit(1))["score"], F.lit(0)).alias("runner_up"),
         "grams",
     )
 
@@ -173,7 +178,7 @@ def held_out_split(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def evaluate_language_detection(samples: DataFrame, **detect_args) -> DataFrame:
     """Per label of the held-out rows: samples, detected, correct, precision and coverage."""
     train, test = held_out_split(samples)
-    profiles = fit_language_profiles(train)
+    profiles = materialize(fit_language_profiles(train), "held-out-profiles")
     labelled = test.select("sample_id", F.col("language").alias("label"), "text")
     joined = detect_languages(labelled, ["sample_id"], F.col("text"), profiles, **detect_args)
     agg = joined.groupBy(F.col("label").alias("language")).agg(
@@ -195,7 +200,7 @@ def language_confusion(samples: DataFrame, **detect_args) -> DataFrame:
     ``samples`` in :func:`evaluate_language_detection`.
     """
     train, test = held_out_split(samples)
-    profiles = fit_language_profiles(train)
+    profiles = materialize(fit_language_profiles(train), "held-out-profiles")
     labelled = test.select("sample_id", F.col("language").alias("label"), "text")
     joined = detect_languages(labelled, ["sample_id"], F.col("text"), profiles, **detect_args)
     return joined.groupBy("label", F.col("language").alias("detected")).agg(F.count(F.lit(1)).alias("samples"))

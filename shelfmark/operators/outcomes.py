@@ -49,8 +49,7 @@ def with_outcome(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Dat
         .when(F.col("is_directory"), F.struct(F.lit("directory").alias("s"), F.lit(None).cast("string").alias("r")))
         .when(reason.isNotNull(), F.struct(F.lit("ignored").alias("s"), reason.alias("r")))
         .when(is_archive_name(name, rules),
-              F.when(err == "limit_exceeded", F.struct(F.lit("error").alias("s"), err.alias("r")))
-              .when(err.isNotNull(), F.struct(F.lit("error").alias("s"), F.lit("corrupt_archive").alias("r")))
+              F.when(err.isNotNull(), F.struct(F.lit("error").alias("s"), F.lit("corrupt_archive").alias("r")))
               .otherwise(F.struct(F.lit("archive").alias("s"), F.lit(None).cast("string").alias("r"))))
         .when(err == "unreadable_member", F.struct(F.lit("error").alias("s"), F.lit("io_error").alias("r")))
         .when(err.isNotNull(), F.struct(F.lit("error").alias("s"), err.alias("r")))

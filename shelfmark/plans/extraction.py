@@ -269,7 +269,7 @@ def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Extraction(spark, tables_dir).parsed.select(*ENTRY_KEY, F.col("text_status").alias("status"), "text")
 
 
-def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embedded title, description, creator and dates of every resource entry.
 
     Values are trimmed and blanks become null, except the dates, which stay as found;
@@ -350,8 +350,11 @@ def map_language_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_extras(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provenance map of every resource."""
-    return Extraction(spark, tables_dir).resources.select(*ENTRY_KEY, "extras")
+    """Provenance map of every resource entry, also of those that could not be parsed."""
+    ex = Extraction(spark, tables_dir)
+    languages = ex.with_language.select(*ENTRY_KEY, "language")
+    every = ex.parsed.drop("text").join(languages, ENTRY_KEY, "left")
+    return records.build_resources(every, ex.rules).select(*ENTRY_KEY, "extras")
 
 
 def build_resources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -332,11 +332,11 @@ def portal_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_portal_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resource names stored more than once in one dataset."""
     res = read_table(spark, tables_dir, "portal_resources", "resource_id", "dataset", "name", "content",
-                     "last_modified")
+                     "last_modified").withColumn("digest", F.sha2("content", 256)).drop("content")
     return res.groupBy("dataset", "name").agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("resource_id")).alias("resource_ids"),
-        F.count_distinct("content").alias("distinct_contents"),
+        F.count_distinct("digest").alias("distinct_contents"),
         F.max("last_modified").alias("latest"),
     ).where(F.col("copies") > 1)
 
@@ -345,8 +345,8 @@ def portal_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets whose recorded resource count differs from the resources stored for them."""
     ds = read_table(spark, tables_dir, "portal_datasets", "name", "extras")
     res = read_table(spark, tables_dir, "portal_resources", "dataset")
-    first = F.filter(F.col("extras"), lambda e: e["key"] == "resource_count")[0]["value"]
-    recorded = F.when(first.rlike(r"^[+-]?[0-9]{1,18}\z"), first.cast("long"))
+    first = F.get(F.filter(F.col("extras"), lambda e: e["key"] == "resource_count"), F.lit(0))["value"]
+    recorded = F.when(first.rlike(r"^[+-]?[0-9]+\z"), first.try_cast("long"))
     stored = res.groupBy(F.col("dataset").alias("name")).agg(F.count(F.lit(1)).alias("stored"))
     return ds.select("name", recorded.alias("recorded")).join(stored, "name", "left").select(
         "name", "recorded", F.coalesce("stored", F.lit(0)).cast("long").alias("stored")).where(

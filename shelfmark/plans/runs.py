@@ -12,7 +12,7 @@ from shelfmark.operators import records
 from shelfmark.plans.extraction import Extraction, write_outcome_tables
 from shelfmark.session import materialize, work_dir
 from shelfmark.sources import intake, manifests
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import is_folder, read_table
 
 # Reference SQL (DuckDB): intake files the newest logged run has not finished.
 UNFINISHED_SOURCES_SQL = """
@@ -122,9 +122,18 @@ def _normalized_events(events: DataFrame) -> DataFrame:
                          "detail").distinct()
 
 
-def unfinished_sources(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """Intake files the run has not finished: last logged event and number of start attempts."""
+def _events(spark: SparkSession, tables_dir: str, out_dir: str | None) -> DataFrame:
+    """The event log, with what earlier resumptions logged in ``out_dir``."""
     events = read_table(spark, tables_dir, "run_events")
+    if out_dir and is_folder(spark, f"{out_dir}/run_events"):
+        events = events.unionByName(spark.read.parquet(f"{out_dir}/run_events"))
+    return events
+
+
+def unfinished_sources(spark: SparkSession, tables_dir: str, run_id: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Intake files the run has not finished: last logged event and number of start attempts."""
+    events = _events(spark, tables_dir, out_dir)
     files = read_table(spark, tables_dir, "source_files", "source_path")
     if run_id is None:
         run_id = events.select(F.max("run_id")).first()[0]
@@ -151,7 +160,7 @@ def resume_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int |
     if run_id is None:
         run_id = events.select(F.max("run_id")).first()[0]
     if pending is None:
-        pending = unfinished_sources(spark, tables_dir, run_id)
+        pending = materialize(unfinished_sources(spark, tables_dir, run_id, out_dir), "pending")
     files = read_table(spark, tables_dir, "source_files", "source_path", "length", "content")
     sources = files.join(pending.select("source_path"), "source_path", "left_semi")
     started = sources.select(F.lit(run_id).cast("long").alias("run_id"), "source_path",
@@ -174,6 +183,7 @@ def resume_extraction_run(spark: SparkSession, tables_dir: str, run_id: int | No
     (the stopped run's output folder; default a new folder under the checkpoint folder)
     together with their ``started`` and ``finished`` events.
     """
-    listing = materialize(unfinished_sources(spark, tables_dir, run_id))
-    resume_run(spark, tables_dir, out_dir or work_dir(spark, "resume"), run_id, pending=listing)
+    out_dir = out_dir or work_dir(spark, "resume")
+    listing = materialize(unfinished_sources(spark, tables_dir, run_id, out_dir), "pending")
+    resume_run(spark, tables_dir, out_dir, run_id, pending=listing)
     return listing

@@ -45,7 +45,7 @@ def route_sources(requests: DataFrame, source_files: DataFrame, rules: CatalogRu
     # Every proper parent folder of every source, once.
     parts = F.split(F.col("source_path"), "/")
     folders = paths.select(
-        F.explode(F.sequence(F.lit(1), F.size(parts) - 1)).alias("_n"), parts.alias("_p")
+        F.explode(F.slice(F.sequence(F.lit(0), F.size(parts) - 1), 2, F.size(parts))).alias("_n"), parts.alias("_p")
     ).select(F.array_join(F.slice("_p", F.lit(1), F.col("_n")), "/").alias("folder")).distinct()
     folders = folders.select(F.col("folder"), F.lit(True).alias("is_folder"))
     req = requests.select("request_id", "path")

@@ -24,44 +24,57 @@ def parse_bodies(docs: DataFrame) -> DataFrame:
     whose values are all arrays of objects and nothing but white space follows it.
     """
     body = _clean_body(F.col("body"))
-    parsed = F.from_json(body, MANIFEST_TYPE)
-    framed = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z")
+    # Read as the only element of an array: anything before or after the object breaks the array.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{MANIFEST_TYPE}>", {"allowSingleQuotes": "false"})
+    docs = docs.withColumn("_listed", listed)
+    parsed = F.get("_listed", F.lit(0))
+    framed = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z") & (F.size("_listed") == 1)
     # A package that is null, or a record that is null, is not an array of objects.
     holes = F.exists(F.map_values(parsed), lambda v: v.isNull() | F.exists(v, lambda r: r.isNull()))
     malformed = parsed.isNull() | ~framed | F.coalesce(holes, F.lit(False))
-    return (docs.withColumn("doc", F.when(~malformed, parsed))
-            .withColumn("packages", package_entries(F.col("doc")))
-            .withColumn("malformed", malformed))
+    read = docs.withColumn("doc", F.when(~malformed, parsed)).withColumn("malformed", F.coalesce(malformed, F.lit(True)))
+    keys = F.array_sort(F.transform(F.map_keys("doc"), lambda k, i: F.struct(k.alias("key"), i.alias("pos"))))
+    read = read.withColumn("_keys", keys).withColumn("packages", package_entries(F.col("doc"), F.col("_keys")))
+    return read.drop("_listed", "_keys")
 
 
-def package_entries(doc):
+def package_entries(doc, keys):
     """Entries ``(key, value)`` of a parsed manifest with each package key once.
 
     ``from_json`` keeps a key that occurs twice; as in a JSON object read into a dictionary,
-    the later value wins and takes the position of the first occurrence.
+    the later value wins and takes the position of the first occurrence.  ``keys`` holds the
+    document's ``(key, pos)`` pairs in order, so equal keys lie side by side: the first and
+    the last of each run give the position and the value.
     """
-    entries = F.map_entries(doc)
-    return F.transform(
-        F.array_distinct(F.map_keys(doc)),
-        lambda k: F.struct(k.alias("key"), F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"]
-                           .alias("value")),
-    )
+    other = lambda i, key: F.coalesce(F.get(keys, i)["key"] != key, F.lit(True))
+    firsts = F.filter(keys, lambda k, i: other(i - 1, k["key"]))
+    lasts = F.filter(keys, lambda k, i: other(i + 1, k["key"]))
+    runs = F.array_sort(F.zip_with(firsts, lasts, lambda a, b: F.struct(a["pos"].alias("pos"), b["pos"].alias("last"), a["key"].alias("key"))))
+    return F.transform(runs, lambda r: F.struct(r["key"].alias("key"), F.get(F.map_values(doc), r["last"]).alias("value")))
+
+
+def _field(rec, key):
+    """Value of ``key`` in a record; the last one where the key is repeated."""
+    return F.element_at(F.filter(F.map_entries(rec), lambda e: e["key"] == key), -1)["value"]
 
 
 def _record_fields(rec):
     def defaulted(key):
         # Absent keys of a record read as ''; an empty package (no record) stays all null.
         return (F.when(rec.isNull(), F.lit(None).cast("string"))
-                .when(F.map_contains_key(rec, key), rec[key]).otherwise(F.lit("")))
+                .when(F.map_contains_key(rec, key), _field(rec, key)).otherwise(F.lit("")))
+
+    def present(key):
+        return F.when(F.map_contains_key(rec, key), _field(rec, key))
 
     return [
-        rec["upload"].alias("upload"),
-        rec["name"].alias("name"),
+        present("upload").alias("upload"),
+        present("name").alias("name"),
         defaulted("description").alias("description"),
         defaulted("format").alias("format"),
         defaulted("mimetype").alias("mimetype"),
-        rec["created"].alias("created"),
-        rec["last_modified"].alias("last_modified"),
+        present("created").alias("created"),
+        present("last_modified").alias("last_modified"),
     ]
 
 
@@ -71,8 +84,10 @@ def flatten(parsed: DataFrame) -> DataFrame:
     ``package_pos`` is the package's position in its document and ``record_pos`` counts
     records across packages in document order (null for an empty package).
     """
-    pk = parsed.where(~F.col("malformed")).select(
-        "manifest_id", F.posexplode(F.col("packages")).alias("package_pos", "_pkg")).select(
+    # An inner explode would be filtered by the array's size first, with the whole parse written
+    # into that filter; the outer one isn't.  Malformed manifests have no packages.
+    pk = parsed.select("manifest_id", F.posexplode_outer("packages").alias("package_pos", "_pkg")).where(
+        F.col("package_pos").isNotNull()).select(
         "manifest_id", "package_pos", F.col("_pkg.key").alias("package_id"), F.col("_pkg.value").alias("records"))
     before = Window.partitionBy("manifest_id").orderBy("package_pos").rowsBetween(Window.unboundedPreceding, -1)
     pk = pk.withColumn("_offset", F.coalesce(F.sum(F.size("records")).over(before), F.lit(0)))
