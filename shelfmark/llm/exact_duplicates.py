@@ -66,8 +66,7 @@ def duplicate_groups(docs: DataFrame, state_dir: str | None = None, digest: Call
     texts = whole.join(hits, whole["doc_id"].eqNullSafe(hits["id"])).select("id", "digest", "keep_id", "text").where(digest(F.col("text")) == F.col("digest"))
     texts = materialize(texts, "dedup-texts")
     stay = materialize(texts.where(F.col("id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"]), "dedup-kept")
-    clash = texts.join(stay, "digest").where("text != kept_text").select("digest").distinct()
-    clash = materialize(clash, "dedup-clashes")
+    clash = materialize(texts.join(stay, "digest").where("text != kept_text").select("digest"), "dedup-clashes").distinct()
     if clash.isEmpty():
         groups = found
     else:
