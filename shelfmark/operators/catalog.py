@@ -179,12 +179,13 @@ def resource_winners(incoming: DataFrame) -> DataFrame:
              F.col("collisions").cast("long").alias("collisions"))
 
 
-def merge_resources(existing: DataFrame, winners: DataFrame) -> DataFrame:
+def merge_resources(existing: DataFrame, winners: DataFrame, stored: bool = False) -> DataFrame:
     """Upsert resources by ``(dataset, name)`` with one winning incoming row per key.
 
     ``winners`` carries ``dataset, name, format, mimetype, upload, content, collisions`` (see
     :func:`resource_winners`).  An updated key keeps its smallest existing ``resource_id``;
-    other existing rows of that key are removed.
+    other existing rows of that key are removed.  With ``stored``, rows are as the portal stores
+    them: new resources get an id, and ``size`` and ``last_modified`` are kept or set.
     """
     key = ["dataset", "name"]
     ex_cols = existing.select("resource_id", *key, "format", "mimetype", "locator", "content")
@@ -197,9 +198,26 @@ def merge_resources(existing: DataFrame, winners: DataFrame) -> DataFrame:
         F.when(F.col("resource_id").isNotNull(), F.lit("updated")).otherwise(F.lit("inserted")).alias("action"),
         F.col("collisions").cast("long"),
     )
+    if stored:
+        size = F.length("content").cast("long").alias("size")
+        top = existing.agg(F.coalesce(F.max("resource_id"), F.lit(0))).first()[0]
+        old = existing.join(winners.select(*key), key, "left_anti").select(
+            "resource_id", *key, "format", "mimetype", "locator", "content", size, "last_modified",
+            F.lit("kept").alias("action"), F.lit(0).cast("long").alias("collisions"))
+        new_id = F.lit(top + 1) + F.monotonically_increasing_id()
+        return old.unionByName(merged.select(
+            F.coalesce("resource_id", new_id).alias("resource_id"), *key, "format", "mimetype", "locator", "content", size,
+            F.current_timestamp().alias("last_modified"), "action", "collisions"))
     return kept.unionByName(merged)
 
 
+def stamped(merged: DataFrame, existing: DataFrame, column: str, renewed: bool) -> DataFrame:
+    """``merged`` with the time in ``column`` of ``existing`` rows; new (and ``renewed`` updated) rows get the current time."""
+    times = existing.select("name", F.col(column).alias("_time"))
+    old = F.when(F.lit(not renewed) | (F.col("action") == "kept"), F.col("_time"))
+    return merged.join(times, "name", "left").withColumn(column, F.coalesce(old, F.current_timestamp())).drop("_time")
+
+
 def purge_catalog(organizations: DataFrame, datasets: DataFrame, resources: DataFrame, orgs):
     """Cascading delete: ``(removed, organizations, datasets, resources)`` after removing ``orgs``.
 

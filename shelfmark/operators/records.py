@@ -121,19 +121,8 @@ def manifest_records(sources: DataFrame, resources: DataFrame) -> DataFrame:
     """
     winners = package_winners(sources)
     recs = resources.select("source_path", "entry_order", record_struct().alias("record"))
-    return winners.join(recs, "source_path", "left").select("package_id", "entry_order", "record")
-
-
-def package_documents(sources: DataFrame, resources: DataFrame) -> DataFrame:
-    """Manifest rows ``(package_id, resources array<record>)`` in entry order; empty packages get ``[]``.
-
-    For reading results per package; writers use :func:`manifest_records`, which does not
-    gather a package's records into one row.
-    """
-    by_order = lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0)
-    recs = manifest_records(sources, resources)
-    grouped = recs.groupBy("package_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("record").isNotNull(),
-                                           F.struct(F.col("entry_order").alias("k"), F.col("record").alias("r")))),
-                     by_order).alias("_o"))
-    return grouped.select("package_id", F.transform("_o", lambda s: s["r"]).alias("resources"))
+    # An inner join, whose large keys Spark can split on both sides; empty packages come apart.
+    found = recs.join(winners, "source_path").select("package_id", "entry_order", "record")
+    empty = winners.join(resources.select("source_path").distinct(), "source_path", "left_anti")
+    kinds = {f.name: f.dataType for f in found.schema}
+    return found.unionByName(empty.select("package_id", *[F.lit(None).cast(kinds[c]).alias(c) for c in ("entry_order", "record")]))

@@ -107,7 +107,7 @@ class Extraction:
         """Resource entries with content type, text status, text and embedded metadata.
 
         Computed once per extraction (staged as Parquet in the session's checkpoint folder)
-        or persisted when there is none) without the bytes: several outputs read it, and recomputing it
+        without the bytes: several outputs read it, and recomputing it
         would rerun the Python parse.
         """
         res = self.classified.where(F.col("status") == "resource").drop("status", "reason")

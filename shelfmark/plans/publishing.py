@@ -210,7 +210,9 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     """Store organizations, then datasets, then resources with their bytes; returns an action summary.
 
     ``layout`` is ``package`` (one dataset per package) or ``resource`` (one dataset per
-    record).  Existing tables default to the snapshot in ``tables_dir``.
+    record).  Existing tables default to the snapshot in ``tables_dir``.  The new snapshot's tables
+    have all the portal's columns, so they can be the existing tables of the next publish; the
+    column ``action`` tells what this one did.
     """
     # Flattened once: the three merges and the fetch all read the records.
     recs = materialize(_records(spark, tables_dir), "manifest-records")
@@ -218,19 +220,19 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     dss = datasets if datasets is not None else read_table(spark, tables_dir, "portal_datasets")
     res = resources if resources is not None else read_table(spark, tables_dir, "portal_resources")
     out = _snapshot_dir(spark, snapshot_dir, f"publish-{layout}")
-    merged_orgs = _write(catalog.merge_organizations(orgs, recs), out, "organizations")
+    merged_orgs = _write(catalog.stamped(catalog.merge_organizations(orgs, recs), orgs, "created_at", renewed=False), out, "organizations")
     if layout == "package":
         incoming = catalog.datasets_per_package(recs)
     elif layout == "resource":
         incoming = catalog.datasets_per_resource(recs).withColumn("package_pos", F.col("record_pos"))
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    merged_ds = _write(catalog.merge_datasets(dss, incoming), out, "datasets")
+    merged_ds = _write(catalog.stamped(catalog.merge_datasets(dss, incoming), dss, "metadata_modified", renewed=True), out, "datasets")
     inc_res = catalog.incoming_resources(recs)
     if layout == "resource":
         inc_res = inc_res.withColumn("dataset", slug(catalog.last_component(F.col("upload"))))
     got = fetch.fetch_records(catalog.resource_winners(inc_res), _sources(spark, tables_dir))
-    merged_res = _write(catalog.merge_resources(res, got), out, "resources")
+    merged_res = _write(catalog.merge_resources(res, got, stored=True), out, "resources")
     summary = (
         merged_orgs.groupBy("action").count().select(F.lit("organization").alias("kind"), "action", "count")
         .unionByName(merged_ds.groupBy("action").count().select(F.lit("dataset").alias("kind"), "action", "count"))
@@ -240,9 +242,10 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     return summary
 
 
-def publish_catalog(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """Publish all manifests in the per-package layout into a new snapshot."""
-    return publish(spark, tables_dir, "package", snapshot_dir)
+def publish_catalog(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None,
+                    layout: str = "package") -> DataFrame:
+    """Publish all manifests into a new snapshot, one dataset per package or per ``resource``."""
+    return publish(spark, tables_dir, layout, snapshot_dir)
 
 
 def publish_manifests(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:

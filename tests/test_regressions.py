@@ -13,7 +13,7 @@ from shelfmark.operators.archives import walk_container
 from shelfmark.operators.documents import WORD_TYPE, _office, _pdf
 from shelfmark.operators.fetch import ArchiveResolver
 from shelfmark.operators.language import training_rows
-from shelfmark.plans.publishing import portal_count_drift
+from shelfmark.plans.publishing import portal_count_drift, publish, publish_catalog
 from shelfmark.sources import intake, manifests
 from shelfmark.streaming.sources import stream_table
 
@@ -105,3 +105,13 @@ def test_damaged_inner_archives_are_corrupt_archives():
     data[45:60] = b"\xff" * 15
     rows = [r for r in walk_container("/x.zip", [], "/x.zip", bytes(data), True, DEFAULT_RULES, True, False, None, None) if r[3] == "in.zip"]
     assert [r[7] for r in rows] == ["corrupt_archive"]
+
+
+def test_publishing_over_a_published_snapshot_inserts_nothing(spark, sf001, tmp_path):
+    first = publish_catalog(spark, sf001, str(tmp_path / "one")).collect()
+    assert any(r["action"] == "inserted" and r["kind"] == "resource" for r in first)
+    stored = [spark.read.parquet(f"{tmp_path}/one/{name}") for name in ("organizations", "datasets", "resources")]
+    assert stored[2].where("resource_id is null or last_modified is null").isEmpty()
+    assert stored[2].select("resource_id").distinct().count() == stored[2].count()
+    second = publish(spark, sf001, "package", str(tmp_path / "two"), *stored).collect()
+    assert not [r for r in second if r["action"] == "inserted"]
