@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, page_text, sharding, toxicity, url_filter
-from shelfmark.session import materialize, work_dir
+from shelfmark.session import work_dir
 from shelfmark.sources.tables import read_table
 
 SHARDS = 24
@@ -24,7 +24,7 @@ URL_RULES = (
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-identical documents that each document belongs to."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents")).select("doc_id", "class_id", "class_size")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,11 +87,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity.toxicity(docs, _toxicity_network(spark, tables_dir)) < 0.5)
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``, one row per id."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    found = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
-    return found.dropDuplicates(["doc_id"])
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id and text are in ``kept`` (doc_id, digest), one row for each."""
+    row = ["_row", "_digest"]
+    kept = kept.select(F.xxhash64("doc_id", "digest").alias("_row"), F.col("digest").alias("_digest"))
+    found = docs.withColumn("_digest", exact_duplicates.sha256(F.coalesce("text", F.lit("")))).withColumn("_row", F.xxhash64("doc_id", "_digest"))
+    return found.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -101,16 +102,13 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return _only(docs, classes.groupBy("class_id").agg(F.min("doc_id").alias("doc_id")))
+    return _only(docs, near_duplicates.near_duplicate_classes(docs).where("kept"))
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    copies = materialize(copies.groupBy("_id").agg(F.max("copies").alias("copies")), "copies")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    mixed = mixing.mix_sources(docs, whole=True).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

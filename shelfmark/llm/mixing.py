@@ -47,10 +47,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
     return levels.select("source", "source_size", F.greatest(target, F.lit(0.0)).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 11) -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``."""
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 11, whole: bool = False) -> DataFrame:
+    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+
+    With ``whole``, the column ``document`` holds the document's row, so no id has to lead back to it.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    document = [F.struct(*docs.columns).alias("document")] if whole else []
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *document)
     # Rows sorted over all partitions; a row's number there tells its partition and its place in it.
     lined = sized.repartitionByRange(parts, "source", "size", "doc_id").sortWithinPartitions("source", "size", "doc_id")
     lined = materialize(lined.withColumn("row", F.monotonically_increasing_id()), "mix-order")
@@ -67,4 +71,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     place = F.col("row") - F.col("first") + F.col("before")
     crossed = F.floor((place + 1) * expected + offset) - F.floor(place * expected + offset)
-    return rows.select("doc_id", "source", "size", "source_size", "target", crossed.cast("long").alias("copies"))
+    return rows.select("doc_id", "source", "size", "source_size", "target", crossed.cast("long").alias("copies"), *(["document"] if whole else []))

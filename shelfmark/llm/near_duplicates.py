@@ -13,8 +13,9 @@ settles groups of copies, whatever their size.  Buckets whose members still belo
 classes are compared in blocks of bounded size, which give back only the links that join classes.
 
 Defined results: texts are equal to themselves whatever their length; texts without words form
-a class only with identical texts; null counts as empty; repeated rows share a class; a null id
-is never matched by similarity.  Other columns play no part.
+a class only with identical texts; null counts as empty; repeated rows share a class.  Texts are
+told apart by their digest, so null ids and ids that stand on several texts are classed like any
+other; a class without any id has a null ``class_id``.  Other columns play no part.
 """
 
 from __future__ import annotations
@@ -179,21 +180,27 @@ def _links_within(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class) and ``class_size``."""
+    """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class), ``class_size``, ``digest`` and ``kept``.
+
+    ``kept`` marks the document that stands for its class: exactly one text of each class has it.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     buckets = F.pandas_udf(lambda texts: pd.Series(band_hashes(texts.tolist())), "array<long>")
-    text = F.coalesce("text", F.lit(""))
-    rows = materialize(docs.select("doc_id", text.alias("text")).select("doc_id", F.sha2("text", 256).alias("digest"), buckets("text").alias("bands")), "signatures")
-    same = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
-    same = materialize(same.select("digest", F.col("one.doc_id").alias("id"), F.col("one.bands").alias("bands")), "texts")
+    whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = materialize(whole.select("doc_id", F.sha2("text", 256).alias("digest"), buckets("text").alias("bands")), "signatures")
+    same = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    same = materialize(same.withColumn("id", F.monotonically_increasing_id()), "texts")
 
-    spots = same.where("id is not null").select("id", F.explode("bands").alias("bucket"))
+    spots = same.select("id", F.explode("bands").alias("bucket"))
     shared = spots.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     open_ = materialize(spots.join(shared, "bucket"), "buckets")
     central = open_.groupBy("id").agg(F.sum("members").alias("weight"))
-    texts = docs.select("doc_id", text.alias("text")).join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    texts = materialize(texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "candidates")
+    # Of each text only the row with the smallest id is read, so large groups of copies stay where they are.
+    row = F.xxhash64("doc_id", "digest").alias("row")
+    wanted = same.join(central, "id", "left_semi").select("id", "digest", row)
+    texts = whole.withColumn("digest", F.sha2("text", 256)).select("text", "digest", row).join(wanted, ["row", "digest"])
+    texts = materialize(texts.dropDuplicates(["row", "digest"]).select("id", "text"), "candidates")
 
     chosen = open_.join(central, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("top"))
     led = open_.join(chosen.select("bucket", F.col("top.id").alias("lead")), "bucket").where("id != lead")
@@ -204,7 +211,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     more = materialize(_links_within(open_.join(unsettled, "bucket"), texts), "more-similar")
     if not more.isEmpty():
         classes = components(links.unionByName(more))
-    same = same.join(classes, same["id"] == classes["node"], "left").select("digest", F.coalesce("class", "id").alias("class_id"))
-    out = rows.select("doc_id", "digest").join(same, "digest").select("doc_id", "class_id")
-    sizes = out.groupBy(F.col("class_id").alias("_class")).agg(F.count("*").alias("class_size"))
-    return out.join(sizes, F.col("class_id").eqNullSafe(F.col("_class"))).drop("_class")
+    same = same.join(classes, same["id"] == classes["node"], "left").select("digest", "doc_id", F.coalesce("class", "id").alias("class"))
+    first = same.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
+    same = same.join(first, "class").select("digest", "class", F.col("first.doc_id").alias("class_id"), (F.col("digest") == F.col("first.digest")).alias("stands"))
+    out = rows.select("doc_id", "digest").join(same, "digest")
+    sizes = out.groupBy("class").agg(F.count("*").alias("class_size"))
+    kept = F.col("stands") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return out.join(sizes, "class").select("doc_id", "class_id", "class_size", "digest", kept.alias("kept"))

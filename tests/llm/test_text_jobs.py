@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmark.llm import chat, exact_duplicates, mixing, near_duplicates, neighbours, packing, page_text, sharding, toxicity, url_filter
+from shelfmark.llm import chat, exact_duplicates, jobs, mixing, near_duplicates, neighbours, packing, page_text, sharding, toxicity, url_filter
 
 DOCS = "doc_id long, text string, source string, copies int, size string"  # the last two clash with results
 
@@ -100,6 +100,37 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs(spark, [])).count() == 0
 
 
+def test_filtering_keeps_one_row_of_every_text_whatever_its_id(spark):
+    near, other = prose(1), prose(2)
+    rows = [(1, " ".join(near), "a"), (1, " ".join(other), "a"), (None, "a text of its own", "a"), (None, "another one without id", "b"), (None, None, "b"),
+            (2, " ".join(near), "b"), (2, " ".join(near), "b"), (3, " ".join(near[:-1]), None), (None, " ".join(near[1:]), None), (4, "", None)]
+    table = docs(spark, rows)
+    once = jobs.drop_duplicates(spark, table, "")
+    assert once.columns == table.columns
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in once.collect())) == sorted(
+        {(i or 0, t or "") for i, t, _ in rows} - {(1, " ".join(near)), (0, "")})
+    far = jobs.drop_near_duplicates(spark, table, "")
+    assert far.columns == table.columns
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in far.collect())) == sorted(
+        [(1, " ".join(near)), (1, " ".join(other)), (0, "a text of its own"), (0, "another one without id"), (4, "")])
+    for stage in (jobs.drop_duplicates, jobs.drop_near_duplicates, jobs.repeat_to_weights):
+        assert stage(spark, table.limit(0), "").count() == 0
+
+
+def test_mixed_documents_are_repeated_row_by_row(spark):
+    table = docs(spark, [(None if i % 3 else 7, "w " * (1 + i % 5), "ab"[i % 2]) for i in range(200)])
+    want = {}
+    for r in mixing.mix_sources(table).collect():
+        want[r["source"], r["size"]] = want.get((r["source"], r["size"]), 0) + r["copies"]
+    mixed = jobs.repeat_to_weights(spark, table, "")
+    assert mixed.columns == table.columns
+    got = {}
+    for r in mixed.collect():
+        key = r["source"], len(r["text"].split())
+        got[key] = got.get(key, 0) + 1
+    assert got == {k: n for k, n in want.items() if n}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_do():
     random = np.random.default_rng(2)
     elements = random.integers(1, 2**63, 400, dtype=np.uint64)
