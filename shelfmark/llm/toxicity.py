@@ -37,6 +37,10 @@ KINDS = 2 + len(BEGINNINGS)
 BATCH, DROPPED = 128, 0.5
 #: Inputs in fewer labelled texts than this stay neutral: the network would learn those texts by heart.
 SEEN = 5
+#: Place of each kind's evidence from repeated inputs, behind the KINDS places of single ones.
+REPEATED = (0, *[1] * len(BEGINNINGS), 2)
+#: A text learns from evidence of the other folds only, as for texts never seen.
+FOLDS = 5
 #: Characters turned into word inputs at a time.
 CHUNK = 1 << 20
 
@@ -99,12 +103,10 @@ class Network:
 
     @staticmethod
     def new(evidence: np.ndarray, seed: int = 7) -> Network:
-        """Random weights; a vector starts with the evidence for the label, or stays 0 where that is unknown (nan)."""
+        """Random weights; vectors start as the evidence for the label (one number an input, or WIDTH), or as 0 where that is unknown (nan)."""
         random = np.random.default_rng(seed)
         draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        vectors = (random.standard_normal((KINDS * BUCKETS, WIDTH)) * 0.02).astype(np.float32)
-        vectors[:, 0] = evidence
-        vectors[np.isnan(evidence)] = 0
+        vectors = np.nan_to_num(np.broadcast_to(evidence.T, (WIDTH, KINDS * BUCKETS)).T)
         weights = {"attend": draw(2 * STATE, STATE), "query": draw(STATE), "out": draw(2 * STATE), "bias": np.zeros(1, np.float32)}
         for way in ("ahead", "back"):
             weights |= {f"{way}_in": draw(WIDTH, 3 * STATE), f"{way}_state": draw(STATE, 3 * STATE), f"{way}_bias": np.zeros(3 * STATE, np.float32)}
@@ -224,27 +226,47 @@ def _pieces(text: str) -> Iterator[list[str]]:
     yield [text[at:]]
 
 
-def _evidence(rows: np.ndarray, counts: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Log odds of the label for each word input, by the texts that hold it; nan where under SEEN do."""
-    text = np.repeat(np.arange(counts.size), counts)
-    hit, miss = np.zeros(KINDS * BUCKETS), np.zeros(KINDS * BUCKETS)
-    for kind in range(KINDS):
-        seen = np.unique(text * (KINDS * BUCKETS) + rows[:, kind])
-        at, of = seen % (KINDS * BUCKETS), label[seen // (KINDS * BUCKETS)]
-        hit += np.bincount(at, weights=of, minlength=KINDS * BUCKETS)
-        miss += np.bincount(at, weights=1 - of, minlength=KINDS * BUCKETS)
-    n_hit, n_miss = max(1, label.sum()), max(1, (1 - label).sum())
-    odds = np.log((hit / n_hit + 1 / n_hit) / (miss / n_miss + 1 / n_hit))
-    return np.where(hit + miss >= SEEN, odds, np.nan).astype(np.float32)
-
+def _evidence(rows: np.ndarray, counts: np.ndarray, label: np.ndarray, fold: np.ndarray) -> Iterator[np.ndarray]:
+    """Starting vectors from all texts, then for every fold from the texts outside it.
 
-def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 100, seed: int = 7) -> Network:
+    They hold the log odds of the label for texts with an input, one place per kind, and for texts
+    with it twice within a window: a word family can be usual once and telling only when it is
+    repeated.  Inputs in fewer than SEEN texts are nan.
+    """
+    size, text = KINDS * BUCKETS, np.repeat(np.arange(counts.size), counts)
+    holders = []
+    for kind in range(KINDS):
+        held = text * size + rows[:, kind]
+        order = np.argsort(held, kind="stable")
+        held = held[order]
+        near = (held[1:] == held[:-1]) & (np.diff(order) < WINDOW)
+        holders.append((kind, np.unique(held), np.unique(held[1:][near])))
+    for left_out in (-1, *range(FOLDS)):
+        used = fold != left_out
+        n_hit, n_miss = max(1, label[used].sum()), max(1, (1 - label)[used].sum())
+        vectors = np.zeros((size, WIDTH), np.float32)
+        for kind, once, twice in holders:
+            mine = slice(kind * BUCKETS, (kind + 1) * BUCKETS)
+            for place, held in ((kind, once), (KINDS + REPEATED[kind], twice)):
+                of, at = held // size, held % size - kind * BUCKETS
+                hit = np.bincount(at, weights=label[of] * used[of], minlength=BUCKETS)
+                miss = np.bincount(at, weights=(1 - label[of]) * used[of], minlength=BUCKETS)
+                if held is once:
+                    rare = hit + miss < SEEN
+                vectors[mine, place] = np.log((hit / n_hit + 1 / n_hit) / (miss / n_miss + 1 / n_hit))
+            vectors[mine][rare] = np.nan
+        yield vectors
+
+
+def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 200, seed: int = 7) -> Network:
     """Train on labelled texts.
 
     Labels belong to whole texts, so each round picks the windows to learn from: of a text with
     label 1 its most suspect window, of the others their most suspect one and two at random.
     The first round suspects by the evidence of single words, later ones by the network itself.
-    Last, the bias is moved so that 0.5 parts the training texts best.
+    The evidence that a text meets in training comes from other texts, so the network learns how
+    far evidence holds for texts it has never seen.  Last, the bias is moved so that 0.5 parts the
+    training texts best.
     """
     random, label = np.random.default_rng(seed), np.array(list(labels), np.float64)
     parts = [word_inputs([t]) for t in texts]
@@ -255,11 +277,16 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 1
         net.weights["out"][:] = 0
         net.weights["bias"][:] = 4 if label.size and label.min() == 1 else -4
         return net
-    evidence = _evidence(rows, counts, label)
-    known = ~np.isnan(evidence)
-    net = Network.new(evidence, seed)
     places, exist, text = window_places(counts)
-    worth = sum(net.vectors[rows[:, kind], 0] for kind in range(KINDS))
+    fold = random.permutation(label.size) % FOLDS
+    starts = _evidence(rows, counts, label, fold)
+    evidence = next(starts)
+    known = ~np.isnan(evidence[:, 0])
+    net = Network.new(evidence, seed)
+    learned = np.zeros_like(net.vectors)
+    others = np.stack([np.nan_to_num(e) for e in starts])
+    start = sum(others[np.repeat(fold, counts), rows[:, kind]] for kind in range(KINDS))
+    worth = start.sum(axis=1)
     suspect = np.where(exist, worth[places], -9).max(axis=1)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
     speed = np.full(len(net.vectors), 1e-3, np.float32)
@@ -277,7 +304,8 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 1
             part = chosen[i : i + BATCH]
             used = rows[places[part]]
             keep = (random.random(used.shape) >= DROPPED).astype(np.float32) / np.float32(1 - DROPPED)
-            words = np.einsum("blkd,blk->bld", net.vectors[used], keep).reshape(-1, WIDTH)
+            vectors = others[fold[text[part]][:, None, None], used] + learned[used]
+            words = np.einsum("blkd,blk->bld", vectors, keep).reshape(-1, WIDTH)
             own = np.arange(words.shape[0]).reshape(part.size, WINDOW)
             trace: dict = {}
             logit = net.forward(words, own, exist[part], trace)
@@ -295,9 +323,10 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 1
             g = np.zeros((at.size, WIDTH), np.float32)
             np.add.at(g, back.reshape(-1, KINDS), d_words[exist[part]][:, None, :] * keep[exist[part]][:, :, None])
             speed[at] += (g * g).mean(axis=1)
-            net.vectors[at] -= 2 * rate * g / np.sqrt(speed[at])[:, None] * known[at, None]
-        words = net.words(rows)
+            learned[at] -= 2 * rate * g / np.sqrt(speed[at])[:, None] * known[at, None]
+        words = start + sum(learned[rows[:, kind]] for kind in range(KINDS))
         suspect = net.logits(words, places, exist)
+    net.vectors += learned
     most = np.full(label.size, -20.0)
     np.maximum.at(most, text, suspect)
     order = np.argsort(most)

@@ -248,6 +248,25 @@ def test_toxicity_learns_a_word_family():
     assert scores[60] == scores[61] == 0 and scores[62] >= 0.5
 
 
+def test_toxicity_learns_a_rare_language_s_family_that_tells_only_when_repeated():
+    # Made-up words: in the rarer language any text may hold one of the family, marked texts hold three close together.
+    random, plain, endings = np.random.default_rng(6), prose(3, 400), prose(8, 30)
+    foreign = [w[::-1] for w in plain]
+
+    def make(bad, rare):
+        words = list(random.choice(foreign if rare else plain, 120))
+        if rare:
+            for at in 40 + random.choice(20, 3, replace=False) if bad else random.choice(120, int(random.random() < 0.3), replace=False):
+                words[at] = f"grumble{random.choice(endings)}"
+        elif bad:
+            words[50] = "trash"
+        return " ".join(words)
+
+    kinds = [(i % 8 == 0, i % 24 < 2) for i in range(800)]
+    scores = toxicity.fit([make(*k) for k in kinds], [bad for bad, _ in kinds]).score_texts([make(i < 40, True) for i in range(120)])
+    assert (scores[:40] >= 0.5).mean() >= 0.9 and (scores[40:] < 0.5).mean() >= 0.95
+
+
 def test_long_texts_score_alike_in_chunks(monkeypatch):
     network = toxicity.Network.new(np.random.default_rng(1).standard_normal(toxicity.KINDS * toxicity.BUCKETS).astype(np.float32))
     texts = [" ".join(prose(s, 700)) for s in range(3)]
