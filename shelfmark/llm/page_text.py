@@ -4,8 +4,10 @@ The standard library's parser streams through a page; every block element starts
 each line notes its text, how many tags it has and how much of its text is links.  The lines'
 text-to-tag ratios are smoothed with a Gaussian, and lines above the threshold form the content
 clusters.  The main text is the region that holds them: the smallest container with nearly all
-of the clustered text.  Every line of that region is kept, however short; parts that a page marks
-as something else (menus, asides, forms, adverts, comments) are never lines at all.
+of the clustered text.
+Every line of that region is kept, however short; parts that a page marks as something else (menus,
+asides, forms, adverts, comments) are never lines at all.  A name that only partly says so, like
+``related-work``, leaves out an element only if no line in it belongs to the content.
 
 Defined results: null and empty pages, and pages without text, give an empty text; broken and
 cut-off markup is read as far as it goes; no text is cut at any length.
@@ -30,11 +32,13 @@ BLOCKS = frozenset("address article blockquote body center dd details div dl dt
 #: Elements that can be the region of the main text.
 REGIONS = frozenset("article body div main section td".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Names in class, id and role that mark other parts of a page, whole or as parts between hyphens.
+#: Words in class, id and role that mark other parts of a page, and words that say nothing beside them.
 OTHER_PARTS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr header login menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted related "
     "reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+PLAIN_WORDS = frozenset("area bar block body box container content form group holder inner item items label link links list main outer panel section slot title top bottom left right unit wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Standard deviation of the smoothing in lines, and share of the clustered text a region must hold.
 SMOOTH, MOST = 1.0, 0.9
 _WORD = re.compile(r"[a-z]+")
@@ -42,15 +46,16 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects lines: text, tags, characters in links, and the regions around them."""
+    """Collects lines: text, tags, characters in links, and the regions and doubtful elements around them."""
 
-    def __init__(self) -> None:
+    def __init__(self, names: bool = True) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool]] = []
+        self.names = names
+        self.stack: list[tuple[str, bool, bool]] = []
         self.dropped = 0
         self.regions: list[int] = []
-        self.parents: list[tuple[int, ...]] = []
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.doubtful: list[int] = []
+        self.lines: list[tuple[str, int, int, tuple[int, ...], tuple[int, ...]]] = []
         self.count, self.inside_link = 0, 0
         self._fresh()
 
@@ -61,7 +66,7 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, self.linked, tuple(self.regions)))
+            self.lines.append((text, self.tags, self.linked, tuple(self.regions), tuple(self.doubtful)))
         self._fresh()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,8 +80,10 @@ class _Lines(HTMLParser):
             return
         if tag == "p" and self.stack and self.stack[-1][0] == "p":
             self.handle_endtag("p")
-        drop = tag in DROPPED or self._other_part(tag, attrs)
-        self.stack.append((tag, drop))
+        other = self._other_part(tag, attrs)
+        drop = tag in DROPPED or other == "surely"
+        doubt = other == "perhaps" and tag in BLOCKS and not drop and not self.dropped
+        self.stack.append((tag, drop, doubt))
         if drop:
             if not self.dropped and tag in BLOCKS | DROPPED:
                 self.flush()
@@ -89,18 +96,28 @@ class _Lines(HTMLParser):
             if tag in REGIONS:
                 self.count += 1
                 self.regions.append(self.count)
+            if doubt:
+                self.count += 1
+                self.doubtful.append(self.count)
         self.tags += 1
         self.inside_link += tag == "a"
 
-    def _other_part(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _other_part(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """Whether an element is another part of the page: ``surely``, ``perhaps`` or neither (empty)."""
         if tag in ("html", "body", "article", "main") or not attrs:
-            return any(k == "hidden" for k, _ in attrs)
+            return "surely" if any(k == "hidden" for k, _ in attrs) else ""
+        found = ""
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and not OTHER_PARTS.isdisjoint(_WORD.findall(value.lower())):
-                return True
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
-                return True
-        return False
+                return "surely"
+            # A heading's names are often made from its text.
+            if name in ("class", "id", "role") and value and self.names and tag not in HEADINGS:
+                for words in map(_WORD.findall, value.lower().split()):
+                    if not OTHER_PARTS.isdisjoint(words):
+                        if OTHER_PARTS.union(PLAIN_WORDS).issuperset(words):
+                            return "surely"
+                        found = "perhaps"
+        return found
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.stack) - 1, -1, -1):
@@ -112,7 +129,7 @@ class _Lines(HTMLParser):
         else:
             return
         while len(self.stack) > depth:
-            name, drop = self.stack.pop()
+            name, drop, doubt = self.stack.pop()
             if drop:
                 self.dropped -= 1
             elif not self.dropped:
@@ -120,6 +137,8 @@ class _Lines(HTMLParser):
                     self.flush()
                     if name in REGIONS:
                         self.regions.pop()
+                    if doubt:
+                        self.doubtful.pop()
                 self.inside_link -= name == "a"
 
     def handle_data(self, data: str) -> None:
@@ -131,14 +150,19 @@ class _Lines(HTMLParser):
 
 def main_text(html: str) -> str:
     """The main text of a page, its blocks in order, one per line."""
-    page = _Lines()
+    # Where all text stands in parts named as something else, the names are wrong.
+    return _main_text(html, True) or _main_text(html, False)
+
+
+def _main_text(html: str, names: bool) -> str:
+    page = _Lines(names)
     page.feed(html)
     page.close()
     page.flush()
     if not page.lines:
         return ""
-    own = np.array([max(0, len(text) - linked) for text, _, linked, _ in page.lines], float)
-    ratio = own / np.maximum(1, [tags for _, tags, _, _ in page.lines])
+    own = np.array([max(0, len(text) - linked) for text, _, linked, _, _ in page.lines], float)
+    ratio = own / np.maximum(1, [tags for _, tags, _, _, _ in page.lines])
     reach = np.arange(-3, 4)
     bell = np.exp(-(reach**2) / (2 * SMOOTH**2))
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), bell / bell.sum(), "valid")
@@ -147,12 +171,11 @@ def main_text(html: str) -> str:
     if not mass.sum():
         return ""
     held: dict[int, float] = {}
-    for (_, _, _, regions), weight in zip(page.lines, mass, strict=True):
-        for region in regions:
-            held[region] = held.get(region, 0) + weight
-    enough = [r for r, weight in held.items() if weight >= MOST * mass.sum()]
-    best = max(enough, default=None)
-    return "\n".join(text for text, _, _, regions in page.lines if best is None or best in regions)
+    for (_, _, _, regions, doubtful), weight in zip(page.lines, mass, strict=True):
+        for element in regions + doubtful:
+            held[element] = held.get(element, 0) + weight
+    best = max((r for _, _, _, regions, _ in page.lines for r in regions if held[r] >= MOST * mass.sum()), default=None)
+    return "\n".join(text for text, _, _, regions, doubtful in page.lines if (best is None or best in regions) and all(held[e] for e in doubtful))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

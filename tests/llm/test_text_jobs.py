@@ -300,6 +300,18 @@ def test_main_text_leaves_the_rest_of_the_page_out(tag):
     assert page_text.main_text(PAGE.format(tag)) == want
 
 
+LONG = "A long paragraph of the article, with many words and hardly any tags in it. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    "<article><p>{0}</p><section id='related-work'><h2>Related work</h2><p>{0}</p></section></article>",
+    "<article><p>{0}</p><h2 id='search-methods'>Related work</h2><p>{0}</p></article>",
+    "<div class='content no-sidebar'><p>{0}</p><h2>Related work</h2><p>{0}</p></div>",
+    "<div class='search'><p>{0}</p><h2>Related work</h2><p>{0}</p></div>"])
+def test_names_of_other_parts_do_not_remove_content(page):
+    assert page_text.main_text(page.format(LONG)).split("\n") == [LONG.strip(), "Related work", LONG.strip()]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>menu</nav>"), (4, "plain"), (5, "<p>cut &am"), (6, "<p>" + "long " * 50000)], "page_id int, html string").withColumn("url", F.lit(None).cast("string"))
     got = {r["page_id"]: r["n_chars"] for r in page_text.extract_main_text(pages).collect()}
