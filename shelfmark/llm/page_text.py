@@ -3,8 +3,8 @@
 The standard library's parser streams through a page; every block element starts a new line, and
 each line notes its text, how many tags it has and how much of its text is links.  The lines'
 text-to-tag ratios are smoothed with a Gaussian, and lines above the threshold form the content
-clusters.  The main text is the region that holds them: the smallest container with nearly all
-of the clustered text.
+clusters.  The smallest container with nearly all of the clustered text leads to the main text: it
+is widened to the article or main element around it, or else until it holds all content lines.
 Every line of that region is kept, however short; parts that a page marks as something else (menus,
 asides, forms, adverts, comments) are never lines at all.  A name that only partly says so, like
 ``related-work``, leaves out an element only if no line in it belongs to the content.
@@ -54,6 +54,7 @@ class _Lines(HTMLParser):
         self.stack: list[tuple[str, bool, bool]] = []
         self.dropped = 0
         self.regions: list[int] = []
+        self.articles: set[int] = set()
         self.doubtful: list[int] = []
         self.lines: list[tuple[str, int, int, tuple[int, ...], tuple[int, ...]]] = []
         self.count, self.inside_link = 0, 0
@@ -96,6 +97,8 @@ class _Lines(HTMLParser):
             if tag in REGIONS:
                 self.count += 1
                 self.regions.append(self.count)
+                if tag in ("article", "main"):
+                    self.articles.add(self.count)
             if doubt:
                 self.count += 1
                 self.doubtful.append(self.count)
@@ -171,10 +174,18 @@ def _main_text(html: str, names: bool) -> str:
     if not mass.sum():
         return ""
     held: dict[int, float] = {}
+    around: dict[int, tuple[int, ...]] = {}
     for (_, _, _, regions, doubtful), weight in zip(page.lines, mass, strict=True):
-        for element in regions + doubtful:
+        for depth, region in enumerate(regions):
+            held[region] = held.get(region, 0) + weight
+            around[region] = regions[: depth + 1]
+        for element in doubtful:
             held[element] = held.get(element, 0) + weight
-    best = max((r for _, _, _, regions, _ in page.lines for r in regions if held[r] >= MOST * mass.sum()), default=None)
+    best = max((r for r in around if held[r] >= MOST * mass.sum()), default=None)
+    if best is not None:
+        articles = [r for r in around[best] if r in page.articles]
+        whole = held[articles[0]] if articles else mass.sum()
+        best = max((r for r in articles or around[best] if held[r] >= whole), default=None)
     return "\n".join(text for text, _, _, regions, doubtful in page.lines if (best is None or best in regions) and all(held[e] for e in doubtful))
 
 

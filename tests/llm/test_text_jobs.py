@@ -303,6 +303,12 @@ def test_main_text_leaves_the_rest_of_the_page_out(tag):
 LONG = "A long paragraph of the article, with many words and hardly any tags in it. " * 20
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_is_the_whole_article_around_a_wrapped_body(tag):
+    page = f"<body><{tag}><h1>Title</h1><p>Lead</p><div><p>{LONG}</p><p>{LONG}</p></div><section><p>Short end.</p></section></{tag}><p>Imprint</p></body>"
+    assert page_text.main_text(page).split("\n") == ["Title", "Lead", LONG.strip(), LONG.strip(), "Short end."]
+
+
 @pytest.mark.parametrize("page", [
     "<article><p>{0}</p><section id='related-work'><h2>Related work</h2><p>{0}</p></section></article>",
     "<article><p>{0}</p><h2 id='search-methods'>Related work</h2><p>{0}</p></article>",
