@@ -31,34 +31,34 @@ SEQUENCE, END, BLOCK = 2048, 0, 20_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_tokenizer(vocabulary: dict[str, int]):
-    """A fast encoder for a byte-level vocabulary whose ids follow the order of its merges."""
+def byte_tokenizer(vocabulary: dict[str, int], marks: dict[str, int]):
+    """A fast encoder for a byte-level vocabulary whose ids follow the order of its merges, and ``marks`` with ids of their own."""
     import tiktoken
 
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=marks)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every piece of every document.
 
     A document's first piece takes what full pieces leave over.  ``tokenizer_file`` is read on
-    the driver and its vocabulary (of fixed size) is sent to the tasks.  Special marks inside
-    texts are ordinary text.
+    the driver and its vocabulary (of fixed size) is sent to the tasks.  A text that holds one of
+    the vocabulary's added tokens, such as an end mark, gets that token's single id there.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = json.load(file)
-    marks = {t["content"] for t in model["added_tokens"]}
-    shared = docs.sparkSession.sparkContext.broadcast({t: i for t, i in model["model"]["vocab"].items() if t not in marks})
+    marks = {t["content"]: t["id"] for t in model["added_tokens"]}
+    shared = docs.sparkSession.sparkContext.broadcast(({t: i for t, i in model["model"]["vocab"].items() if t not in marks}, marks))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_tokenizer(shared.value).encode_ordinary
+        encoding = byte_tokenizer(*shared.value)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encode(text), END], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), END], "<u4")
                 start, end, piece = 0, len(ids) % SEQUENCE or SEQUENCE, 0
                 while start < len(ids):
                     rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -192,13 +193,14 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = ["It's  42 naïve cafés…\n\n ", None, "", "<|endoftext|> 你好 \U0001f600", "word " * 5000]
+    texts = ["It's  42 naïve cafés…\n\n ", None, "", "<|endoftext|> 你好 \U0001f600", "word " * 5000, "a<|endoftext|><|endoftext|>\n b <|endoftext|" * 900]
     got = packing.pack_documents(docs(spark, [(i, t, None) for i, t in enumerate(texts)]), path).collect()
     for i, text in enumerate(texts):
-        pieces = sorted((r["piece"], r["start"], r["length"]) for r in got if r["doc_id"] == i)
-        assert sum(p[2] for p in pieces) == len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
-        assert all(n == packing.SEQUENCE for _, _, n in pieces[1:])
+        pieces = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in got if r["doc_id"] == i)
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END], "<u4")
+        assert sum(p[2] for p in pieces) == len(ids)
+        assert all(n == packing.SEQUENCE for _, _, n, _ in pieces[1:])
+        assert [crc for *_, crc in pieces] == [zlib.crc32(ids[at : at + n].tobytes()) for _, at, n, _ in pieces]
     ends = {}
     for r in sorted(got, key=lambda r: r["offset"]):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
