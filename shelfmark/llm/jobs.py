@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, page_text, sharding, toxicity, url_filter
+from shelfmark.llm import centroids, exact_duplicates, mixing, near_duplicates, neighbours, packing, page_text, sharding, toxicity, url_filter
 from shelfmark.session import work_dir
 from shelfmark.sources.tables import read_table
 
@@ -82,6 +82,12 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of 64 components in 40 clusters, after five rounds."""
+    seed = lambda vec_id: F.sha2(F.concat(F.lit("2:"), vec_id.cast("string")), 256)
+    return centroids.cluster(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), 64, 40, 5, seed)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity network doesn't reject; it learns from the labelled ones in ``tables_dir``."""
     return docs.where(toxicity.toxicity(docs, _toxicity_network(spark, tables_dir)) < 0.5)
