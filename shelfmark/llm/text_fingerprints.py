@@ -17,15 +17,12 @@ two have likeness 0.  Texts are read whole at any length.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.session import ship_package
-
 #: Characters that the rolling hash sees, chunks a text has at most at its block size, letters of a chunk's signature.
 WINDOW, CHUNKS, SYMBOL = 7, 64, 3
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "S1")
@@ -99,24 +96,11 @@ def likeness(a: str, b: str) -> float:
     return 1 - edits / max(1, len(one) + len(other))
 
 
-def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
-    """Every row's fingerprint of ``text``, and of each text in ``others`` with its likeness to it.
-
-    The text columns give way to ``fingerprint`` and, for each other column, ``<name>_fingerprint``
-    and ``near_<name>``; all further columns stay.
-    """
-    ship_package(docs.sparkSession)
-    texts = [text, *others]
-    kept = [f for f in docs.schema.fields if f.name not in texts]
-    marks = ["fingerprint", *(f"{o}_fingerprint" for o in others)]
-    near = [f"near_{o}" for o in others]
+def fingerprints(text: Column) -> Column:
+    """The fingerprint of each text."""
+    return F.pandas_udf(lambda texts: pd.Series([fingerprint(t) for t in texts], dtype=object), "string")(text)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = {mark: [fingerprint(t) for t in batch[column]] for mark, column in zip(marks, texts, strict=True)}
-            scores = {n: [likeness(a, b) for a, b in zip(found["fingerprint"], found[m], strict=True)] for n, m in zip(near, marks[1:], strict=True)}
-            yield batch.drop(columns=texts).assign(**found, **scores)
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{m}` string" for m in marks] + [f"`{n}` double" for n in near]
-    whole = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts]
-    return docs.select(*[f.name for f in kept], *whole).mapInPandas(compare, ", ".join(schema))
+def likenesses(one: Column, other: Column) -> Column:
+    """The likeness of each pair of fingerprints."""
+    return F.pandas_udf(lambda a, b: pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float), "double")(one, other)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm import centroids, hash_trees, text_fingerprints
+from shelfmark.session import ship_package
 
 WORDS = "harbour copper lantern willow gravel saddle thimble orchard kettle beacon marble ribbon anchor meadow".split()
 
@@ -55,12 +56,14 @@ def test_edit_distance_is_that_of_the_plain_table():
         assert text_fingerprints._common(a, b) == row[-1]
 
 
-def test_compared_columns(spark):
-    rows = [(1, "x", prose(1, 50), prose(1, 50)), (None, None, None, "b"), (1, "x", "", None)]
-    table = spark.createDataFrame(rows, "doc_id long, likeness string, text string, copy string")
-    got = text_fingerprints.compare_texts(table, "text", ["copy"]).collect()
-    assert [(r["doc_id"], r["likeness"], r["near_copy"]) for r in got] == [(1, "x", 1.0), (None, None, 0.0), (1, "x", 1.0)]
-    assert text_fingerprints.compare_texts(table.limit(0), "text", ["copy"]).count() == 0
+def test_fingerprint_columns(spark):
+    ship_package(spark)
+    rows = [(1, prose(1, 50), prose(1, 50)), (None, None, "b"), (1, "", None)]
+    marks = spark.createDataFrame(rows, "doc_id long, text string, copy string").select(
+        "doc_id", *[text_fingerprints.fingerprints(F.col(c)).alias(c) for c in ("text", "copy")])
+    got = marks.withColumn("near", text_fingerprints.likenesses(F.col("text"), F.col("copy")))
+    assert [(r["doc_id"], r["near"]) for r in got.collect()] == [(1, 1.0), (None, 0.0), (1, 1.0)]
+    assert got.limit(0).count() == 0
 
 
 # -- centroids ------------------------------------------------------------------------------
