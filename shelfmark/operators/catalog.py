@@ -179,18 +179,20 @@ def resource_winners(incoming: DataFrame) -> DataFrame:
              F.col("collisions").cast("long").alias("collisions"))
 
 
-def merge_resources(existing: DataFrame, winners: DataFrame, stored: bool = False) -> DataFrame:
+def merge_resources(existing: DataFrame, winners: DataFrame, stored: bool = False,
+                    keys: DataFrame | None = None) -> DataFrame:
     """Upsert resources by ``(dataset, name)`` with one winning incoming row per key.
 
     ``winners`` carries ``dataset, name, format, mimetype, upload, content, collisions`` (see
-    :func:`resource_winners`).  An updated key keeps its smallest existing ``resource_id``;
-    other existing rows of that key are removed.  With ``stored``, rows are as the portal stores
-    them: new resources get an id, and ``size`` and ``last_modified`` are kept or set.
+    :func:`resource_winners`).  ``keys`` holds the same keys without the bytes; given apart, the
+    bytes are fetched once.  An updated key keeps its smallest existing ``resource_id``; other
+    existing rows of that key are removed.  With ``stored``, rows are as the portal stores them:
+    new resources get an unused id, and ``size`` and ``last_modified`` are kept or set.
     """
     key = ["dataset", "name"]
-    ex_cols = existing.select("resource_id", *key, "format", "mimetype", "locator", "content")
-    kept = ex_cols.join(winners.select(*key), key, "left_anti").select(
-        "resource_id", *key, "format", "mimetype", "locator", "content",
+    facts = [F.length("content").cast("long").alias("size"), F.col("last_modified")] if stored else []
+    kept = existing.join((winners if keys is None else keys).select(*key), key, "left_anti").select(
+        "resource_id", *key, "format", "mimetype", "locator", "content", *facts,
         F.lit("kept").alias("action"), F.lit(0).cast("long").alias("collisions"))
     first_ids = existing.groupBy(*key).agg(F.min("resource_id").alias("resource_id"))
     merged = winners.join(first_ids, key, "left").select(
@@ -199,15 +201,10 @@ def merge_resources(existing: DataFrame, winners: DataFrame, stored: bool = Fals
         F.col("collisions").cast("long"),
     )
     if stored:
-        size = F.length("content").cast("long").alias("size")
         top = existing.agg(F.coalesce(F.max("resource_id"), F.lit(0))).first()[0]
-        old = existing.join(winners.select(*key), key, "left_anti").select(
-            "resource_id", *key, "format", "mimetype", "locator", "content", size, "last_modified",
-            F.lit("kept").alias("action"), F.lit(0).cast("long").alias("collisions"))
         new_id = F.lit(top + 1) + F.monotonically_increasing_id()
-        return old.unionByName(merged.select(
-            F.coalesce("resource_id", new_id).alias("resource_id"), *key, "format", "mimetype", "locator", "content", size,
-            F.current_timestamp().alias("last_modified"), "action", "collisions"))
+        merged = merged.withColumn("resource_id", F.coalesce("resource_id", new_id)).withColumn(
+            "size", F.length("content").cast("long")).withColumn("last_modified", F.current_timestamp())
     return kept.unionByName(merged)
 
 

@@ -168,10 +168,13 @@ def merge_datasets(spark: SparkSession, tables_dir: str, snapshot_dir: str | Non
     return _write(merged, _snapshot_dir(spark, snapshot_dir, "datasets"), "datasets")
 
 
-def _winning_resources(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None) -> DataFrame:
-    """The last record per resource key, with its bytes fetched (only winners are fetched)."""
-    recs = recs if recs is not None else _records(spark, tables_dir)
-    winners = catalog.resource_winners(catalog.incoming_resources(recs))
+def _winners(incoming: DataFrame) -> DataFrame:
+    """The last record per resource key, staged without bytes: merges and the fetch both read it."""
+    return materialize(catalog.resource_winners(incoming), "winners")
+
+
+def _fetched(spark: SparkSession, tables_dir: str, winners: DataFrame) -> DataFrame:
+    """The winners with their bytes."""
     got = fetch.fetch_records(winners, _sources(spark, tables_dir))
     return got.select("dataset", "name", "manifest_id", "record_pos", "format", "mimetype", "upload", "content",
                       "collisions")
@@ -179,8 +182,9 @@ def _winning_resources(spark: SparkSession, tables_dir: str, recs: DataFrame | N
 
 def merge_resources(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Resources after upserting every manifest record with its fetched bytes."""
+    winners = _winners(catalog.incoming_resources(_records(spark, tables_dir)))
     merged = catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"),
-                                     _winning_resources(spark, tables_dir))
+                                     _fetched(spark, tables_dir, winners), keys=winners)
     return _write(merged, _snapshot_dir(spark, snapshot_dir, "resources"), "resources")
 
 
@@ -204,6 +208,21 @@ def purge_catalog(spark: SparkSession, tables_dir: str, orgs=None,
     return removed
 
 
+def _store(datasets: DataFrame, records: DataFrame, resources: DataFrame, keys: DataFrame, portal: tuple, out: str) -> tuple:
+    """Merge organizations, then datasets, then resources into ``portal`` and write all three to ``out``."""
+    orgs, dss, res = portal
+    merged_orgs = catalog.stamped(catalog.merge_organizations(orgs, records), orgs, "created_at", renewed=False)
+    merged_ds = catalog.stamped(catalog.merge_datasets(dss, datasets), dss, "metadata_modified", renewed=True)
+    return (_write(merged_orgs, out, "organizations"), _write(merged_ds, out, "datasets"),
+            _write(catalog.merge_resources(res, resources, stored=True, keys=keys), out, "resources"))
+
+
+def _portal(spark: SparkSession, tables_dir: str, *given: DataFrame | None) -> tuple:
+    """Organizations, datasets and resources: those given, else the snapshot in ``tables_dir``."""
+    names = ("portal_organizations", "portal_datasets", "portal_resources")
+    return tuple(read_table(spark, tables_dir, name) if table is None else table for name, table in zip(names, given, strict=True))
+
+
 def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snapshot_dir: str | None = None,
             organizations: DataFrame | None = None, datasets: DataFrame | None = None,
             resources: DataFrame | None = None) -> DataFrame:
@@ -216,30 +235,60 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     """
     # Flattened once: the three merges and the fetch all read the records.
     recs = materialize(_records(spark, tables_dir), "manifest-records")
-    orgs = organizations if organizations is not None else read_table(spark, tables_dir, "portal_organizations")
-    dss = datasets if datasets is not None else read_table(spark, tables_dir, "portal_datasets")
-    res = resources if resources is not None else read_table(spark, tables_dir, "portal_resources")
-    out = _snapshot_dir(spark, snapshot_dir, f"publish-{layout}")
-    merged_orgs = _write(catalog.stamped(catalog.merge_organizations(orgs, recs), orgs, "created_at", renewed=False), out, "organizations")
+    inc_res = catalog.incoming_resources(recs)
     if layout == "package":
         incoming = catalog.datasets_per_package(recs)
     elif layout == "resource":
         incoming = catalog.datasets_per_resource(recs).withColumn("package_pos", F.col("record_pos"))
+        inc_res = inc_res.withColumn("dataset", slug(catalog.last_component(F.col("upload"))))
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    merged_ds = _write(catalog.stamped(catalog.merge_datasets(dss, incoming), dss, "metadata_modified", renewed=True), out, "datasets")
-    inc_res = catalog.incoming_resources(recs)
-    if layout == "resource":
-        inc_res = inc_res.withColumn("dataset", slug(catalog.last_component(F.col("upload"))))
-    got = fetch.fetch_records(catalog.resource_winners(inc_res), _sources(spark, tables_dir))
-    merged_res = _write(catalog.merge_resources(res, got, stored=True), out, "resources")
-    summary = (
-        merged_orgs.groupBy("action").count().select(F.lit("organization").alias("kind"), "action", "count")
-        .unionByName(merged_ds.groupBy("action").count().select(F.lit("dataset").alias("kind"), "action", "count"))
-        .unionByName(merged_res.groupBy("action").count().select(F.lit("resource").alias("kind"), "action",
-                                                                  "count"))
-    )
-    return summary
+    winners = _winners(inc_res)
+    stored = _store(incoming, recs, _fetched(spark, tables_dir, winners), winners,
+                    _portal(spark, tables_dir, organizations, datasets, resources),
+                    _snapshot_dir(spark, snapshot_dir, f"publish-{layout}"))
+    counts = [table.groupBy("action").count().select(F.lit(kind).alias("kind"), "action", "count")
+              for kind, table in zip(("organization", "dataset", "resource"), stored, strict=True)]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def publish_successive_manifests(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None,
+                                 organizations: DataFrame | None = None, datasets: DataFrame | None = None,
+                                 resources: DataFrame | None = None) -> DataFrame:
+    """Publish manifest after manifest; per upload and object, whether it was inserted, updated or kept.
+
+    No upload removes a key, so an upload inserts exactly the keys that neither the portal nor an
+    earlier manifest has: all uploads are one plan, by each key's first appearance.  The snapshot
+    they leave is that of one merge of all records, in which the last manifest wins.  It is written
+    to ``snapshot_dir`` with ``uploads`` (the rows returned) and ``skipped_manifests`` (malformed).
+    """
+    out = _snapshot_dir(spark, snapshot_dir, "successive")
+    parsed = materialize(manifests.parse_bodies(_docs(spark, tables_dir)).select("manifest_id", "malformed", "packages"), "manifests")
+    _write(parsed.where("malformed").select("manifest_id"), out, "skipped_manifests")
+    recs = materialize(manifests.flatten(parsed), "manifest-records")
+    portal = _portal(spark, tables_dir, organizations, datasets, resources)
+    incoming = catalog.incoming_resources(recs)
+    path = F.concat("dataset", F.lit("/"), "name")
+
+    def keys(kind: str, table: DataFrame, key) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), key.alias("object_key"))
+
+    package = slug(F.col("package_id"))
+    named = recs.select("manifest_id", F.explode(F.array(
+        F.struct(F.lit("organization").alias("kind"), package.alias("object_key")),
+        F.struct(F.lit("dataset").alias("kind"), package.alias("object_key")))).alias("o")).select("manifest_id", "o.*")
+    named = named.unionByName(incoming.select("manifest_id", F.lit("resource").alias("kind"), path.alias("object_key"))).distinct()
+    stored = keys("organization", portal[0], F.col("name")).unionByName(keys("dataset", portal[1], F.col("name"))).unionByName(
+        keys("resource", portal[2], path)).distinct().withColumn("stored", F.lit(True))
+    first = named.groupBy("kind", "object_key").agg(F.min("manifest_id").alias("first")).join(stored, ["kind", "object_key"], "left")
+    again = F.when(F.col("kind") == "organization", F.lit("kept")).otherwise(F.lit("updated"))
+    uploads = _write(named.join(first, ["kind", "object_key"]).select(
+        "manifest_id", "kind", "object_key",
+        F.when(F.col("stored").isNull() & (F.col("manifest_id") == F.col("first")), F.lit("inserted")).otherwise(again).alias("action")),
+        out, "uploads")
+    winners = _winners(incoming)
+    _store(catalog.datasets_per_package(recs), recs, _fetched(spark, tables_dir, winners), winners, portal, out)
+    return uploads
 
 
 def publish_catalog(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None,
@@ -290,7 +339,7 @@ def catalog_diff_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.when(F.col("_e").isNull(), F.lit("inserted")).when(same_ds, F.lit("unchanged"))
                         .otherwise(F.lit("updated")).alias("action"))
     # Bytes are compared by digest, so neither side shuffles content.
-    win = _winning_resources(spark, tables_dir).select(
+    win = _fetched(spark, tables_dir, catalog.resource_winners(catalog.incoming_resources(recs))).select(
         "dataset", "name", F.struct("format", "mimetype", F.col("upload").alias("locator"),
                                     F.sha2("content", 256).alias("digest")).alias("w"))
     portal = read_table(spark, tables_dir, "portal_resources", "resource_id", "dataset", "name", "format",
@@ -401,6 +450,7 @@ def resume_manifest_publish(spark: SparkSession, tables_dir: str, snapshot_dir:
     _write(skipped, out, "skipped_manifests")
     recs = _records(spark, tables_dir).join(
         pending.select("manifest_id", "record_pos"), ["manifest_id", "record_pos"], "left_semi")
-    got = _winning_resources(spark, tables_dir, recs)
-    _write(catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"), got), out, "resources")
+    winners = _winners(catalog.incoming_resources(recs))
+    _write(catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"), _fetched(spark, tables_dir, winners),
+                                   stored=True, keys=winners), out, "resources")
     return pending
