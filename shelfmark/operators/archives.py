@@ -106,7 +106,7 @@ def plan_pieces(sizes: list[int], rules: CatalogRules) -> list[tuple[int, int]]:
 
 def walk_container(source_path: str, order: list[int], locator: str, data: bytes | None, is_top: bool,
                    rules: CatalogRules, nested: bool, keep_archive_bytes: bool = True,
-                   start: int | None = None, stop: int | None = None) -> Iterator[tuple]:
+                   start: int | None = None, stop: int | None = None, names_only: bool = False) -> Iterator[tuple]:
     """Entry rows of one container in depth-first stored order.
 
     A top-level container also yields its own row (depth 0): a loose file, an archive, or a
@@ -117,12 +117,17 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
     is a safe, relevant archive is opened (``opened``): inline while the inflated bytes walked
     so far stay within ``rules.level_budget_bytes``, otherwise it is ``deferred`` with its
     bytes to the next level.  An inner archive that cannot be read gets ``corrupt_archive``.
+    With ``names_only`` nothing but those inner archives is inflated, and no other row has bytes.
     """
+    def opens(name: str) -> bool:
+        return (nested and pyrules.is_archive_name(name, rules) and not pyrules.is_unsafe_path(name)
+                and pyrules.relevance_reason(name, rules) is None)
+
     if is_top:
         name = source_path.rsplit("/", 1)[-1]
         size = len(data) if data is not None else None
         if not pyrules.is_archive_name(source_path, rules):
-            yield (source_path, [], 0, name, source_path, False, data, None, size, size, False, False,
+            yield (source_path, [], 0, name, source_path, False, None if names_only else data, None, size, size, False, False,
                    None, None, False)
             return
         opened = open_archive(data)
@@ -138,7 +143,8 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
             return
     members = opened[1]
     if start is None:
-        pieces = plan_pieces([info.file_size for info in members], rules)
+        sizes = [info.file_size if not names_only or opens(member_name(info)) else 0 for info in members]
+        pieces = plan_pieces(sizes, rules)
         for a, b in pieces[1:]:
             yield (source_path, order, len(order), None, locator, False, data, None, None, None, False, True,
                    a, b, True)
@@ -159,19 +165,19 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
             yield (source_path, eorder, len(eorder), ename, mlocator, True, None, None, info.compress_size, None,
                    False, False, None, None, False)
             continue
-        content, error = read_member(zf, info, rules)
+        inner = opens(ename)
+        content, error = read_member(zf, info, rules) if inner or not names_only else (None, None)
         inflated = len(content) if content is not None else None
         spent += inflated or 0
         child, deferred = None, False
-        if (nested and pyrules.is_archive_name(ename, rules)
-                and not pyrules.is_unsafe_path(ename) and pyrules.relevance_reason(ename, rules) is None):
+        if inner:
             child = open_archive(content)
             if child is None:
                 error = "corrupt_archive"
             elif spent + sum(m.file_size for m in child[1]) > rules.level_budget_bytes:
                 deferred, child = True, None
         is_open = child is not None or deferred
-        keep = content if (not is_open or keep_archive_bytes or deferred) else None
+        keep = content if deferred or not names_only and (not is_open or keep_archive_bytes) else None
         yield (source_path, eorder, len(eorder), ename, mlocator, False, keep, error, info.compress_size, inflated,
                is_open, deferred, None, None, False)
         if child is not None:
@@ -186,7 +192,7 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nested: bool,
-                    keep_archive_bytes: bool) -> Iterator[pa.RecordBatch]:
+                    keep_archive_bytes: bool, names_only: bool) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     size = 0
     for batch in batches:
@@ -200,7 +206,7 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
         for i, path in enumerate(paths):
             data = contents[i].as_py()
             for row in walk_container(path, orders[i], locators[i], data, tops[i], rules, nested,
-                                      keep_archive_bytes, starts[i], stops[i]):
+                                      keep_archive_bytes, starts[i], stops[i], names_only):
                 rows.append(row)
                 size += len(row[6]) if row[6] is not None else 0
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
@@ -210,14 +216,15 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
         yield _to_batch(rows)
 
 
-def _expand_level(containers: DataFrame, rules: CatalogRules, nested: bool, keep_archive_bytes: bool) -> DataFrame:
-    fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes)
+def _expand_level(containers: DataFrame, rules: CatalogRules, nested: bool, keep_archive_bytes: bool,
+                  names_only: bool) -> DataFrame:
+    fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes, names_only=names_only)
     return containers.select("source_path", "entry_order", "locator", "content", "is_top", "range_start",
                              "range_stop").mapInArrow(fn, LEVEL_SCHEMA)
 
 
 def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nested: bool = True,
-                   keep_archive_bytes: bool = True) -> DataFrame:
+                   keep_archive_bytes: bool = True, names_only: bool = False) -> DataFrame:
     """Every entry of every intake file: the file itself (depth 0) and archive members below it.
 
     A file whose name ends in an archive extension is opened whatever its name; one that
@@ -229,7 +236,8 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
     archives are staged and spread over all tasks by locator, and the next level opens them.
     The loop ends when a level defers nothing, so neither a large archive nor one full of
     inner archives is expanded by one task alone.  Without ``keep_archive_bytes`` the bytes
-    of archives that were opened are dropped from the result.
+    of archives that were opened are dropped from the result.  ``names_only`` is for jobs that need
+    neither bytes nor errors of members: only inner archives are inflated, and no content is staged.
     """
     spark = sources.sparkSession
     ship_package(spark)
@@ -239,7 +247,7 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
         F.lit(None).cast("int").alias("range_stop"))
     levels = []
     while True:
-        level = materialize(_expand_level(frontier, rules, nested, keep_archive_bytes), "level")
+        level = materialize(_expand_level(frontier, rules, nested, keep_archive_bytes, names_only), "level")
         levels.append(level)
         deferred = level.where(F.col("deferred"))
         if deferred.limit(1).count() == 0:
@@ -252,7 +260,7 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
         entries = entries.unionByName(level)
     entries = entries.where(~F.col("continuation"))
     content = F.col("content")
-    if not keep_archive_bytes:
+    if names_only or not keep_archive_bytes:
         content = F.when(~F.col("deferred"), content)
     return entries.select(*[content.alias("content") if f.name == "content" else F.col(f.name)
                             for f in ENTRY_SCHEMA.fields])

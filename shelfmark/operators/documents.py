@@ -79,6 +79,10 @@ def decode_text(content: Column) -> Column:
 
 # --- Python helpers for rich formats (run inside executor tasks) -------------------------
 
+#: Elements that can stand in the head of a page; any other one ends it, closed or not.
+HEAD_ELEMENTS = frozenset("head title base link meta style script noscript template".split())
+
+
 class _HtmlText(HTMLParser):
     """Body text without scripts and styles, plus title and named meta tags."""
 
@@ -93,12 +97,11 @@ class _HtmlText(HTMLParser):
         self.meta: dict[str, str] = {}
 
     def handle_starttag(self, tag, attrs):
+        self.in_head = self.in_head and tag in HEAD_ELEMENTS
         if tag in ("script", "style"):
             self.skip += 1
         elif tag == "head":
             self.in_head = True
-        elif tag == "body":
-            self.in_head = False
         elif tag == "title" and not self.seen_title:
             self.in_title = True
         elif tag == "meta":
@@ -183,7 +186,8 @@ def office_type(data: bytes) -> str:
     return "application/zip"
 
 
-_PDF_STRING = re.compile(rb"/(Title|Author|Subject|CreationDate|ModDate)\s*(?:\(((?:\\.|[^\\)])*)\)|<([0-9A-Fa-f\s]*)>)", re.S)
+_PDF_KEY = re.compile(rb"/(Title|Author|Subject|CreationDate|ModDate)\s*(?=[(<])")
+_PDF_BRACKET = re.compile(rb"\\.|[()]", re.S)
 _PDF_INFO = re.compile(rb"/Info\s+(\d+)\s+(\d+)\s+R")
 _PDF_ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.S)
 _PDF_CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
@@ -205,16 +209,25 @@ def _pdf_date(raw: str) -> str:
     return iso
 
 
-def _pdf_text(plain: bytes, coded: bytes) -> str:
-    """A PDF string, written in parentheses or in hexadecimal digits, as text."""
-    if coded:
-        digits = b"".join(coded.split())
+def _pdf_string(data: bytes, start: int) -> tuple[str, int]:
+    """The string that starts at ``start``, in brackets or as hexadecimal digits, and where it ends."""
+    if data[start : start + 1] == b"<":
+        end = data.find(b">", start) % (len(data) + 1)
+        digits = b"".join(data[start + 1 : end].split())
         value = bytes.fromhex((digits + b"0" * (len(digits) % 2)).decode())
     else:
-        value = _PDF_ESCAPE.sub(lambda m: bytes([int(m[1], 8) & 255]) if m[1][:1] in b"01234567" else _PDF_CONTROLS.get(m[1], m[1]), plain)
+        depth, end = 0, len(data)
+        for bracket in _PDF_BRACKET.finditer(data, start):  # balanced brackets need no backslash
+            depth += {b"(": 1, b")": -1}.get(bracket[0], 0)
+            if not depth:
+                end = bracket.start()
+                break
+        value = _PDF_ESCAPE.sub(lambda m: bytes([int(m[1], 8) & 255]) if m[1][:1] in b"01234567" else _PDF_CONTROLS.get(m[1], m[1]), data[start + 1 : end])
     if value[:2] in (b"\xfe\xff", b"\xff\xfe"):
-        return value.decode("utf-16", "replace")
-    return value.decode("latin-1")
+        return value.decode("utf-16", "replace"), end
+    if value[:3] == b"\xef\xbb\xbf":
+        return value[3:].decode("utf-8", "replace"), end
+    return value.decode("latin-1"), end
 
 
 def _pdf(data: bytes) -> dict:
@@ -224,9 +237,12 @@ def _pdf(data: bytes) -> dict:
             "CreationDate": "created", "ModDate": "modified"}
     info = _PDF_INFO.findall(data)
     found = re.findall(rb"(?<!\d)%s\s+%s\s+obj(.*?)endobj" % info[-1], data, re.S) if info else []
-    for key, plain, coded in _PDF_STRING.findall(found[-1]) if found else []:
-        name, value = keys[key.decode()], _pdf_text(plain, coded)
+    entry = _PDF_KEY.search(found[-1]) if found else None
+    while entry:
+        name = keys[entry[1].decode()]
+        value, end = _pdf_string(found[-1], entry.end())
         out[name] = _pdf_date(value) if name in ("created", "modified") else value
+        entry = _PDF_KEY.search(found[-1], end)
     return out
 
 
@@ -335,3 +351,26 @@ def parse_documents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES,
         .withColumn("modified_raw", F.col("_doc.modified"))
         .drop("_doc", "_sniffed")
     )
+
+
+def parse_contents(entries: DataFrame, rules: CatalogRules = DEFAULT_RULES, extractors: Extractors | None = None,
+                   stored: DataFrame | None = None) -> DataFrame:
+    """Parse results of every distinct content in ``entries``, and those in ``stored``, by ``content_sha256``.
+
+    Content whose result is stored isn't parsed again.  A parse reads nothing but the bytes, so one
+    entry stands for all that hold the same; it is chosen by key, and no other bytes move.
+    """
+    key = ["source_path", "entry_order"]
+    found = entries.select(*key, F.sha2("content", 256).alias("content_sha256")).where("content_sha256 IS NOT NULL")
+    if stored is not None:
+        found = found.join(stored.select("content_sha256"), "content_sha256", "left_anti")
+    chosen = found.groupBy("content_sha256").agg(F.min(F.struct(*key)).alias("e")).select("content_sha256", "e.*")
+    parsed = parse_documents(entries.select(*key, "content").join(chosen, key), rules, extractors).drop("content", *key)
+    return parsed if stored is None else parsed.unionByName(stored.select(*parsed.columns))
+
+
+def with_results(entries: DataFrame, results: DataFrame) -> DataFrame:
+    """``entries`` with the stored parse results of their content, as :func:`parse_documents` gives them."""
+    keyed = entries.withColumn("content_sha256", F.sha2("content", 256)).drop("content")
+    return keyed.join(results, "content_sha256", "left").withColumn(
+        "text_status", F.coalesce("text_status", F.lit("parse_failed"))).drop("content_sha256")

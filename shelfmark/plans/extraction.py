@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
 from shelfmark.operators import archives, documents, language, outcomes, records
-from shelfmark.session import materialize
+from shelfmark.session import materialize, spread
 from shelfmark.sources.tables import read_table
 
 ENTRY_KEY = ["source_path", "entry_order"]
@@ -70,7 +70,7 @@ class Extraction:
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, rules: CatalogRules = DEFAULT_RULES,
                  sources: DataFrame | None = None, samples: DataFrame | None = None,
-                 profiles: DataFrame | None = None, extractors: dict | None = None):
+                 profiles: DataFrame | None = None, extractors: dict | None = None, results: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules = rules
@@ -78,6 +78,7 @@ class Extraction:
         self._samples = samples
         self._profiles = profiles
         self.extractors = extractors
+        self.results = results  # parse results by content, see documents.parse_contents
 
     # -- inputs -------------------------------------------------------------------------
     @cached_property
@@ -98,6 +99,11 @@ class Extraction:
         """All entries at every depth (archive bytes dropped once expanded)."""
         return archives.expand_entries(self.sources, self.rules, nested=True, keep_archive_bytes=False)
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """All entries at every depth, for jobs that read no bytes of members."""
+        return archives.expand_entries(self.sources, self.rules, nested=True, names_only=True).drop("content", "error_code")
+
     @cached_property
     def classified(self) -> DataFrame:
         return outcomes.with_outcome(self.entries, self.rules)
@@ -111,11 +117,10 @@ class Extraction:
         would rerun the Python parse.
         """
         res = self.classified.where(F.col("status") == "resource").drop("status", "reason")
-        # One archive is expanded by one task.  Spreading its resource members by entry key
-        # keeps a hot archive from serialising the Python parse, and leaves the parsed rows
-        # partitioned by entry key, so the per-entry language scores need no further shuffle.
-        res = res.repartition(*ENTRY_KEY)
-        return materialize(documents.parse_documents(res, self.rules, self.extractors).drop("content"), "parsed")
+        if self.results is not None:
+            return materialize(documents.with_results(res, self.results), "parsed")
+        # The entries were staged, so their splits spread the work; few splits are dealt out again.
+        return materialize(documents.parse_documents(spread(res, *ENTRY_KEY), self.rules, self.extractors).drop("content"), "parsed")
 
     @cached_property
     def outcome_rows(self) -> DataFrame:
@@ -167,10 +172,6 @@ class Extraction:
 
 # -- one function per catalogue query: (spark, tables_dir) -> DataFrame ----------------------
 
-def _entry_names(ex: Extraction) -> DataFrame:
-    return ex.entries.select(*ENTRY_KEY, "entry_name", "locator", "depth")
-
-
 def scan_sources(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Files of one intake folder (not recursive), or the single file named by ``root``.
 
@@ -220,13 +221,13 @@ def expand_nested_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_unsafe_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zip-slip audit of every archive member name."""
-    return outcomes.flag_unsafe_paths(Extraction(spark, tables_dir).entries)
+    return outcomes.flag_unsafe_paths(Extraction(spark, tables_dir).names)
 
 
 def filter_relevant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relevance verdict of every entry except top-level archives."""
     ex = Extraction(spark, tables_dir)
-    return outcomes.filter_relevant(ex.entries, ex.rules)
+    return outcomes.filter_relevant(ex.names, ex.rules)
 
 
 def classify_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +287,7 @@ def derive_paths(spark: SparkSession, tables_dir: str, marker: str | None = None
     from shelfmark.functions.paths import file_name, upload_path
 
     ex = Extraction(spark, tables_dir)
-    return ex.entries.select(
+    return ex.names.select(
         *ENTRY_KEY, file_name(F.col("entry_name")).alias("file_name"),
         upload_path(F.col("locator"), marker if marker is not None else ex.rules.upload_marker).alias("upload"))
 
@@ -369,7 +370,7 @@ def assign_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ex = Extraction(spark, tables_dir)
     pkgs = ex.sources.select(package_id(F.col("source_path")).alias("value"))
-    names = ex.entries.select(file_name(F.col("entry_name")).alias("value"))
+    names = ex.names.select(file_name(F.col("entry_name")).alias("value"))
     return pkgs.unionByName(names).distinct().select("value", slug(F.col("value")).alias("slug"))
 
 
@@ -398,3 +399,12 @@ def write_manifest(spark: SparkSession, tables_dir: str, path: str | None = None
     path = path or work_dir(spark, "manifest")
     manifests.write_manifest_document(records.manifest_records(ex.sources, ex.resources), path)
     return spark.read.text(path)
+
+
+def load_tabular_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of every CSV resource, each with its file's header."""
+    from shelfmark.functions.paths import file_name
+    from shelfmark.operators import tabular
+
+    named = Extraction(spark, tables_dir).classified.where((F.col("status") == "resource") & F.lower(file_name(F.col("entry_name"))).endswith(".csv"))
+    return tabular.load_rows(named.where(documents.sniff_content_type(F.col("content")) == "text/plain"), ENTRY_KEY)

@@ -63,7 +63,7 @@ WHERE dataset IN (SELECT name FROM gone_ds)
 
 
 
-def _snapshot_dir(spark: SparkSession, snapshot_dir: str | None, job: str = "snapshot") -> str:
+def new_snapshot_dir(spark: SparkSession, snapshot_dir: str | None, job: str = "snapshot") -> str:
     """Where a job writes its new snapshot: the argument, the session's ``shelfmark.snapshot.dir``
     (a new folder inside it per job), or a new folder under the session's checkpoint folder."""
     if snapshot_dir:
@@ -113,7 +113,7 @@ def validate_manifests(spark: SparkSession, tables_dir: str, quarantine_dir: str
     ``quarantine_dir`` (default: a new folder under the session's checkpoint folder) receives
     ``report`` (one row per manifest) and ``quarantine`` (the invalid manifests' rows).
     """
-    out = _snapshot_dir(spark, quarantine_dir, "quarantine")
+    out = new_snapshot_dir(spark, quarantine_dir, "quarantine")
     docs = read_table(spark, tables_dir, "manifest_docs")
     report = _write(manifests.validate_manifests(docs), out, "report")
     bad = docs.join(report.where(~F.col("valid")).select("manifest_id", "problem"), "manifest_id")
@@ -150,7 +150,7 @@ def merge_organizations(spark: SparkSession, tables_dir: str, snapshot_dir: str
     """Organizations after inserting the absent package slugs."""
     merged = catalog.merge_organizations(read_table(spark, tables_dir, "portal_organizations"),
                                          _records(spark, tables_dir))
-    return _write(merged, _snapshot_dir(spark, snapshot_dir, "organizations"), "organizations")
+    return _write(merged, new_snapshot_dir(spark, snapshot_dir, "organizations"), "organizations")
 
 
 def _incoming_package_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def merge_datasets(spark: SparkSession, tables_dir: str, snapshot_dir: str | Non
     """
     merged = catalog.merge_datasets(read_table(spark, tables_dir, "portal_datasets"),
                                     _incoming_package_datasets(spark, tables_dir))
-    return _write(merged, _snapshot_dir(spark, snapshot_dir, "datasets"), "datasets")
+    return _write(merged, new_snapshot_dir(spark, snapshot_dir, "datasets"), "datasets")
 
 
 def _winners(incoming: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def merge_resources(spark: SparkSession, tables_dir: str, snapshot_dir: str | No
     winners = _winners(catalog.incoming_resources(_records(spark, tables_dir)))
     merged = catalog.merge_resources(read_table(spark, tables_dir, "portal_resources"),
                                      _fetched(spark, tables_dir, winners), keys=winners)
-    return _write(merged, _snapshot_dir(spark, snapshot_dir, "resources"), "resources")
+    return _write(merged, new_snapshot_dir(spark, snapshot_dir, "resources"), "resources")
 
 
 def _default_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,14 +201,14 @@ def purge_catalog(spark: SparkSession, tables_dir: str, orgs=None,
     removed, o, d, r = catalog.purge_catalog(
         read_table(spark, tables_dir, "portal_organizations"), read_table(spark, tables_dir, "portal_datasets"),
         read_table(spark, tables_dir, "portal_resources"), orgs)
-    out = _snapshot_dir(spark, snapshot_dir, "purge")
+    out = new_snapshot_dir(spark, snapshot_dir, "purge")
     _write(o, out, "organizations")
     _write(d, out, "datasets")
     _write(r, out, "resources")
     return removed
 
 
-def _store(datasets: DataFrame, records: DataFrame, resources: DataFrame, keys: DataFrame, portal: tuple, out: str) -> tuple:
+def store(datasets: DataFrame, records: DataFrame, resources: DataFrame, keys: DataFrame, portal: tuple, out: str) -> tuple:
     """Merge organizations, then datasets, then resources into ``portal`` and write all three to ``out``."""
     orgs, dss, res = portal
     merged_orgs = catalog.stamped(catalog.merge_organizations(orgs, records), orgs, "created_at", renewed=False)
@@ -217,7 +217,7 @@ def _store(datasets: DataFrame, records: DataFrame, resources: DataFrame, keys:
             _write(catalog.merge_resources(res, resources, stored=True, keys=keys), out, "resources"))
 
 
-def _portal(spark: SparkSession, tables_dir: str, *given: DataFrame | None) -> tuple:
+def portal_tables(spark: SparkSession, tables_dir: str, *given: DataFrame | None) -> tuple:
     """Organizations, datasets and resources: those given, else the snapshot in ``tables_dir``."""
     names = ("portal_organizations", "portal_datasets", "portal_resources")
     return tuple(read_table(spark, tables_dir, name) if table is None else table for name, table in zip(names, given, strict=True))
@@ -244,9 +244,9 @@ def publish(spark: SparkSession, tables_dir: str, layout: str = "package", snaps
     else:
         raise ValueError(f"unknown layout {layout!r}")
     winners = _winners(inc_res)
-    stored = _store(incoming, recs, _fetched(spark, tables_dir, winners), winners,
-                    _portal(spark, tables_dir, organizations, datasets, resources),
-                    _snapshot_dir(spark, snapshot_dir, f"publish-{layout}"))
+    stored = store(incoming, recs, _fetched(spark, tables_dir, winners), winners,
+                    portal_tables(spark, tables_dir, organizations, datasets, resources),
+                    new_snapshot_dir(spark, snapshot_dir, f"publish-{layout}"))
     counts = [table.groupBy("action").count().select(F.lit(kind).alias("kind"), "action", "count")
               for kind, table in zip(("organization", "dataset", "resource"), stored, strict=True)]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
@@ -262,11 +262,11 @@ def publish_successive_manifests(spark: SparkSession, tables_dir: str, snapshot_
     they leave is that of one merge of all records, in which the last manifest wins.  It is written
     to ``snapshot_dir`` with ``uploads`` (the rows returned) and ``skipped_manifests`` (malformed).
     """
-    out = _snapshot_dir(spark, snapshot_dir, "successive")
+    out = new_snapshot_dir(spark, snapshot_dir, "successive")
     parsed = materialize(manifests.parse_bodies(_docs(spark, tables_dir)).select("manifest_id", "malformed", "packages"), "manifests")
     _write(parsed.where("malformed").select("manifest_id"), out, "skipped_manifests")
     recs = materialize(manifests.flatten(parsed), "manifest-records")
-    portal = _portal(spark, tables_dir, organizations, datasets, resources)
+    portal = portal_tables(spark, tables_dir, organizations, datasets, resources)
     incoming = catalog.incoming_resources(recs)
     path = F.concat("dataset", F.lit("/"), "name")
 
@@ -287,7 +287,7 @@ def publish_successive_manifests(spark: SparkSession, tables_dir: str, snapshot_
         F.when(F.col("stored").isNull() & (F.col("manifest_id") == F.col("first")), F.lit("inserted")).otherwise(again).alias("action")),
         out, "uploads")
     winners = _winners(incoming)
-    _store(catalog.datasets_per_package(recs), recs, _fetched(spark, tables_dir, winners), winners, portal, out)
+    store(catalog.datasets_per_package(recs), recs, _fetched(spark, tables_dir, winners), winners, portal, out)
     return uploads
 
 
@@ -443,7 +443,7 @@ def resume_manifest_publish(spark: SparkSession, tables_dir: str, snapshot_dir:
     bytes, are merged into a new snapshot's ``resources`` table; manifests skipped as
     malformed are listed in its ``skipped_manifests`` table.
     """
-    out = _snapshot_dir(spark, snapshot_dir, "resume-publish")
+    out = new_snapshot_dir(spark, snapshot_dir, "resume-publish")
     pending = _write(pending_manifest_records(spark, tables_dir), out, "pending")
     docs = _docs(spark, tables_dir)
     skipped = manifests.parse_bodies(docs).where(F.col("malformed")).select("manifest_id")

@@ -11,7 +11,7 @@ from shelfmark.config import DEFAULT_RULES, CatalogRules
 from shelfmark.operators import records
 from shelfmark.plans.extraction import Extraction, write_outcome_tables
 from shelfmark.session import materialize, work_dir
-from shelfmark.sources import intake, manifests
+from shelfmark.sources import folders, intake, manifests
 from shelfmark.sources.tables import is_folder, read_table
 
 # Reference SQL (DuckDB): intake files the newest logged run has not finished.
@@ -97,6 +97,17 @@ def catalog_sources(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return run.packages
 
 
+def catalog_folders(spark: SparkSession, paths: list[str], out_dir: str | None = None,
+                    profiles: DataFrame | None = None, samples: DataFrame | None = None) -> DataFrame:
+    """Catalogue the stored files that ``paths`` name: files, or folders with the files directly in them.
+
+    Writes what :func:`catalog_sources` writes and returns the per-source summary with each file's ``length``.
+    """
+    files = materialize(folders.read_files(spark, paths), "intake")
+    run = run_extraction(spark, files.select("source_path", "length", "content"), samples, out_dir or work_dir(spark, "catalog"), profiles=profiles)
+    return files.select("source_path", "length").join(run.summary, "source_path")
+
+
 def catalog_scan_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalogue exactly the requested paths; missing paths and folders become report rows.
 

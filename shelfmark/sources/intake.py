@@ -1,10 +1,8 @@
-"""Intake folders: listing one folder, routing requested paths, reading files from storage."""
+"""Intake tables: listing one folder and routing requested paths."""
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.config import DEFAULT_RULES, CatalogRules
@@ -17,7 +15,7 @@ def scan_sources(source_files: DataFrame, root: str) -> DataFrame:
     Comparison is exact; glob characters in ``root`` are literal.  Fails when ``root``
     names neither a file nor a folder holding files.
     """
-    root = root[:-1] if root.endswith("/") and len(root) > 1 else root
+    root = root.removesuffix("/")
     prefix = root + "/"
     files = source_files.select("source_path", "length", "content")
     exact = files.where(F.col("source_path") == root)
@@ -69,25 +67,3 @@ def route_sources(requests: DataFrame, source_files: DataFrame, rules: CatalogRu
         F.when(F.col("kind") == "missing", F.lit("not_found"))
         .when(F.col("kind") == "directory", F.lit("source_is_directory")).alias("reason"),
     )
-
-
-def hadoop_glob_escape(path: str) -> str:
-    """``path`` with the glob characters of Hadoop file patterns escaped, so they match literally."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
-
-
-def read_intake_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read the regular files directly in folder ``root`` from storage as ``(source_path, length, content)``.
-
-    ``binaryFile`` with recursive lookup (so folders named like ``k=1`` do not trigger
-    partition discovery), glob characters escaped, and only rows whose parent is ``root``.
-    """
-    root = root.rstrip("/")
-    escaped = hadoop_glob_escape(root)
-    df = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escaped)
-        .select(F.regexp_replace("path", "^file:", "").alias("source_path"), "length", "content")
-    )
-    prefix = root + "/"
-    return df.where(F.col("source_path").startswith(prefix)
-                    & ~F.substr("source_path", F.lit(len(prefix) + 1)).contains("/"))

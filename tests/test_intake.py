@@ -5,18 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.sources import intake
+from shelfmark.sources import folders, intake
 
 
-def test_folder_listing_is_not_recursive_and_literal(spark, tmp_path):
+def test_every_file_of_a_folder_arrives(spark, tmp_path):
+    names = {"top.txt": b"top", ".x": b"dot", "_x": b"line", "empty": b"", "a b*?{c}[d].zip": b"PK"}
     root = tmp_path / "in [a]"
-    (root / "k=1").mkdir(parents=True)
-    (root / "top.txt").write_bytes(b"top")
-    (root / "x.zip").write_bytes(b"PK\x05\x06" + b"\x00" * 18)
-    (root / "k=1" / "in.txt").write_bytes(b"nested")
-    got = {r["source_path"].rsplit("/", 1)[-1]: bytes(r["content"]) for r in
-           intake.read_intake_folder(spark, str(root)).collect()}
-    assert got == {"top.txt": b"top", "x.zip": b"PK\x05\x06" + b"\x00" * 18}
+    for folder in (root, root / "k=1"):
+        folder.mkdir(parents=True, exist_ok=True)
+        for name, content in names.items():
+            (folder / name).write_bytes(content)
+    read = lambda *paths: {r["source_path"]: (r["length"], bytes(r["content"])) for r in folders.read_files(spark, [str(p) for p in paths], 3).collect()}
+    want = lambda folder: {f"{folder}/{n}": (len(c), c) for n, c in names.items()}
+    assert read(root) == want(root)  # not the files in deeper folders
+    assert read(f"{root}/k=1/", root / "k=1/_x", f"file:{root}/k=1/.x") == want(root / "k=1")
+    assert folders.holding_folders(str(tmp_path)) == [str(root), str(root / "k=1")]
+    with pytest.raises(Exception, match="no such file or folder"):
+        read(root / "K=1")
 
 
 def test_scan_sources_exact_file_or_folder(spark):
@@ -28,6 +33,8 @@ def test_scan_sources_exact_file_or_folder(spark):
     assert [r[0] for r in intake.scan_sources(files, "/r [x]").collect()] == ["/r [x]/d.txt"]
     with pytest.raises(FileNotFoundError):
         intake.scan_sources(files, "/nowhere")
+    top = spark.createDataFrame([("/a.txt", 1, bytearray(b"a")), ("/r/b.txt", 1, bytearray(b"b"))], files.schema)
+    assert [r[0] for r in intake.scan_sources(top, "/").collect()] == ["/a.txt"]
 
 
 def test_routing(spark):
