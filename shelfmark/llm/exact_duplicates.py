@@ -4,7 +4,9 @@ Documents arrive as a stream of (digest, document id, locator of the content).
 that never expires holds, per digest, how often the text came and which document stays; it lives
 in RocksDB on the executors' disks and is checkpointed to shared storage, so a restarted or later
 run goes on where the last one ended.  A hit on the digest is only a candidate: the full texts
-are compared, and texts that merely share a digest are grouped by their bytes instead.
+are compared, and texts that merely share a digest are grouped by their bytes instead.  The text of
+a document from an earlier run is read from the file that its locator names; should its digest clash
+with another text, the run fails, since the state holds one group for both.
 
 Defined results: null counts as the empty text; of equal texts the largest ``doc_id`` stays;
 rows that repeat a document id and text count each and stay or go together; a null id stays only
@@ -14,12 +16,14 @@ if no row of its text has one.  Other columns play no part.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.session import materialize, work_dir
+from shelfmark.sources.tables import is_folder
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,15 +54,28 @@ def remember(spark: SparkSession, arrivals: str, schema: StructType, state_dir:
     return last.select("digest", F.col("last.kept.doc_id").alias("keep_id"), F.col("last.kept.locator").alias("locator"), F.col("last.group_size").alias("group_size"))
 
 
+def _earlier_texts(spark: SparkSession, kept: DataFrame) -> DataFrame | None:
+    """Texts of documents that earlier runs kept, from the files that hold them."""
+    files = [r["locator"] for r in kept.where("locator != ''").select("locator").distinct().collect()]  # a name per file
+    if not files:
+        return None
+    texts = spark.read.parquet(*map(unquote, files)).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(kept.select(F.col("keep_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+
+
 def duplicate_groups(docs: DataFrame, state_dir: str | None = None, digest: Callable[[Column], Column] = sha256, files_per_batch: int = 1000) -> DataFrame:
-    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``."""
+    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
+
+    With the ``state_dir`` of earlier runs, groups go on where those ended: their documents count in
+    ``group_size`` and can be the one that stays.
+    """
     spark = docs.sparkSession
+    again = state_dir is not None and is_folder(spark, f"{state_dir}/arrivals")
     state_dir = state_dir or work_dir(spark, "dedup-state")
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    arrivals = work_dir(spark, "arrivals")
-    whole.select("doc_id", digest(F.col("text")).alias("digest"), F.input_file_name().alias("locator")).write.parquet(arrivals)
-    seen = spark.read.parquet(arrivals)
-    held = materialize(remember(spark, arrivals, seen.schema, state_dir, files_per_batch), "dedup-groups")
+    seen = materialize(whole.select("doc_id", digest(F.col("text")).alias("digest"), F.input_file_name().alias("locator")), "arrivals")
+    seen.write.mode("append").parquet(f"{state_dir}/arrivals")  # the stream takes what is new there
+    held = materialize(remember(spark, f"{state_dir}/arrivals", seen.schema, state_dir, files_per_batch), "dedup-groups")
     found = materialize(seen.select("doc_id", "digest").join(held.drop("locator"), "digest"), "dedup-rows")
 
     # Full bytes of every hit against those of the document that stays.
@@ -66,6 +83,13 @@ def duplicate_groups(docs: DataFrame, state_dir: str | None = None, digest: Call
     texts = whole.join(hits, whole["doc_id"].eqNullSafe(hits["id"])).select("id", "digest", "keep_id", "text").where(digest(F.col("text")) == F.col("digest"))
     texts = materialize(texts, "dedup-texts")
     stay = materialize(texts.where(F.col("id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"]), "dedup-kept")
+    if again:
+        away = held.join(hits.select("digest").distinct(), "digest", "left_semi").join(stay, "digest", "left_anti")
+        old = _earlier_texts(spark, away)
+        if old is not None:
+            old = old.select(digest(F.col("text")).alias("digest"), F.col("text").alias("old_text"))
+            if not texts.join(old, "digest").where("text != old_text").isEmpty():
+                raise ValueError("a digest of an earlier run clashes with another text")
     clash = materialize(texts.join(stay, "digest").where("text != kept_text").select("digest"), "dedup-clashes").distinct()
     if clash.isEmpty():
         groups = found

@@ -4,8 +4,8 @@ Documents are tokenized on the executors and only longer ones than a sequence ar
 are dealt into blocks by a hash and every block is packed on its own, so the work spreads over
 the cluster; a block holds about ``BLOCK`` pieces and costs at most about one sequence.  Within
 a block, pieces go longest first to the fullest sequence with room.  Then the search tries to
-empty the least filled sequence: a document moves, or is exchanged for one or two shorter ones,
-whenever the fuller sequence gains, until nothing more can be emptied.
+empty the least filled sequence: a document moves, or is exchanged for one or any two shorter
+ones, whenever the fuller sequence gains, until nothing more can be emptied.
 
 Defined results: null text is an empty document, which still has its end mark; repeated rows are
 packed each; texts of any length are packed whole; other columns play no part.
@@ -14,9 +14,11 @@ packed each; texts of any length are packed whole; other columns play no part.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ from shelfmark.session import materialize, ship_package
 
 #: Tokens in a sequence, the id that ends a document, pieces packed together.
 SEQUENCE, END, BLOCK = 2048, 0, 20_000
+#: White space too long for the fast encoder, whose pattern looks ahead from every place in it.
+LONG_SPACE = re.compile(r"\s{10000}")
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,16 +53,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the vocabulary's added tokens, such as an end mark, gets that token's single id there.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        model = json.load(file)
+        source = file.read()
+    model = json.loads(source)
     marks = {t["content"]: t["id"] for t in model["added_tokens"]}
-    shared = docs.sparkSession.sparkContext.broadcast(({t: i for t, i in model["model"]["vocab"].items() if t not in marks}, marks))
+    shared = docs.sparkSession.sparkContext.broadcast(({t: i for t, i in model["model"]["vocab"].items() if t not in marks}, marks, source))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_tokenizer(*shared.value)
+        from tokenizers import Tokenizer
+
+        vocabulary, marks, source = shared.value
+        encoding, patient = byte_tokenizer(vocabulary, marks), None
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), END], "<u4")
+                if LONG_SPACE.search(text):
+                    patient = patient or Tokenizer.from_str(source)
+                    ids = patient.encode(text, add_special_tokens=False).ids
+                else:
+                    ids = encoding.encode(text, allowed_special="all")
+                ids = np.array([*ids, END], "<u4")
                 start, end, piece = 0, len(ids) % SEQUENCE or SEQUENCE, 0
                 while start < len(ids):
                     rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
@@ -96,46 +109,59 @@ def pack(lengths: np.ndarray, room: int = SEQUENCE) -> np.ndarray:
 
 
 def _search(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, room: int) -> np.ndarray:
-    """Empty the least filled bins by moves and exchanges that always add to the squared fill."""
-    fewest = -(-int(lengths.sum()) // room)
+    """Empty the least filled bins by moves and exchanges that always add to the squared fill.
+
+    Passes over the bins repeat until one empties nothing more.
+    """
+    fewest, left = -(-int(lengths.sum()) // room), len(free)
+    if left <= fewest:
+        return bins
     loose = np.flatnonzero(free[bins] > 0)
-    loose = loose[np.lexsort((lengths[loose], bins[loose]))]
     size, of = lengths[loose], bins[loose].copy()
     members: dict[int, list[int]] = {}
     for j, b in enumerate(of.tolist()):
         members.setdefault(b, []).append(j)
-    left = len(free)
-    for victim in sorted(members, key=lambda b: -free[b]):
-        if left <= fewest:
-            break
-        while members[victim]:
-            best, gain = None, 0
-            fuller = (of != victim) & (free[of] <= free[victim])
-            for j in sorted(members[victim], key=lambda j: -size[j]):
-                a = int(size[j])
-                fits = np.flatnonzero(fuller & (free[of] >= a))
-                if fits.size:
-                    best = (j, int(of[fits[np.argmin(free[of[fits]])]]), ())
-                    break
-                gained = np.where(fuller & (size < a) & (a - size <= free[of]), a - size, 0)
-                one = int(np.argmax(gained))
-                if gained[one] > gain:
-                    best, gain = (j, int(of[one]), (one,)), int(gained[one])
-                both = np.where(of[1:] == of[:-1], size[1:] + size[:-1], a)
-                gained = np.where(fuller[1:] & (both < a) & (a - both <= free[of[1:]]), a - both, 0)
-                two = int(np.argmax(gained)) if gained.size else 0
-                if gained.size and gained[two] > gain:
-                    best, gain = (j, int(of[two]), (two, two + 1)), int(gained[two])
-            if best is None:
+    # Every two pieces of one bin; pairs that a move parts stay listed and no longer count.
+    pairs = [np.array(list(combinations(m, 2)), np.int64).reshape(-1, 2) for m in members.values()]
+    one, other = np.concatenate(pairs).T if pairs else np.empty((2, 0), np.int64)
+    emptied = True
+    while emptied and left > fewest:
+        emptied = False
+        for victim in sorted((b for b in members if members[b]), key=lambda b: -free[b]):
+            if left <= fewest:
                 break
-            j, target, back = best
-            for k, source, to in [(j, victim, target), *((k, target, victim) for k in back)]:
-                members[source].remove(k)
-                members[to].append(k)
-                free[source] += size[k]
-                free[to] -= size[k]
-                of[k] = to
-        left -= not members[victim]
+            while members[victim]:
+                best, gain = None, 0
+                fuller = (of != victim) & (free[of] <= free[victim])
+                together = np.flatnonzero((of[one] == of[other]) & fuller[one])
+                both, spare = size[one[together]] + size[other[together]], free[of[one[together]]]
+                for j in sorted(members[victim], key=lambda j: -size[j]):
+                    a = int(size[j])
+                    fits = np.flatnonzero(fuller & (free[of] >= a))
+                    if fits.size:
+                        best = (j, int(of[fits[np.argmin(free[of[fits]])]]), ())
+                        break
+                    gained = np.where(fuller & (size < a) & (a - size <= free[of]), a - size, 0)
+                    k = int(np.argmax(gained))
+                    if gained[k] > gain:
+                        best, gain = (j, int(of[k]), (k,)), int(gained[k])
+                    gained = np.where((both < a) & (a - both <= spare), a - both, 0)
+                    k = int(np.argmax(gained)) if gained.size else 0
+                    if gained.size and gained[k] > gain:
+                        pair = int(one[together[k]]), int(other[together[k]])
+                        best, gain = (j, int(of[pair[0]]), pair), int(gained[k])
+                if best is None:
+                    break
+                j, target, back = best
+                for k, source, to in [*((k, target, victim) for k in back), (j, victim, target)]:
+                    members[source].remove(k)
+                    one, other = np.append(one, members[to]).astype(np.int64), np.append(other, [k] * len(members[to])).astype(np.int64)
+                    members[to].append(k)
+                    free[source] += size[k]
+                    free[to] -= size[k]
+                    of[k] = to
+            if not members[victim]:
+                left, emptied = left - 1, True
     bins[loose] = of
     return bins
 

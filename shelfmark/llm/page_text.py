@@ -4,7 +4,7 @@ The standard library's parser streams through a page; every block element starts
 each line notes its text, how many tags it has and how much of its text is links.  The lines'
 text-to-tag ratios are smoothed with a Gaussian, and lines above the threshold form the content
 clusters.  The smallest container with nearly all of the clustered text leads to the main text: it
-is widened to the article or main element around it, or else until it holds all content lines.
+is widened to the article or main element around it, or else as long as that adds mostly content.
 Every line of that region is kept, however short; parts that a page marks as something else (menus,
 asides, forms, adverts, comments) are never lines at all.  A name that only partly says so, like
 ``related-work``, leaves out an element only if no line in it belongs to the content.
@@ -38,6 +38,14 @@ OTHER_PARTS = frozenset(
     "gdpr header login menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted related "
     "reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 PLAIN_WORDS = frozenset("area bar block body box container content form group holder inner item items label link links list main outer panel section slot title top bottom left right unit wrap wrapper".split())
+#: Elements that can stand in a page's head; any other one ends it.
+HEAD_PARTS = frozenset("title base link meta style script noscript template".split())
+#: Elements that end an open paragraph, and those that end an open sibling: which, and where to stop looking.
+ENDS_PARAGRAPH = BLOCKS | frozenset("nav header footer aside form menu dialog".split())
+ENDS_SIBLING = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Standard deviation of the smoothing in lines, and share of the clustered text a region must hold.
 SMOOTH, MOST = 1.0, 0.9
@@ -79,8 +87,12 @@ class _Lines(HTMLParser):
                 elif tag == "br":
                     self.parts.append(" ")
             return
-        if tag == "p" and self.stack and self.stack[-1][0] == "p":
-            self.handle_endtag("p")
+        if tag not in HEAD_PARTS:
+            self._end_open({"head"}, {"body"})
+        if tag in ENDS_PARAGRAPH:
+            self._end_open({"p"}, {"td", "th", "button", "article", "main", "body"})
+        if tag in ENDS_SIBLING:
+            self._end_open(*ENDS_SIBLING[tag])
         other = self._other_part(tag, attrs)
         drop = tag in DROPPED or other == "surely"
         doubt = other == "perhaps" and tag in BLOCKS and not drop and not self.dropped
@@ -105,6 +117,14 @@ class _Lines(HTMLParser):
         self.tags += 1
         self.inside_link += tag == "a"
 
+    def _end_open(self, tags: set[str], within: set[str]) -> None:
+        """Close the innermost open element of ``tags``, as browsers do where its end tag is left out."""
+        for name, *_ in reversed(self.stack):
+            if name in tags:
+                self._close(name)
+            if name in tags or name in within:
+                return
+
     def _other_part(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         """Whether an element is another part of the page: ``surely``, ``perhaps`` or neither (empty)."""
         if tag in ("html", "body", "article", "main") or not attrs:
@@ -131,6 +151,11 @@ class _Lines(HTMLParser):
                 return
         else:
             return
+        self._close(tag)
+
+    def _close(self, tag: str) -> None:
+        """Close the innermost open ``tag`` and all that is open inside it."""
+        depth = max(i for i, (name, *_) in enumerate(self.stack) if name == tag)
         while len(self.stack) > depth:
             name, drop, doubt = self.stack.pop()
             if drop:
@@ -184,8 +209,16 @@ def _main_text(html: str, names: bool) -> str:
     best = max((r for r in around if held[r] >= MOST * mass.sum()), default=None)
     if best is not None:
         articles = [r for r in around[best] if r in page.articles]
-        whole = held[articles[0]] if articles else mass.sum()
-        best = max((r for r in articles or around[best] if held[r] >= whole), default=None)
+        if articles:
+            best = max(r for r in articles if held[r] >= held[articles[0]])
+        else:
+            # A container around it is taken as long as what it adds is mostly content.
+            inside = {r: np.array([r in regions for _, _, _, regions, _ in page.lines]) for r in around[best]}
+            for outer in reversed(around[best][:-1]):
+                added = inside[outer] & ~inside[best]
+                if 2 * mass[added].sum() < own[added].sum():
+                    break
+                best = outer
     return "\n".join(text for text, _, _, regions, doubtful in page.lines if (best is None or best in regions) and all(held[e] for e in doubtful))
 
 

@@ -63,16 +63,18 @@ def test_equal_texts_are_grouped_even_when_digests_clash(spark, digest):
         assert (r["keep_id"], r["group_size"], r["kept"]) == (max(group), len(group), r["doc_id"] == max(group))
 
 
-def test_deduplication_state_carries_over(spark, tmp_path):
-    first, second = docs(spark, [(1, "a", None), (2, "b", None)]), docs(spark, [(3, "a", None)])
-    exact_duplicates.duplicate_groups(first, str(tmp_path)).collect()
-    row = spark.read.parquet(f"{tmp_path}/changes").count()
-    assert row == 2
-    arrivals = str(tmp_path / "more")
-    second.select("doc_id", F.sha2("text", 256).alias("digest"), F.lit("").alias("locator")).write.parquet(arrivals)
-    schema = spark.read.parquet(arrivals).schema
-    state = exact_duplicates.remember(spark, arrivals, schema, str(tmp_path / "own"), 1)
-    assert [(r["keep_id"], r["group_size"]) for r in state.collect()] == [(3, 1)]
+def test_later_runs_join_the_groups_of_earlier_ones(spark, tmp_path):
+    state = str(tmp_path / "state of all runs")
+
+    def run(name, rows, digest=exact_duplicates.sha256):
+        docs(spark, rows).write.parquet(str(tmp_path / name))
+        got = exact_duplicates.duplicate_groups(spark.read.parquet(str(tmp_path / name)), state, digest).collect()
+        return {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in got}
+
+    assert run("day 1", [(1, "a", None), (2, "b", None), (9, "c", None)]) == {1: (1, 1, True), 2: (2, 1, True), 9: (9, 1, True)}
+    assert run("day 2", [(3, "a", None), (4, "c", None), (5, "new", None)]) == {3: (3, 2, True), 4: (9, 2, False), 5: (5, 1, True)}
+    with pytest.raises(ValueError, match="clashes"):  # a digest made up to be that of an earlier text
+        run("day 3", [(6, "other", None)], lambda text: F.sha2(F.when(text == "other", F.lit("c")).otherwise(text), 256))
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -188,12 +190,31 @@ def test_exchanges_empty_a_bin():
     assert packing.pack(np.array([6, 5, 4, 3, 2]), 10).max() == 1
 
 
+def test_exchanges_beat_best_fit():
+    draw = np.random.default_rng(2)
+    fewer = 0
+    for _ in range(100):
+        lengths = draw.integers(20, 45, 60)
+        bins = packing.pack(lengths, 100)
+        assert np.bincount(bins, lengths).max() <= 100
+        free: list[int] = []
+        for size in sorted(lengths.tolist(), reverse=True):
+            fits = [i for i, f in enumerate(free) if f >= size]
+            if fits:
+                free[min(fits, key=lambda i: free[i])] -= size
+            else:
+                free.append(100 - size)
+        assert bins.max() + 1 <= len(free)
+        fewer += bins.max() + 1 < len(free)
+    assert fewer
+
+
 def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = ["It's  42 naïve cafés…\n\n ", None, "", "<|endoftext|> 你好 \U0001f600", "word " * 5000, "a<|endoftext|><|endoftext|>\n b <|endoftext|" * 900]
+    texts = ["It's  42 naïve cafés…\n\n ", None, "", "<|endoftext|> 你好 \U0001f600", "word " * 5000, "a<|endoftext|><|endoftext|>\n b <|endoftext|" * 900, "a" + " " * 1_000_000 + "b"]
     got = packing.pack_documents(docs(spark, [(i, t, None) for i, t in enumerate(texts)]), path).collect()
     for i, text in enumerate(texts):
         pieces = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in got if r["doc_id"] == i)
@@ -320,6 +341,24 @@ def test_names_of_other_parts_do_not_remove_content(page):
     assert page_text.main_text(page.format(LONG)).split("\n") == [LONG.strip(), "Related work", LONG.strip()]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><article><p>{0}</article>",
+    "<html><head><meta charset=x><body><p class='ad'>Buy<div><p>{0}</p></div>",
+    "<article><p class='ad'><b>Buy<h2 hidden>x</h2><p>{0}</article>",
+    "<article><ul><li class='share'>Share<li>{0}</ul></article>"])
+def test_end_tags_can_be_left_out(page):
+    assert page_text.main_text(page.format(LONG)) == LONG.strip()
+
+
+def test_ratios_tell_unmarked_boilerplate(monkeypatch):
+    """Without them, the short lines around the story would count as content too."""
+    short = "".join(f"<p><b>Offer</b> <i>{i}</i> <b>of</b> <i>today</i> only</p>" for i in range(40))
+    page = f"<body><div>{short}</div><div><p>{LONG}</p><p>Short line.</p><p>{LONG}</p></div><div>{short}</div></body>"
+    assert page_text.main_text(page).split("\n") == [LONG.strip(), "Short line.", LONG.strip()]
+    monkeypatch.setattr(page_text.np, "convolve", lambda ratio, *_: np.ones(len(ratio) - 6))
+    assert "Offer" in page_text.main_text(page)
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>menu</nav>"), (4, "plain"), (5, "<p>cut &am"), (6, "<p>" + "long " * 50000)], "page_id int, html string").withColumn("url", F.lit(None).cast("string"))
     got = {r["page_id"]: r["n_chars"] for r in page_text.extract_main_text(pages).collect()}
