@@ -3,7 +3,7 @@
 The stream keeps, per package id, the package entry of the latest manifest (the same
 replacement rule as the batch job) as a Structured Streaming aggregation whose state
 Spark keeps under the query checkpoint.  In update mode each micro-batch emits only the
-packages it changed, appended to a change log.  Malformed manifests go to a quarantine
+packages it changed, stored by batch.  Malformed manifests go to a quarantine
 table through a second query with a file sink and do not stop the stream.  The merged
 datasets are the batch merge of the snapshot with the latest package entries, so the
 result equals one batch merge over all well-formed manifests, and a manifest that arrives
@@ -12,6 +12,8 @@ twice changes nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,13 @@ from shelfmark.session import work_dir
 from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming.sources import stream_table
-from shelfmark.streaming.state import append_changes, read_current
+from shelfmark.streaming.state import latest_rows, write_changes
 
 
 def manifest_upsert_stream(docs: DataFrame, state_dir: str):
     """Start the upsert stream over manifest rows; returns the query."""
-    def log_changes(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, state_dir, batch_id, ["package_id"])
-
     latest = catalog.latest_packages(catalog.package_rows(manifests.parse_bodies(docs)))
-    return (latest.writeStream.outputMode("update").foreachBatch(log_changes)
+    return (latest.writeStream.outputMode("update").foreachBatch(partial(write_changes, state_dir=state_dir))
             .option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
@@ -48,7 +47,7 @@ def stream_manifest_upserts(spark: SparkSession, tables_dir: str, state_dir: str
     docs = stream_table(spark, tables_dir, "manifest_docs", max_files=1).select("manifest_id", "body")
     for query in (manifest_upsert_stream(docs, state_dir), quarantine_stream(docs, state_dir)):
         query.awaitTermination()
-    latest = read_current(spark, state_dir, ["package_id"])
+    latest = latest_rows(spark, state_dir, ["package_id"])
     if latest is None:
         empty = read_table(spark, tables_dir, "manifest_docs", "manifest_id", "body").where(F.lit(False))
         latest = catalog.latest_packages(catalog.package_rows(manifests.parse_bodies(empty)))

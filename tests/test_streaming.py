@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shelfmark.plans import publishing, runs
 from shelfmark.sources.tables import read_table
-from shelfmark.streaming import intake_stream, manifest_upserts, run_progress
+from shelfmark.streaming import intake_stream, manifest_upserts, run_progress, state
 
 
 def canonical(df):
@@ -41,17 +41,14 @@ def test_restarted_streams_apply_nothing_twice(spark, sf01, tmp_path):
     assert quarantined.count() == quarantined.select("manifest_id").distinct().count() > 0
 
 
-def test_change_log_compaction(spark, tmp_path):
-    from shelfmark.streaming import state
-
-    state_dir = str(tmp_path / "log")
+def test_latest_change_of_each_key(spark, tmp_path):
+    folder = str(tmp_path / "state")
+    assert state.latest_rows(spark, folder, ["k"]) is None
     expected = {}
-    for batch_id in range(7):
+    for batch_id in range(11):
         # Made-up changes: key k gets value 10 * batch + k for the keys this batch touches.
         changed = [(k, 10 * batch_id + k) for k in range(batch_id % 3, 5, 2)]
         expected.update(dict(changed))
-        batch = spark.createDataFrame(changed, "k int, v int")
-        state.append_changes(batch, state_dir, batch_id, ["k"], compact_every=2)
-        got = {r["k"]: r["v"] for r in state.read_current(spark, state_dir, ["k"]).collect()}
-        assert got == expected
-    assert state._batch_ids(spark, f"{state_dir}/snapshot") == [2, 4, 6]
+        for _ in range(2 if batch_id == 10 else 1):  # the last batch is replayed
+            state.write_changes(spark.createDataFrame(changed, "k int, v int"), batch_id, folder)
+    assert {r["k"]: r["v"] for r in state.latest_rows(spark, folder, ["k"]).collect()} == expected
