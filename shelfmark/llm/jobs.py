@@ -95,10 +95,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id and text are in ``kept`` (doc_id, digest), one row for each."""
-    row = ["_row", "_digest"]
-    kept = kept.select(F.xxhash64("doc_id", "digest").alias("_row"), F.col("digest").alias("_digest"))
-    found = docs.withColumn("_digest", exact_duplicates.sha256(F.coalesce("text", F.lit("")))).withColumn("_row", F.xxhash64("doc_id", "_digest"))
-    return found.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)
+    row = ["id_hash", "digest"]
+    kept = kept.select(F.xxhash64("doc_id", "digest").alias("id_hash"), "digest")
+    digest = exact_duplicates.sha256(F.coalesce("text", F.lit("")))
+    # The document travels as one column, so its own columns can have any names.
+    found = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("doc_id", digest).alias("id_hash"), digest.alias("digest"))
+    return found.join(kept, row, "left_semi").dropDuplicates(row).select("document.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -118,5 +120,5 @@ def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The corpus as packed sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The corpus as packed sequences: every piece with its token ids and its place."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)

@@ -45,12 +45,13 @@ def byte_tokenizer(vocabulary: dict[str, int], marks: dict[str, int]):
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=marks)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every piece of every document.
 
     A document's first piece takes what full pieces leave over.  ``tokenizer_file`` is read on
     the driver and its vocabulary (of fixed size) is sent to the tasks.  A text that holds one of
     the vocabulary's added tokens, such as an end mark, gets that token's single id there.
+    ``with_ids`` adds the pieces' token ids.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         source = file.read()
@@ -74,12 +75,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 ids = np.array([*ids, END], "<u4")
                 start, end, piece = 0, len(ids) % SEQUENCE or SEQUENCE, 0
                 while start < len(ids):
-                    rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), *[ids[start:end].astype(np.int32)] * with_ids))
                     start, end, piece = end, end + SEQUENCE, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, 
+        f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def pack(lengths: np.ndarray, room: int = SEQUENCE) -> np.ndarray:
@@ -166,12 +168,13 @@ def _search(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, room: int)
     return bins
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
     """One row per piece: those of ``token_pieces`` with ``sequence_id`` and the ``offset`` there."""
     ship_package(docs.sparkSession)
-    pieces = materialize(token_pieces(docs, tokenizer_file), "pieces")
-    full = pieces.where(F.col("length") == SEQUENCE)
-    rest = pieces.where(F.col("length") < SEQUENCE)
+    pieces = materialize(token_pieces(docs, tokenizer_file, with_ids).withColumn("line", F.monotonically_increasing_id()), "pieces")
+    slim = pieces.drop("ids")
+    full = slim.where(F.col("length") == SEQUENCE)
+    rest = slim.where(F.col("length") < SEQUENCE)
     blocks = max(1, round(rest.count() / BLOCK))
     kind = pieces.schema["doc_id"].dataType.simpleString()
 
@@ -181,9 +184,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         block["offset"] = block.groupby("sequence_id")["length"].cumsum() - block["length"]
         return block.drop(columns="block")
 
-    # Repeats of a document spread too: the block is drawn from all that tells pieces apart.
-    block = F.pmod(F.xxhash64("doc_id", "ids_crc32", F.monotonically_increasing_id()), F.lit(blocks))
-    packed = rest.withColumn("block", block).groupBy("block").applyInPandas(
-        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
-    alone = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
-    return packed.unionByName(alone)
+    packed = rest.withColumn("block", F.pmod(F.xxhash64("line"), F.lit(blocks))).groupBy("block").applyInPandas(
+        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, line long, sequence_id long, offset long")
+    alone = full.withColumn("sequence_id", -1 - F.col("line")).withColumn("offset", F.lit(0).cast("long"))
+    placed = packed.unionByName(alone)
+    return (placed.join(pieces.select("line", "ids"), "line") if with_ids else placed).drop("line")

@@ -215,7 +215,8 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = ["It's  42 naïve cafés…\n\n ", None, "", "<|endoftext|> 你好 \U0001f600", "word " * 5000, "a<|endoftext|><|endoftext|>\n b <|endoftext|" * 900, "a" + " " * 1_000_000 + "b"]
-    got = packing.pack_documents(docs(spark, [(i, t, None) for i, t in enumerate(texts)]), path).collect()
+    got = packing.pack_documents(docs(spark, [(i, t, None) for i, t in enumerate(texts)]), path, with_ids=True).collect()
+    assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] and len(r["ids"]) == r["length"] for r in got)
     for i, text in enumerate(texts):
         pieces = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in got if r["doc_id"] == i)
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END], "<u4")
