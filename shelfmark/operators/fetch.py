@@ -35,7 +35,11 @@ def locator_parts(upload):
 
 
 class ArchiveResolver:
-    """Resolves member chains inside one intake file, opening each archive on the way once."""
+    """Resolves member chains inside one intake file.
+
+    Only the archives on the way to the last chain stay open, so chains that come in the order of
+    their parts open each archive once, and memory holds one path of archives.
+    """
 
     def __init__(self, data: bytes | None):
         self.data = data
@@ -58,6 +62,7 @@ class ArchiveResolver:
     def resolve(self, chain: str) -> tuple[bytes | None, str | None, int]:
         """Follow ``chain`` (already ``\\`` to ``/``): ``(bytes, reason, steps completed)``."""
         parts = chain.split("!/")[1:]
+        self._containers = {key: box for key, box in self._containers.items() if key == tuple(parts[:len(key)])}
         current = self.data
         for depth, part in enumerate(parts):
             box = self._container(tuple(parts[:depth]), current)
@@ -91,7 +96,7 @@ def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             data = contents[i].as_py()
             rows, size = [], 0
             resolver = ArchiveResolver(data)
-            for chain in chains[i] or []:
+            for chain in sorted(chains[i] or [], key=lambda c: c.split("!/")):
                 if data is None:
                     rows.append((path, chain, None, "missing_source", 0))
                     continue

@@ -268,3 +268,22 @@ def test_one_level_listing_with_pieces(spark, intake):
                                                   "is_directory", F.sha1("content"), "error_code").collect())
 
     assert rows(replace(DEFAULT_RULES, level_budget_bytes=0, max_container_pieces=1000)) == rows(DEFAULT_RULES)
+
+
+def test_one_path_of_archives_stays_open(monkeypatch):
+    def packed(members):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w") as box:
+            for name, content in members.items():
+                box.writestr(name, content)
+        return out.getvalue()
+
+    inner = {f"{i}.zip": packed({"a.txt": f"a{i}", "b.txt": f"b{i}"}) for i in range(5)}
+    opened = []
+    monkeypatch.setattr(fetch, "open_archive", lambda data, plain=fetch.open_archive: opened.append(len(data)) or plain(data))
+    resolver = fetch.ArchiveResolver(packed(inner))
+    for i in range(5):
+        for name in "ab":
+            assert resolver.resolve(f"/x.zip!/{i}.zip!/{name}.txt") == (f"{name}{i}".encode(), None, 2)
+            assert len(resolver._containers) == 2
+    assert len(opened) == 6
