@@ -1,18 +1,18 @@
 """Streaming extraction: files arriving in the intake are catalogued batch by batch.
 
 Each micro-batch runs the extraction job on its new files and appends their
-records and report rows.  Package grouping needs every source of a package (the
-greatest path wins), so the catalogue is derived from the accumulated records,
-which gives the same final catalogue as one batch run.
+records and report rows.  A second stream keeps each package's winning source as
+state and publishes its records, withdrawing those of a source that lost the package,
+which gives the same final catalogue as one batch run for any order of arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import records
 from shelfmark.plans.runs import run_extraction
 from shelfmark.session import work_dir
+from shelfmark.streaming.package_owners import publish_owners, published_records
 from shelfmark.streaming.sources import stream_table
 
 
@@ -40,6 +40,5 @@ def catalog_stream_intake(spark: SparkSession, tables_dir: str, out_dir: str | N
     sources = stream_table(spark, tables_dir, "source_files", max_files=files_per_batch).select(
         "source_path", "length", "content")
     intake_stream(sources, profiles, out_dir).awaitTermination()
-    resources = spark.read.parquet(f"{out_dir}/batches/*/resources")
-    all_sources = spark.read.parquet(f"{out_dir}/batches/*/summary").select("source_path")
-    return records.manifest_records(all_sources, resources)
+    publish_owners(spark, out_dir)
+    return published_records(spark, out_dir)

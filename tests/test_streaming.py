@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from shelfmark.operators import records
 from shelfmark.plans import publishing, runs
 from shelfmark.sources.tables import read_table
-from shelfmark.streaming import intake_stream, manifest_upserts, run_progress, state
+from shelfmark.streaming import intake_stream, manifest_upserts, package_owners, run_progress, state
 
 
 def canonical(df):
@@ -52,3 +56,25 @@ def test_latest_change_of_each_key(spark, tmp_path):
         for _ in range(2 if batch_id == 10 else 1):  # the last batch is replayed
             state.write_changes(spark.createDataFrame(changed, "k int, v int"), batch_id, folder)
     assert {r["k"]: r["v"] for r in state.latest_rows(spark, folder, ["k"]).collect()} == expected
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_later_sources_take_packages_over(spark, tmp_path, order):
+    # Made-up intake: three sources of package p, one of them without records, and one of package q.
+    batches = [["/a/p.zip", "/a/q.zip"], ["/b/p.zip"], ["/c/p.zip"]]
+    full = spark.createDataFrame(
+        [(s, [i], f"{s}!/{i}") for group in batches for s in group for i in range(2) if s != "/c/p.zip" or order[0] == 0],
+        "source_path string, entry_order array<int>, upload string")
+    full = full.selectExpr("*", "'x' AS package_id", *[f"CAST(NULL AS string) AS {c}" for c in ("name", "description", "format", "mimetype")],
+                           *[f"CAST(NULL AS timestamp) AS {c}" for c in ("created", "last_modified")], "map('k', 'v') AS extras")
+    every = spark.createDataFrame([(s, s[3]) for group in batches for s in group], "source_path string, package_id string")
+    out = str(tmp_path)
+    for number, which in enumerate(order):
+        mine = F.col("source_path").isin(batches[which])
+        full.where(mine).write.parquet(f"{out}/batches/batch={number}/resources")
+        every.where(mine).write.parquet(f"{out}/batches/batch={number}/summary")
+        package_owners.publish_owners(spark, out)  # resumes where the last call ended
+    key = lambda df: sorted((r["package_id"], r["entry_order"] or [], r["record"] and r["record"]["upload"]) for r in df.collect())
+    assert key(package_owners.published_records(spark, out)) == key(records.manifest_records(every, full))
+    changes = spark.read.parquet(f"{out}/owners/changes").where("package_id = 'p'").orderBy("batch").collect()
+    assert [r["replaces"] for r in changes] == [None, *[r["source_path"] for r in changes[:-1]]]
