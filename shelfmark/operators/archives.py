@@ -24,9 +24,14 @@ from shelfmark.functions import pyrules
 from shelfmark.functions.paths import is_archive_name
 from shelfmark.schemas import ENTRY_SCHEMA
 from shelfmark.session import materialize, ship_package, spread
+from shelfmark.sources.folders import StoredFile
 
 BATCH_BYTES = 32 * 1024 * 1024
 BATCH_ROWS = 2048
+#: Read at once from an archive that is opened where it lies.
+READ_AHEAD = 1024 * 1024
+#: A cell holds less than this; a longer member can't become a row with bytes.
+CELL_BYTES = 2**31 - 1024
 
 _ARROW_SCHEMA = pa.schema([
     ("source_path", pa.string()),
@@ -57,32 +62,44 @@ def member_name(info: zipfile.ZipInfo) -> str:
         return name
 
 
-def open_archive(data: bytes | None):
+def _check_storage(file) -> None:
+    """Raise what kept a stored archive from being read, so that Spark tries the task again."""
+    failure = getattr(getattr(file, "raw", None), "failure", None)
+    if failure is not None:
+        raise failure
+
+
+def open_archive(data: bytes | io.BufferedReader | None):
     """Return ``(ZipFile, members)`` or ``None`` when the member list cannot be read."""
     if data is None:
         return None
+    file = io.BytesIO(data) if isinstance(data, bytes) else data
     try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
+        zf = zipfile.ZipFile(file)
         return zf, zf.infolist()
     except Exception:
+        _check_storage(file)
         return None
 
 
 def read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, rules: CatalogRules):
     """``(bytes, error_code)`` of one member; errors never escape."""
+    if info.file_size > CELL_BYTES:
+        return None, "unreadable_member"
     try:
         return zf.read(info), None
     except Exception:
+        _check_storage(zf.fp)
         return None, "unreadable_member"
 
 
 _LEVEL_SCHEMA = pa.schema(list(_ARROW_SCHEMA) + [
     ("opened", pa.bool_()), ("deferred", pa.bool_()),
-    ("range_start", pa.int32()), ("range_stop", pa.int32()), ("continuation", pa.bool_())])
+    ("range_start", pa.int32()), ("range_stop", pa.int32()), ("continuation", pa.bool_()), ("stored", pa.string())])
 LEVEL_SCHEMA = T.StructType(ENTRY_SCHEMA.fields + [
     T.StructField("opened", T.BooleanType()), T.StructField("deferred", T.BooleanType()),
     T.StructField("range_start", T.IntegerType()), T.StructField("range_stop", T.IntegerType()),
-    T.StructField("continuation", T.BooleanType())])
+    T.StructField("continuation", T.BooleanType()), T.StructField("stored", T.StringType())])
 
 
 def plan_pieces(sizes: list[int], rules: CatalogRules) -> list[tuple[int, int]]:
@@ -104,7 +121,7 @@ def plan_pieces(sizes: list[int], rules: CatalogRules) -> list[tuple[int, int]]:
     return pieces
 
 
-def walk_container(source_path: str, order: list[int], locator: str, data: bytes | None, is_top: bool,
+def walk_container(source_path: str, order: list[int], locator: str, data: bytes | io.BufferedReader | None, is_top: bool,
                    rules: CatalogRules, nested: bool, keep_archive_bytes: bool = True,
                    start: int | None = None, stop: int | None = None, names_only: bool = False) -> Iterator[tuple]:
     """Entry rows of one container in depth-first stored order.
@@ -118,14 +135,19 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
     so far stay within ``rules.level_budget_bytes``, otherwise it is ``deferred`` with its
     bytes to the next level.  An inner archive that cannot be read gets ``corrupt_archive``.
     With ``names_only`` nothing but those inner archives is inflated, and no other row has bytes.
+    ``data`` may be the open file of a stored archive (never of a loose file): then only its members'
+    bytes are read, and its own rows have none.
     """
+    file = None if data is None or isinstance(data, bytes) else data
+    whole = data if file is None else None
+
     def opens(name: str) -> bool:
         return (nested and pyrules.is_archive_name(name, rules) and not pyrules.is_unsafe_path(name)
                 and pyrules.relevance_reason(name, rules) is None)
 
     if is_top:
         name = source_path.rsplit("/", 1)[-1]
-        size = len(data) if data is not None else None
+        size = file.seek(0, io.SEEK_END) if file else len(data) if data is not None else None
         if not pyrules.is_archive_name(source_path, rules):
             yield (source_path, [], 0, name, source_path, False, None if names_only else data, None, size, size, False, False,
                    None, None, False)
@@ -135,7 +157,7 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
             yield (source_path, [], 0, name, source_path, False, None, "corrupt_archive", size, size, False, False,
                    None, None, False)
             return
-        yield (source_path, [], 0, name, source_path, False, data if keep_archive_bytes else None, None, size, size,
+        yield (source_path, [], 0, name, source_path, False, whole if keep_archive_bytes else None, None, size, size,
                False, False, None, None, False)
     else:
         opened = open_archive(data)
@@ -146,7 +168,7 @@ def walk_container(source_path: str, order: list[int], locator: str, data: bytes
         sizes = [info.file_size if not names_only or opens(member_name(info)) else 0 for info in members]
         pieces = plan_pieces(sizes, rules)
         for a, b in pieces[1:]:
-            yield (source_path, order, len(order), None, locator, False, data, None, None, None, False, True,
+            yield (source_path, order, len(order), None, locator, False, whole, None, None, None, False, True,
                    a, b, True)
         start, stop = pieces[0]
     spent = 0
@@ -203,11 +225,13 @@ def _expand_batches(batches: Iterator[pa.RecordBatch], rules: CatalogRules, nest
         starts = batch.column("range_start").to_pylist()
         stops = batch.column("range_stop").to_pylist()
         contents = batch.column("content")
+        places = batch.column("stored").to_pylist()
         for i, path in enumerate(paths):
-            data = contents[i].as_py()
+            data = contents[i].as_py() if places[i] is None else io.BufferedReader(StoredFile(places[i]), READ_AHEAD)
             for row in walk_container(path, orders[i], locators[i], data, tops[i], rules, nested,
                                       keep_archive_bytes, starts[i], stops[i], names_only):
-                rows.append(row)
+                # The other ranges of an archive opened in place are read from there too.
+                rows.append((*row, places[i] if row[-1] else None))
                 size += len(row[6]) if row[6] is not None else 0
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
                     yield _to_batch(rows)
@@ -220,7 +244,7 @@ def _expand_level(containers: DataFrame, rules: CatalogRules, nested: bool, keep
                   names_only: bool) -> DataFrame:
     fn = partial(_expand_batches, rules=rules, nested=nested, keep_archive_bytes=keep_archive_bytes, names_only=names_only)
     return containers.select("source_path", "entry_order", "locator", "content", "is_top", "range_start",
-                             "range_stop").mapInArrow(fn, LEVEL_SCHEMA)
+                             "range_stop", "stored").mapInArrow(fn, LEVEL_SCHEMA)
 
 
 def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nested: bool = True,
@@ -238,13 +262,25 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
     inner archives is expanded by one task alone.  Without ``keep_archive_bytes`` the bytes
     of archives that were opened are dropped from the result.  ``names_only`` is for jobs that need
     neither bytes nor errors of members: only inner archives are inflated, and no content is staged.
+
+    A source with a location in a column ``stored`` is an archive to open there: every task seeks to
+    the members of its range, so an archive of any size is expanded without being loaded whole.
     """
     spark = sources.sparkSession
     ship_package(spark)
-    frontier = spread(sources.select("source_path", "content"), "source_path").select(
+    if "stored" in sources.columns:
+        # Locations are tiny rows for much work, so they are dealt out by the bytes behind them.
+        away = F.col("stored").isNotNull()
+        weight = sources.where(away).agg(F.sum("length")).first()[0] or 0
+        tasks = max(spark.sparkContext.defaultParallelism, -(-weight // rules.level_budget_bytes))
+        found = spread(sources.where(~away).select("source_path", "content", "stored"), "source_path").unionByName(
+            sources.where(away).select("source_path", "content", "stored").repartition(tasks, "source_path"))
+    else:
+        found = spread(sources.select("source_path", "content"), "source_path").withColumn("stored", F.lit(None).cast("string"))
+    frontier = found.select(
         "source_path", F.array().cast("array<int>").alias("entry_order"), F.col("source_path").alias("locator"),
         "content", F.lit(True).alias("is_top"), F.lit(None).cast("int").alias("range_start"),
-        F.lit(None).cast("int").alias("range_stop"))
+        F.lit(None).cast("int").alias("range_stop"), "stored")
     levels = []
     while True:
         level = materialize(_expand_level(frontier, rules, nested, keep_archive_bytes, names_only), "level")
@@ -254,7 +290,7 @@ def expand_entries(sources: DataFrame, rules: CatalogRules = DEFAULT_RULES, nest
             break
         # A deferred inner archive starts from its first member; a continuation walks its range.
         frontier = deferred.select("source_path", "entry_order", "locator", "content", F.lit(False).alias("is_top"),
-                                   "range_start", "range_stop").repartition("locator", "range_start")
+                                   "range_start", "range_stop", "stored").repartition("locator", "range_start")
     entries = levels[0]
     for level in levels[1:]:
         entries = entries.unionByName(level)

@@ -114,7 +114,9 @@ def resolve_locators(requests: DataFrame, sources: DataFrame) -> DataFrame:
     """``(source_path, chain, content, reason, depth)`` for each distinct requested chain.
 
     ``requests`` holds ``source_path`` and ``chain``; ``sources`` holds ``source_path``
-    and ``content``.  A chain whose first part is no intake file gets ``missing_source``.
+    and ``content``.  A chain whose first part is no intake file gets ``missing_source``.  If
+    ``sources`` is a table of :func:`store_by_path`, the requests travel to its buckets and the
+    archives stay where they are.
     """
     ship_package(sources.sparkSession)
     pairs = requests.select("source_path", "chain").distinct()
@@ -125,10 +127,23 @@ def resolve_locators(requests: DataFrame, sources: DataFrame) -> DataFrame:
         .withColumn("_b", F.pmod(F.xxhash64("chain"), buckets))
         .groupBy("source_path", "_b").agg(F.collect_list("chain").alias("chains"))
     )
-    with_bytes = grouped.join(sources.select("source_path", "content"), "source_path", "left")
+    # The hash table holds the requests, so the archives' bytes are neither sorted nor held.
+    with_bytes = grouped.hint("shuffle_hash").join(sources.select("source_path", "content"), "source_path", "left")
     return with_bytes.select("source_path", "chains", "content").mapInArrow(_resolve_batches, RESOLVED_SCHEMA)
 
 
+def store_by_path(sources: DataFrame, table: str, buckets: int, folder: str | None = None) -> DataFrame:
+    """Store intake files as a table bucketed by ``source_path``: one shuffle now, none in later fetches.
+
+    Choose ``buckets`` so that one holds no more bytes than a task should read.  A table of that name
+    must not exist yet.  Its files go to ``folder``, else to the warehouse.
+    """
+    spark = sources.sparkSession
+    place = {"path": folder} if folder else {}
+    sources.repartition(buckets, "source_path").write.format("parquet").bucketBy(buckets, "source_path").options(**place).saveAsTable(table)
+    return spark.table(table)
+
+
 def fetch_records(records: DataFrame, sources: DataFrame) -> DataFrame:
     """Records with ``upload`` plus ``content``, ``reason`` and ``depth`` of their resolution."""
     keyed = records.withColumn("_loc", locator_parts(F.col("upload"))).withColumn(

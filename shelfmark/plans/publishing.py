@@ -9,6 +9,8 @@ written.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
 from shelfmark.session import materialize, work_dir
 
+#: Bytes of intake files in one bucket of a stored intake, which one task reads.
+INTAKE_BUCKET_BYTES = 256 * 1024 * 1024
+
 # Reference SQL (DuckDB): datasets without a live organization, resources without a dataset.
 PORTAL_ORPHANS_SQL = """
 WITH org_state AS (
@@ -131,14 +136,34 @@ def datasets_per_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.datasets_per_resource(_records(spark, tables_dir))
 
 
-def fetch_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes of every manifest record's locator, or ``not_found``."""
-    recs = _records(spark, tables_dir).where(F.col("upload").isNotNull())
-    got = fetch.fetch_records(recs, _sources(spark, tables_dir))
+def _fetched_uploads(records: DataFrame, sources: DataFrame) -> DataFrame:
+    got = fetch.fetch_records(records.where(F.col("upload").isNotNull()), sources)
     return got.select("manifest_id", "record_pos", "upload", "content",
                       F.when(F.col("reason").isNotNull(), F.lit("not_found")).alias("error_code"))
 
 
+def fetch_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every manifest record's locator, or ``not_found``."""
+    return _fetched_uploads(_records(spark, tables_dir), _sources(spark, tables_dir))
+
+
+def fetch_from_stored_intake(spark: SparkSession, tables_dir: str, intake_table: str | None = None) -> DataFrame:
+    """What :func:`fetch_content` returns, without moving an archive.
+
+    The intake is read from ``intake_table``, which holds it in buckets by path; it is stored there
+    first if there is no such table.  For regular publishing name one: later fetches find it and
+    shuffle only their requests.  The default is a new table in the session's checkpoint folder.
+    """
+    table = intake_table or f"intake_{uuid4().hex}"
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table)
+    else:
+        weight = read_table(spark, tables_dir, "source_files", "length").agg(F.sum("length")).first()[0] or 0
+        buckets = max(spark.sparkContext.defaultParallelism, -(-weight // INTAKE_BUCKET_BYTES))
+        stored = fetch.store_by_path(_sources(spark, tables_dir), table, buckets, None if intake_table else work_dir(spark, table))
+    return _fetched_uploads(_records(spark, tables_dir), stored)
+
+
 def unresolved_locators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest records whose bytes cannot be found, with the first failing step."""
     recs = _records(spark, tables_dir).where(F.col("upload").isNotNull())

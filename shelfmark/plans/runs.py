@@ -102,9 +102,10 @@ def catalog_folders(spark: SparkSession, paths: list[str], out_dir: str | None =
     """Catalogue the stored files that ``paths`` name: files, or folders with the files directly in them.
 
     Writes what :func:`catalog_sources` writes and returns the per-source summary with each file's ``length``.
+    Archives are opened where they lie and can be of any size.
     """
-    files = materialize(folders.read_files(spark, paths), "intake")
-    run = run_extraction(spark, files.select("source_path", "length", "content"), samples, out_dir or work_dir(spark, "catalog"), profiles=profiles)
+    files = materialize(folders.read_files(spark, paths, in_place=DEFAULT_RULES.archive_extensions), "intake")
+    run = run_extraction(spark, files.select("source_path", "length", "content", "stored"), samples, out_dir or work_dir(spark, "catalog"), profiles=profiles)
     return files.select("source_path", "length").join(run.summary, "source_path")
 
 

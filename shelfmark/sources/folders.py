@@ -2,11 +2,13 @@
 
 Spark's own file sources skip hidden and empty files and read folder names like ``k=1`` as partition
 columns.  This source takes names literally: the files are listed once, dealt into partitions of
-bounded size, and read by the tasks.
+bounded size, and read by the tasks.  Archives can be left where they lie: their rows carry a location
+instead of bytes, and :class:`StoredFile` reads just the parts that a task needs.
 """
 
 from __future__ import annotations
 
+import io
 import json
 import re
 from collections.abc import Iterator
@@ -19,12 +21,12 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from shelfmark.session import ship_package
 
-SCHEMA = "source_path string, length bigint, modified timestamp, content binary"
+SCHEMA = "source_path string, length bigint, modified timestamp, content binary, stored string"
 #: Bytes of files that one task reads, if no single file is larger.
 PARTITION_BYTES = 64 * 1024 * 1024
 #: What a small file costs besides its bytes.
 OPEN_BYTES = 64 * 1024
-_ARROW = pa.schema([("source_path", pa.string()), ("length", pa.int64()), ("modified", pa.timestamp("us", "UTC")), ("content", pa.binary())])
+_ARROW = pa.schema([("source_path", pa.string()), ("length", pa.int64()), ("modified", pa.timestamp("us", "UTC")), ("content", pa.binary()), ("stored", pa.string())])
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
@@ -38,6 +40,36 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return system, f"{top.rstrip('/')}/{key}".rstrip("/")
 
 
+class StoredFile(io.RawIOBase):
+    """A stored file, read where it lies.
+
+    ``failure`` keeps the error of a failed read, which tells trouble with the storage from damaged content.
+    """
+
+    def __init__(self, location: str) -> None:
+        system, place = _located(location)
+        self._file, self.failure = system.open_input_file(place), None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._file.tell()
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            self.failure = error
+            raise
+
+
 def holding_folders(root: str) -> list[str]:
     """``root`` and the folders below it that hold files directly."""
     system, top = _located(root)
@@ -47,14 +79,14 @@ def holding_folders(root: str) -> list[str]:
 
 @dataclass
 class Files(InputPartition):
-    """Files that one task reads: the given path that led to each, and its own."""
+    """Files that one task reads: the location of each, and its path there."""
 
     files: list[tuple[str, str]]
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, paths: list[str], partition_bytes: int) -> None:
-        self.paths, self.partition_bytes = paths, partition_bytes
+    def __init__(self, paths: list[str], partition_bytes: int, in_place: tuple[str, ...]) -> None:
+        self.paths, self.partition_bytes, self.in_place = paths, partition_bytes, in_place
 
     def partitions(self) -> list[Files]:
         found: dict[str, tuple[str, int]] = {}
@@ -63,9 +95,11 @@ class _Reader(DataSourceReader):
             info = system.get_file_info(place)
             if info.type == fs.FileType.NotFound:
                 raise FileNotFoundError(f"no such file or folder: {path}")
-            for i in system.get_file_info(fs.FileSelector(place)) if info.type == fs.FileType.Directory else [info]:
+            folder = info.type == fs.FileType.Directory
+            for i in system.get_file_info(fs.FileSelector(place)) if folder else [info]:
                 if i.type == fs.FileType.File:
-                    found.setdefault(i.path, (path, i.size or 0))
+                    size = 0 if i.path.lower().endswith(self.in_place) else i.size or 0
+                    found.setdefault(i.path, (f"{path.rstrip('/')}/{i.base_name}" if folder else path, size))
         parts, room = [Files([])], self.partition_bytes
         for place, (path, size) in found.items():
             if parts[-1].files and size + OPEN_BYTES > room:
@@ -78,14 +112,18 @@ class _Reader(DataSourceReader):
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
         for path, place in partition.files:
             system, _ = _located(path)
-            with system.open_input_stream(place) as stream:
-                content = stream.read()
-            row = [place, len(content), system.get_file_info(place).mtime, content]
+            info = system.get_file_info(place)
+            if place.lower().endswith(self.in_place):
+                row = [place, info.size, info.mtime, None, path]
+            else:
+                with system.open_input_stream(place) as stream:
+                    content = stream.read()
+                row = [place, len(content), info.mtime, content, None]
             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _ARROW, strict=True)], schema=_ARROW)
 
 
 class IntakeFiles(DataSource):
-    """``spark.read.format("intake_files")`` with the option ``paths``, a JSON list."""
+    """``spark.read.format("intake_files")`` with the options ``paths`` and ``in_place``, JSON lists."""
 
     @classmethod
     def name(cls) -> str:
@@ -95,15 +133,17 @@ class IntakeFiles(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return _Reader(json.loads(self.options["paths"]), int(self.options["partition_bytes"]))
+        return _Reader(json.loads(self.options["paths"]), int(self.options["partition_bytes"]), tuple(json.loads(self.options["in_place"])))
 
 
-def read_files(spark: SparkSession, paths: list[str], partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+def read_files(spark: SparkSession, paths: list[str], partition_bytes: int = PARTITION_BYTES, in_place: tuple[str, ...] = ()) -> DataFrame:
     """The files named by ``paths`` or lying directly in a folder named there, each once.
 
     Names are literal and case-sensitive; hidden and empty files count like any other.  A path that
-    doesn't exist fails the job.
+    doesn't exist fails the job.  Files whose names end in one of ``in_place`` (lower case, for names in
+    any case) aren't read: they have a null ``content`` and their location in ``stored``.
     """
     ship_package(spark)
     spark.dataSource.register(IntakeFiles)
-    return spark.read.format("intake_files").option("paths", json.dumps(paths)).option("partition_bytes", partition_bytes).load()
+    options = {"paths": json.dumps(paths), "partition_bytes": partition_bytes, "in_place": json.dumps(in_place)}
+    return spark.read.format("intake_files").options(**options).load()

@@ -24,6 +24,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shelfmark-test-tables-"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

@@ -6,13 +6,16 @@ Every archive here is made up for the test, including the deliberately broken on
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.config import CatalogRules
 from shelfmark.operators import archives, fetch, outcomes as outcome_ops, records
 from shelfmark.plans.extraction import Extraction
+from shelfmark.sources import folders
 
 
 def make_zip(members, *, utf8_flag=True):
@@ -287,3 +290,47 @@ def test_one_path_of_archives_stays_open(monkeypatch):
             assert resolver.resolve(f"/x.zip!/{i}.zip!/{name}.txt") == (f"{name}{i}".encode(), None, 2)
             assert len(resolver._containers) == 2
     assert len(opened) == 6
+
+
+def test_stored_archives_are_expanded_where_they_lie(spark, tmp_path):
+    # Made-up files: an archive of several ranges with an inner archive, a damaged one and a loose file.
+    inner = make_zip([("deep/a.txt", b"deep")])
+    (tmp_path / "big.ZIP").write_bytes(make_zip([(f"m{i}.txt", bytes([65 + i]) * 1000) for i in range(9)] + [("in.zip", inner)]))
+    (tmp_path / "bad.zip").write_bytes(b"PK no archive")
+    (tmp_path / "loose.txt").write_bytes(b"loose")
+    rules = CatalogRules(level_budget_bytes=2500, max_container_pieces=16)
+    rows = lambda files: sorted(map(repr, archives.expand_entries(files, rules, keep_archive_bytes=False).collect()))
+    away = folders.read_files(spark, [str(tmp_path)], in_place=rules.archive_extensions)
+    assert {r["source_path"].rsplit("/", 1)[1]: r["content"] is None for r in away.collect()} == {"big.ZIP": True, "bad.zip": True, "loose.txt": False}
+    got = rows(away)
+    assert got == rows(folders.read_files(spark, [str(tmp_path)]).drop("stored")) and len(got) == 14
+
+
+def test_a_range_of_a_stored_archive_reads_its_members_only(tmp_path):
+    path = tmp_path / "big.zip"
+    with zipfile.ZipFile(path, "w") as zf:
+        for i in range(40):
+            zf.writestr(f"{i}.bin", os.urandom(1_000_000))
+    read = []
+
+    class Counted(folders.StoredFile):
+        def readinto(self, buffer):
+            read.append(super().readinto(buffer))
+            return read[-1]
+
+    file = io.BufferedReader(Counted(str(path)), archives.READ_AHEAD)
+    rows = list(archives.walk_container(str(path), [], str(path), file, False, CatalogRules(), True, start=20, stop=22))
+    assert [len(r[6]) for r in rows] == [1_000_000] * 2
+    assert sum(read) < 6_000_000 < path.stat().st_size
+
+
+def test_failing_storage_is_no_damaged_archive(tmp_path):
+    (tmp_path / "a.zip").write_bytes(make_zip([("a.txt", b"a" * 100)]))
+
+    class Failing(folders.StoredFile):
+        def readinto(self, buffer):
+            self.failure = OSError("connection lost")
+            raise self.failure
+
+    with pytest.raises(OSError, match="connection lost"):
+        archives.open_archive(io.BufferedReader(Failing(str(tmp_path / "a.zip"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from shelfmark.plans import extraction, publishing, reports
 
@@ -51,3 +52,23 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert schemas == ["struct<source_path:string>"]
     plan = formatted_plan(publishing.portal_orphans(spark, sf001))
     assert all("content" not in s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan))
+
+
+def test_fetching_from_a_stored_intake_moves_no_archive(spark, sf001):
+    table = f"intake_{uuid4().hex}"
+    key = lambda df: sorted((r["manifest_id"], r["record_pos"], r["error_code"] or "", bytes(r["content"] or b"")) for r in df.collect())
+    want = key(publishing.fetch_content(spark, sf001))
+    assert key(publishing.fetch_from_stored_intake(spark, sf001, table)) == want  # stores the table
+    again = publishing.fetch_from_stored_intake(spark, sf001, table)
+    lines = again._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and table in line)
+    above, level = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < level:
+            above.append(re.search("[A-Z][A-Za-z]+", line)[0])
+            level = depth(line)
+    until = above[:above.index("MapInArrow")]
+    assert "ShuffledHashJoin" in until and "Exchange" not in until
+    assert key(again) == want
+    spark.sql(f"DROP TABLE {table}")
