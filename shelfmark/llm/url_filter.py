@@ -93,7 +93,7 @@ class UrlModel:
     usual: float
 
     def features(self, urls: DataFrame) -> DataFrame:
-        rated = lexical(urls).join(F.broadcast(self.suffixes), "suffix", "left")
+        rated = lexical(urls).join(self.suffixes, "suffix", "left")
         return rated.withColumn("suffix_rate", F.coalesce("suffix_rate", F.lit(self.usual)))
 
     def judge(self, urls: DataFrame) -> DataFrame:
@@ -102,10 +102,11 @@ class UrlModel:
 
 
 def fit(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, seed: int = 3) -> UrlModel | None:
-    """Fit on labelled URLs (url, label 0 or 1), at most ``per_label`` distinct ones of each label.
+    """Fit on labelled URLs (url, label 0 or 1).
 
-    Both labels weigh alike.  Returns None if there aren't URLs of both labels to learn from.
-    The suffix record has a row per suffix in the sample, so its size is bounded by the sample.
+    The record of every suffix is counted over all of them; the trees learn from at most ``per_label``
+    distinct ones of each label, and both labels weigh alike.  Returns None if there aren't URLs of
+    both labels to learn from.
     """
     at = F.xxhash64("url", F.lit(seed))
     some = [labelled.where((F.col("label") == y) & F.col("url").isNotNull()).select("url", "label").distinct().orderBy(at).limit(per_label) for y in (0, 1)]
@@ -114,9 +115,10 @@ def fit(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, seed: int = 3) -
     counts = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
-    usual = counts[1.0] / sum(counts.values())
-    rate = (F.sum("label") + 10 * usual) / (F.count("*") + 10)
-    suffixes = materialize(lexical(sample).groupBy("suffix").agg(rate.alias("suffix_rate")), "url-suffixes")
+    judged = labelled.where(F.col("label").isin(0, 1) & F.col("url").isNotNull()).select(F.substring_index(host, ".", -1).alias("suffix"), "label")
+    records = materialize(judged.groupBy("suffix").agg(F.sum("label").alias("hits"), F.count("*").alias("urls")), "url-suffixes")
+    usual = records.select(F.sum("hits") / F.sum("urls")).first()[0]
+    suffixes = records.select("suffix", ((F.col("hits") + 10 * usual) / (F.col("urls") + 10)).alias("suffix_rate"))
     model = UrlModel(PipelineModel([]), suffixes, usual)
     weight = F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

@@ -299,6 +299,38 @@ def test_long_texts_score_alike_in_chunks(monkeypatch):
     assert np.allclose(network.score_texts(texts), whole, atol=1e-5)
 
 
+@pytest.mark.parametrize("rows", [30, 400, 6000])
+def test_search_ends_by_distance_whatever_the_table_s_size(rows):
+    random = np.random.default_rng(rows)
+    # Made-up vectors: groups of ten around far centres, so few rows need to be verified.
+    vectors = np.repeat(random.standard_normal((rows // 10, 32)), 10, axis=0) + 0.1 * random.standard_normal((rows, 32))
+    index = neighbours.CollisionIndex(np.arange(rows), vectors)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for q in range(0, rows, rows // 30):
+        score = unit @ unit[q]
+        score[q] = -2
+        hits += len({*index.search(vectors[q], 5, q)[0].tolist()} & {*np.argsort(-score)[:5].tolist()})
+    assert hits >= 0.95 * 5 * 30
+
+
+def test_neighbours_of_repeated_ids_and_tiny_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1e-170, 1e-171]), (3, [1e170, 1e170]), (4, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id = 1")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in got] == [(1, 2), (2, 3), (3, 4)]
+    assert [r["score"] for r in got] == pytest.approx([1 / 1.01**0.5, 0.5**0.5, 0])
+
+
+def test_suffix_record_counts_every_labelled_url(spark):
+    # Made-up URLs: the sample of ten a label can't hold all suffixes.
+    urls = [(f"http://s{i}.t{i % 50}/a", float(i % 50 < 25)) for i in range(1000)]
+    model = url_filter.fit(spark.createDataFrame(urls, "url string, label double"), per_label=10)
+    rates = {r["suffix"]: r["suffix_rate"] for r in model.suffixes.collect()}
+    assert rates == pytest.approx({f"t{i}": (20 * (i < 25) + 5) / 30 for i in range(50)})
+
+
+
 def test_url_rules_and_trees(spark):
     rules = (url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"))
     urls = ["http://A.Example.ORG/es/1?x#y", "http://badexample.org/es/", "https://org", None, "no url", "http://x.net/a/b?c=1&d=2#/e"]
