@@ -19,13 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.session import ship_package
 
 #: At most this many labelled texts of each class are used to fit the network.
 SAMPLE_PER_CLASS = 1500
+#: Bytes of text to learn from per label.
+SAMPLE_BYTES = 32 * 1024 * 1024
 #: Words per window, and words from one window's start to the next.
 WINDOW, STRIDE = 32, 16
 #: Rows per input kind in the table of vectors, length of a vector, size of a direction's state.
@@ -258,6 +260,15 @@ def _evidence(rows: np.ndarray, counts: np.ndarray, label: np.ndarray, fold: np.
         yield vectors
 
 
+def _word_vectors(tables: np.ndarray, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """One vector per word, the sum over its inputs in the word's own of several tables; some words at a time."""
+    total, flat = np.empty((len(rows), WIDTH), np.float32), tables.reshape(-1, WIDTH)
+    for i in range(0, len(rows), 1 << 16):
+        part = rows[i : i + (1 << 16)] + table[i : i + (1 << 16), None] * tables.shape[1]
+        total[i : i + (1 << 16)] = Network(flat, {}).words(part)
+    return total
+
+
 def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 200, seed: int = 7) -> Network:
     """Train on labelled texts.
 
@@ -272,6 +283,7 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 2
     parts = [word_inputs([t]) for t in texts]
     rows = np.concatenate([r for r, _ in parts]) if parts else np.zeros((0, KINDS), np.int32)
     counts = np.array([n[0] for _, n in parts], np.int64)
+    del parts
     if not rows.size or label.min() == label.max():
         net = Network.new(np.zeros(KINDS * BUCKETS, np.float32), seed)
         net.weights["out"][:] = 0
@@ -284,8 +296,11 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 2
     known = ~np.isnan(evidence[:, 0])
     net = Network.new(evidence, seed)
     learned = np.zeros_like(net.vectors)
-    others = np.stack([np.nan_to_num(e) for e in starts])
-    start = sum(others[np.repeat(fold, counts), rows[:, kind]] for kind in range(KINDS))
+    others = np.empty((FOLDS, *learned.shape), np.float32)
+    for part, vectors in enumerate(starts):
+        others[part] = np.nan_to_num(vectors, copy=False)
+    of = np.repeat(fold, counts)
+    start = _word_vectors(others, rows, of)
     worth = start.sum(axis=1)
     suspect = np.where(exist, worth[places], -9).max(axis=1)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
@@ -324,7 +339,8 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 2
             np.add.at(g, back.reshape(-1, KINDS), d_words[exist[part]][:, None, :] * keep[exist[part]][:, :, None])
             speed[at] += (g * g).mean(axis=1)
             learned[at] -= 2 * rate * g / np.sqrt(speed[at])[:, None] * known[at, None]
-        words = start + sum(learned[rows[:, kind]] for kind in range(KINDS))
+        words = _word_vectors(learned[None], rows, np.zeros_like(of))
+        words += start
         suspect = net.logits(words, places, exist)
     net.vectors += learned
     most = np.full(label.size, -20.0)
@@ -338,16 +354,20 @@ def fit(texts: list[str], labels: Iterable[int], rounds: int = 4, steps: int = 2
     return net
 
 
-def fit_labelled(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network:
+def fit_labelled(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, class_bytes: int = SAMPLE_BYTES) -> Network:
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, label) marks 0 or 1.
 
-    At most ``per_class`` documents of each label are used, chosen by a hash of their ids, so what
-    reaches the driver is bounded.  Rows with another or no label are ignored.
+    At most ``per_class`` documents of each label are used, chosen by a hash of their ids; if their
+    texts have more than ``class_bytes`` together, the longest are left out.  So what reaches the
+    driver is bounded.  Rows with another or no label are ignored.
     """
     at = F.xxhash64("doc_id")
     some = [labels.where(F.col("label") == y).select("doc_id", "label").distinct().orderBy(at, "doc_id").limit(per_class) for y in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(some[0].unionByName(some[1])), "doc_id").orderBy("doc_id").collect()
-    return fit([r["text"] or "" for r in rows], [r["label"] for r in rows])
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(some[0].unionByName(some[1])), "doc_id")
+    shortest = Window.partitionBy("label").orderBy(F.octet_length("text"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    kept = found.withColumn("bytes", F.sum(F.octet_length("text")).over(shortest)).where(F.col("bytes") <= class_bytes)
+    rows = kept.select("doc_id", "text", "label").orderBy("doc_id").collect()
+    return fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 
 def toxicity(docs: DataFrame, network: Network, text: str = "text") -> Column:

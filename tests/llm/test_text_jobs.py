@@ -291,6 +291,16 @@ def test_toxicity_learns_a_rare_language_s_family_that_tells_only_when_repeated(
     assert (scores[:40] >= 0.5).mean() >= 0.9 and (scores[40:] < 0.5).mean() >= 0.95
 
 
+def test_texts_to_learn_from_are_bounded_by_bytes(spark, monkeypatch):
+    # Made-up texts of 1 to 20 bytes, labels in turn.
+    docs = spark.createDataFrame([(i, "x" * (i + 1)) for i in range(20)] + [(20, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS label")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: sorted(zip(labels, map(len, texts), strict=True)))
+    assert toxicity.fit_labelled(docs, labels, class_bytes=12) == [(0, 0), (0, 1), (0, 3), (0, 5), (1, 2), (1, 4), (1, 6)]
+    assert len(toxicity.fit_labelled(docs, labels)) == 21
+
+
+
 def test_long_texts_score_alike_in_chunks(monkeypatch):
     network = toxicity.Network.new(np.random.default_rng(1).standard_normal(toxicity.KINDS * toxicity.BUCKETS).astype(np.float32))
     texts = [" ".join(prose(s, 700)) for s in range(3)]
