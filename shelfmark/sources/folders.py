@@ -60,7 +60,10 @@ class StoredFile(io.RawIOBase):
         return self._file.tell()
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        start = {io.SEEK_SET: 0, io.SEEK_CUR: self._file.tell(), io.SEEK_END: self._file.size()}[whence]
+        if start + offset < 0:
+            raise OSError("negative position in a stored file")  # as for any file; readers of short archives rely on it
+        return self._file.seek(start + offset)
 
     def readinto(self, buffer) -> int:
         try:

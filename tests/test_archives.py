@@ -324,6 +324,13 @@ def test_a_range_of_a_stored_archive_reads_its_members_only(tmp_path):
     assert sum(read) < 6_000_000 < path.stat().st_size
 
 
+@pytest.mark.parametrize("members", [[], [("a", b"")]])
+def test_short_stored_archives_are_readable(tmp_path, members):
+    (tmp_path / "a.zip").write_bytes(make_zip(members))
+    opened = archives.open_archive(io.BufferedReader(folders.StoredFile(str(tmp_path / "a.zip"))))
+    assert opened is not None and len(opened[1]) == len(members)
+
+
 def test_failing_storage_is_no_damaged_archive(tmp_path):
     (tmp_path / "a.zip").write_bytes(make_zip([("a.txt", b"a" * 100)]))
 
