@@ -44,7 +44,7 @@ def quarantine_stream(docs: DataFrame, state_dir: str):
 def stream_manifest_upserts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merged datasets after the stream has consumed every stored manifest."""
     state_dir = state_dir or work_dir(spark, "manifest-upserts")
-    docs = stream_table(spark, tables_dir, "manifest_docs", max_files=1).select("manifest_id", "body")
+    docs = stream_table(spark, tables_dir, "manifest_docs").select("manifest_id", "body")
     for query in (manifest_upsert_stream(docs, state_dir), quarantine_stream(docs, state_dir)):
         query.awaitTermination()
     latest = latest_rows(spark, state_dir, ["package_id"])

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import records
+from shelfmark.operators import catalog, records
 from shelfmark.plans import publishing, runs
+from shelfmark.sources import manifests
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming import intake_stream, manifest_upserts, package_owners, run_progress, state
 
@@ -21,6 +22,24 @@ def test_manifest_upserts_equal_batch_merge(spark, sf01):
     assert canonical(streamed) == canonical(batch.select(*streamed.columns))
 
 
+def test_streamed_manifests_are_parsed_once(spark):
+    docs = spark.range(2).selectExpr("id AS manifest_id", """concat('{"p', id, '": [{"upload": "/a/f.txt"}]}') AS body""")
+    rows = catalog.package_rows(manifests.parse_bodies(docs))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert rows.count() == 2
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    # Made-up manifests, one in each of four files.
+    rows = spark.range(4).selectExpr("id AS manifest_id", """concat('{"p', id, '": []}') AS body""")
+    rows.repartitionByRange(4, "manifest_id").write.parquet(str(tmp_path / "manifest_docs.parquet"))
+    spark.createDataFrame([], "name string, title string, notes string, owner_org string, type string, "
+                              "extras array<struct<key: string, value: string>>").write.parquet(str(tmp_path / "portal_datasets.parquet"))
+    merged = manifest_upserts.stream_manifest_upserts(spark, str(tmp_path), str(tmp_path / "state"))
+    assert sorted(r["name"] for r in merged.collect()) == ["p0", "p1", "p2", "p3"]
+    assert len(list((tmp_path / "state" / "changes").glob("batch=*"))) == 1
+
+
 def test_run_progress_equals_batch_rollup(spark, sf01):
     streamed = run_progress.stream_run_progress(spark, sf01)
     batch = run_progress.rollup(run_progress.source_states(read_table(spark, sf01, "run_events")))
