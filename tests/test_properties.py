@@ -50,6 +50,14 @@ def test_language_detection_ignores_partitioning(spark, sf001):
     assert key(one) == key(many)
 
 
+def test_each_text_is_scored_where_it_lies(spark):
+    profiles = spark.createDataFrame([("a", "abc", 5), ("b", "abc", 2), ("b", "bcd", 4), ("b", "é😀x", 1)], "language string, ngram string, weight long")
+    texts = spark.createDataFrame([(1, "ABC \n abcd"), (2, "é😀x"), (3, "ab"), (4, " "), (5, None), (6, "zzzz")], "k int, text string")
+    scores = language.score_languages(texts, ["k"], F.col("text"), profiles)
+    assert sorted(tuple(r) for r in scores.collect()) == [(1, "a", 10, 8, 6), (2, "b", 1, 0, 1)]
+    assert "Generate" not in scores._jdf.queryExecution().optimizedPlan().toString()  # no row per trigram
+
+
 def test_repeated_texts_get_the_same_language(spark, sf001):
     samples = spark.read.parquet(f"{sf001}/language_samples.parquet")
     profiles = language.fit_language_profiles(samples)
