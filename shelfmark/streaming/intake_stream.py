@@ -31,8 +31,11 @@ def intake_stream(sources: DataFrame, profiles: DataFrame, out_dir: str):
 
 
 def catalog_stream_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Manifest records of every package after the stream has catalogued every intake file."""
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Manifest records of every package after the stream has catalogued every intake file.
+
+    A micro-batch takes ``files_per_batch`` files of the table where that is given, else files up to a size.
+    """
     out_dir = out_dir or work_dir(spark, "intake-stream")
     from shelfmark.plans.language_jobs import fitted_profiles
 

@@ -54,6 +54,16 @@ def test_intake_stream_equals_batch_run(spark, sf001):
     assert key(streamed) == key(batch)
 
 
+def test_small_intake_files_are_catalogued_together(spark, sf001, tmp_path):
+    # Made-up intake: one text file in each of three table files.
+    rows = spark.range(3).selectExpr("concat('/a/f', id, '.txt') AS source_path", "5L AS length", "CAST('words' AS binary) AS content")
+    rows.repartitionByRange(3, "source_path").write.parquet(str(tmp_path / "source_files.parquet"))
+    read_table(spark, sf001, "language_samples").write.parquet(str(tmp_path / "language_samples.parquet"))
+    got = intake_stream.catalog_stream_intake(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(r["package_id"] for r in got.collect()) == ["f0", "f1", "f2"]
+    assert len(list((tmp_path / "out" / "batches").glob("batch=*"))) == 1
+
+
 def test_restarted_streams_apply_nothing_twice(spark, sf01, tmp_path):
     first = canonical(manifest_upserts.stream_manifest_upserts(spark, sf01, str(tmp_path / "m")))
     again = canonical(manifest_upserts.stream_manifest_upserts(spark, sf01, str(tmp_path / "m")))
