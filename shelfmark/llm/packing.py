@@ -29,6 +29,8 @@ from shelfmark.session import materialize, ship_package
 
 #: Tokens in a sequence, the id that ends a document, pieces packed together.
 SEQUENCE, END, BLOCK = 2048, 0, 20_000
+#: Tokens that a task holds before it hands their pieces on.
+HELD = 500_000
 #: White space too long for the fast encoder, whose pattern looks ahead from every place in it.
 LONG_SPACE = re.compile(r"\s{10000}")
 #: How the byte-level vocabulary splits a text before merging.
@@ -64,8 +66,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -
 
         vocabulary, marks, source = shared.value
         encoding, patient = byte_tokenizer(vocabulary, marks), None
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 if LONG_SPACE.search(text):
                     patient = patient or Tokenizer.from_str(source)
@@ -77,7 +80,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -
                 while start < len(ids):
                     rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), *[ids[start:end].astype(np.int32)] * with_ids))
                     start, end, piece = end, end + SEQUENCE, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+                held += len(ids)
+                if held >= HELD:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, 

@@ -209,9 +209,11 @@ def test_exchanges_beat_best_fit():
     assert fewer
 
 
-def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
+@pytest.mark.parametrize("held", [packing.HELD, 1])
+def test_packed_pieces_hold_the_tokenizer_s_ids(spark, monkeypatch, held):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(packing, "HELD", held)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = ["It's  42 naïve cafés…\n\n ", None, "", "<|endoftext|> 你好 \U0001f600", "word " * 5000, "a<|endoftext|><|endoftext|>\n b <|endoftext|" * 900, "a" + " " * 1_000_000 + "b"]
