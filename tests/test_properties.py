@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import hypothesis.strategies as st
 from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
@@ -58,6 +61,20 @@ def test_each_text_is_scored_where_it_lies(spark):
     assert "Generate" not in scores._jdf.queryExecution().optimizedPlan().toString()  # no row per trigram
 
 
+def test_profiles_hold_every_trigram_counted_where_it_lies(spark, monkeypatch):
+    monkeypatch.setattr(language, "COUNTED_AT_ONCE", 20)  # several counts per task
+    texts = [("nl", "De  kat\n en de KAT"), ("NL-be", "de kat 😀é de"), ("fr", "le chat et le chat"), ("fr", "le"), ("it", "no"), (None, "de kat")]
+    samples = spark.createDataFrame(texts, "lang string, text string")
+    profiles = language.fit_language_profiles(samples, min_count=1)
+    expected = set()
+    for label in ("nl", "fr"):
+        plain = [" ".join(text.lower().split()) for lang, text in texts if (lang or "").lower().startswith(label)]
+        counts = Counter(text[i:i + 3] for text in plain for i in range(len(text) - 2))
+        expected |= {(label, gram, round((math.log(n / counts.total()) - math.log(1e-6)) * 100)) for gram, n in counts.items()}
+    assert sorted(tuple(r) for r in profiles.collect()) == sorted(expected)
+    assert "Generate" not in profiles._jdf.queryExecution().optimizedPlan().toString()  # no row per trigram
+
+
 def test_repeated_texts_get_the_same_language(spark, sf001):
     samples = spark.read.parquet(f"{sf001}/language_samples.parquet")
     profiles = language.fit_language_profiles(samples)
