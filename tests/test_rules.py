@@ -6,9 +6,12 @@ in Python are also checked against their Python mirror.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.config import DEFAULT_RULES
 from shelfmark.functions import descriptions, formats, language, names, paths, pyrules, slugs, timestamps
 
 
@@ -137,3 +140,13 @@ def test_slugs(spark):
 def test_long_slugs_are_bounded(spark, value):
     got = evaluate(spark, slugs.slug, [value])[0]
     assert len(got) <= 100 and not got.startswith("-")
+
+
+def test_text_head_reads_on_only_through_white_space(spark):
+    texts = ["", " \t", "short  text\n", "word " * 400, "a" + " " * 5000 + "b" * 400, "\x01\n" + "é😀\t" * 900, "x" + "\n" * 3000 + "y \x02"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    heads = df.orderBy("i").select(descriptions.text_head(F.col("t")))
+    trim = "".join(map(chr, range(0x21)))
+    assert [r[0] for r in heads.collect()] == [re.sub(r"\s+", " ", t.strip(trim), flags=re.A)[:DEFAULT_RULES.description_length + 1] for t in texts]
+    # White space is first collapsed in a beginning of bounded length.
+    assert f"1, {4 * (DEFAULT_RULES.description_length + 1)})" in heads._jdf.queryExecution().optimizedPlan().toString()
