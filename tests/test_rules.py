@@ -150,3 +150,11 @@ def test_text_head_reads_on_only_through_white_space(spark):
     assert [r[0] for r in heads.collect()] == [re.sub(r"\s+", " ", t.strip(trim), flags=re.A)[:DEFAULT_RULES.description_length + 1] for t in texts]
     # White space is first collapsed in a beginning of bounded length.
     assert f"1, {4 * (DEFAULT_RULES.description_length + 1)})" in heads._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_snippets_are_stripped_once(spark):
+    df = spark.createDataFrame([(None, "Some text, long enough.", 23), (None, "...", 3), ("A valid embedded description", "", 0)], "d string, head string, chars int")
+    found = df.select(descriptions.derive_description_from_head(F.col("d"), F.col("head"), F.col("chars"), F.lit("f.txt")).alias("x")).select("x.*")
+    assert [r["tier"] for r in found.collect()] == [2, 3, 1]
+    struct = df.select(descriptions.derive_description_from_head(F.col("d"), F.col("head"), F.col("chars"), F.lit("f.txt")))
+    assert struct._jdf.queryExecution().analyzed().toString().count("regexp_replace(substring(head#") == 1
