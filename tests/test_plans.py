@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
+import pytest
+
 from shelfmark.plans import extraction, publishing, reports
 
 
@@ -46,6 +48,18 @@ def test_bytes_stay_out_of_shuffles(spark, sf001):
     assert checked > 0
 
 
+def test_languages_are_found_where_the_texts_lie(spark, sf001):
+    plan = formatted_plan(extraction.map_language_uris(spark, sf001))
+    assert "Join" not in plan and not exchange_inputs(plan)
+
+
+@pytest.mark.parametrize("query", [reports.language_mix_per_package, reports.creator_index, extraction.build_resources])
+def test_records_are_parsed_and_built_in_one_pass(spark, sf001, query):
+    plan = formatted_plan(query(spark, sf001))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M)) == 2  # the parse and the language
+    assert not re.search(r"ReadSchema: struct<[^\n]*\btext:", plan)  # no text was staged
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = formatted_plan(extraction.assign_packages(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)

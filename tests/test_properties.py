@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import hypothesis.strategies as st
@@ -93,3 +94,9 @@ def test_confusion_rows_add_up_to_the_evaluation(spark, sf01):
         mine = [r for r in confusion if r["label"] == label]
         assert sum(r["samples"] for r in mine) == row["samples"]
         assert sum(r["samples"] for r in mine if r["detected"] == label) == row["correct"]
+
+
+def test_trigrams_read_white_space_as_single_spaces():
+    for text in ("", " ", "a", " a  b\r\n\x0b\x0c\tc ", "|a|  |", "é   😀 x", "\n\nab"):
+        tidy = re.sub(r"[ \t\n\x0b\f\r]+", " ", text)
+        assert language._trigrams(language._trigram_codes(text)) == [tidy[i:i + 3] for i in range(len(tidy) - 2)]
