@@ -60,6 +60,13 @@ def test_records_are_parsed_and_built_in_one_pass(spark, sf001, query):
     assert not re.search(r"ReadSchema: struct<[^\n]*\btext:", plan)  # no text was staged
 
 
+def test_runs_with_several_outputs_stage_no_text(spark, sf001):
+    run = extraction.Extraction(spark, sf001).materialize()
+    for df in (run.resources, run.outcome_rows):
+        plan = formatted_plan(df)
+        assert "ArrowEvalPython" not in plan and not re.search(r"ReadSchema: struct<[^\n]*\btext:", plan)
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = formatted_plan(extraction.assign_packages(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
