@@ -69,8 +69,10 @@ def run_extraction(spark: SparkSession, sources: DataFrame, samples: DataFrame |
         if out_dir is not None:
             resources.write.mode(mode).parquet(f"{out_dir}/resources")
     outcome_rows = materialize(ex.outcome_rows, "outcomes")
-    summary = records.summarize_sources(ex.sources, outcome_rows)
-    packages = records.manifest_records(ex.sources, resources)
+    # Summary and packages need no more of the sources; staged, the intake isn't read again for each of them.
+    paths = materialize(ex.sources.select("source_path"), "source-paths")
+    summary = records.summarize_sources(paths, outcome_rows)
+    packages = records.manifest_records(paths, resources)
     if out_dir is not None:
         write_outcome_tables(outcome_rows, out_dir, mode)
         summary.write.mode(mode).parquet(f"{out_dir}/summary")
@@ -130,8 +132,7 @@ def catalog_scan_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def _normalized_events(events: DataFrame) -> DataFrame:
-    return events.select("run_id", "source_path", F.lower(F.trim("event")).alias("event"), "logged_at",
-                         "detail").distinct()
+    return events.select("run_id", "source_path", F.lower(F.trim("event")).alias("event"), "logged_at", "detail")
 
 
 def _events(spark: SparkSession, tables_dir: str, out_dir: str | None) -> DataFrame:
@@ -149,7 +150,8 @@ def unfinished_sources(spark: SparkSession, tables_dir: str, run_id: int | None
     files = read_table(spark, tables_dir, "source_files", "source_path")
     if run_id is None:
         run_id = events.select(F.max("run_id")).first()[0]
-    ev = _normalized_events(events.where(F.col("run_id") == run_id)).join(files, "source_path", "left_semi")
+    # Repeated log rows change none of the figures below, and those of unknown files find no partner in the join.
+    ev = _normalized_events(events.where(F.col("run_id") == run_id))
     # On equal times a failure counts as later than a start.
     prio = F.when(F.col("event") == "finished", 3).when(F.col("event") == "failed", 2).otherwise(1)
     per = ev.groupBy("source_path").agg(

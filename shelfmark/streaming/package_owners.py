@@ -61,6 +61,7 @@ def publish_owners(spark: SparkSession, out_dir: str) -> None:
         runs = [r["run"] for r in owners.select("run").distinct().collect()]  # a number per extraction batch
         if runs:
             found = spark.read.parquet(*[f"{out_dir}/batches/batch={n}/resources" for n in runs])
+            found = found.join(owners.select("source_path"), "source_path", "left_semi")
             records.manifest_records(owners, found).write.mode("overwrite").parquet(f"{out_dir}/owners/records/batch={batch_id}")
 
     (changed.writeStream.outputMode("update").foreachBatch(publish)

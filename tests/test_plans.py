@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pytest
 
+from shelfmark.operators import records
 from shelfmark.plans import extraction, publishing, reports
 
 
@@ -67,6 +68,22 @@ def test_runs_with_several_outputs_stage_no_text(spark, sf001):
         assert "ArrowEvalPython" not in plan and not re.search(r"ReadSchema: struct<[^\n]*\btext:", plan)
 
 
+def test_outcomes_join_nothing(spark, sf001):
+    assert "Join" not in formatted_plan(extraction.Extraction(spark, sf001).materialize().outcome_rows)
+
+
+def test_records_stay_where_they_lie_when_packages_have_winners(spark, sf001):
+    found = extraction.Extraction(spark, sf001).materialize().resources
+    named = spark.range(5000).selectExpr("concat('/in/', id, '/', greatest(id, 9), '.zip') AS source_path")  # ten share a package
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # all paths are more, those that lose their package less
+    try:
+        shuffled = exchange_inputs(formatted_plan(records.manifest_records(named, found)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert shuffled and not any(re.search("entry_order|record|extras", block) for block in shuffled)
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = formatted_plan(extraction.assign_packages(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)

@@ -19,6 +19,18 @@ def test_resume_processes_only_unfinished_sources(spark, sf01, tmp_path):
     assert {r["source_path"] for r in summary.collect()} == pending
 
 
+def test_repeated_log_rows_and_unknown_files_change_no_figure(spark, tmp_path):
+    spark.createDataFrame([("/in/a.zip",), ("/in/b.zip",), ("/in/c.zip",)], "source_path string").write.parquet(f"{tmp_path}/source_files.parquet")
+    log = [(1, "/in/c.zip", "finished", 9, None), (2, "/in/a.zip", " Started", 1, None), (2, "/in/a.zip", "started", 1, "retry"),
+           (2, "/in/a.zip", "FAILED", 1, None), (2, "/in/b.zip", "started", 1, None), (2, "/in/b.zip", "finished", 2, None),
+           (2, "/in/gone.zip", "started", 3, None)]
+    events = spark.createDataFrame(log + log, "run_id long, source_path string, event string, logged_at long, detail string")
+    events.withColumn("logged_at", F.timestamp_seconds("logged_at")).write.parquet(f"{tmp_path}/run_events.parquet")
+    listing = runs.unfinished_sources(spark, str(tmp_path))
+    assert sorted(map(tuple, listing.collect())) == [("/in/a.zip", "failed", 1), ("/in/c.zip", None, 0)]
+    assert listing._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_scan_requests_route_missing_paths_and_folders(spark, sf01, tmp_path):
     out = str(tmp_path / "scan")
     report = runs.catalog_scan_requests(spark, sf01, out_dir=out)
