@@ -21,7 +21,5 @@ def store_parse_results(spark: SparkSession, tables_dir: str, stored: DataFrame
     held = ex.classified.where("status = 'resource'")
     path = out_dir or work_dir(spark, "parse-results")
     documents.parse_contents(held, ex.rules, stored=stored).write.parquet(path)
-    counts = held.select(F.sha2("content", 256).alias("content_sha256")).groupBy("content_sha256").agg(F.count("*").alias("entries"))
-    return spark.read.parquet(path).join(counts, "content_sha256", "left").select(
-        "content_sha256", F.col("size").alias("bytes"), "content_type", F.col("text_status").alias("status"), "text",
-        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"))
+    return spark.read.parquet(path).select(
+        "content_sha256", F.col("size").alias("bytes"), "content_type", F.col("text_status").alias("status"), "text", "entries")

@@ -35,6 +35,15 @@ def test_stored_results_replace_parsing(spark, sf001, tmp_path):
     assert documents.parse_contents(held, extractors=refusing, stored=stored).where("text_status = 'parse_failed'").count() == stored.where("text_status = 'parse_failed'").count()
 
 
+def test_written_results_carry_their_counts(spark, sf001, tmp_path):
+    first = parse_store.store_parse_results(spark, sf001, out_dir=str(tmp_path / "one"))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan  # nothing is hashed or counted again
+    older = spark.read.parquet(str(tmp_path / "one")).drop("entries")  # a table that holds results only
+    again = parse_store.store_parse_results(spark, sf001, older, str(tmp_path / "two"))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, first.collect()))
+
+
 def test_names_need_no_bytes(spark, sf001):
     ex = Extraction(spark, sf001)
     full = ex.entries.select(*ENTRY_KEY, "entry_name", "locator", "is_directory", "depth")
