op4_stateful_dedup: shuffle only the texts that may have a copy

Symptom: The job shuffles more than it reads: 756 MB for 509 MB of documents.
Evidence: To compare repeated texts byte by byte, all texts were shuffled by document id (563 MB), though 32,468 of 256,410 documents have a copy.
Fix: The ids of repeated documents are staged, and Spark's own Bloom filter, sized by their number and bounded by Spark, drops most other texts before that join. Its settings hold for this join only and are put back after it.
Effect: at 0.6 GB of input CPU 384 -> 340 s, shuffle 0.96 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 874 -> 716 s, shuffle 9.70 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 15.89 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 308 -> 352 s, shuffle 0.29 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,7 +15,8 @@ if no row of its text has one.  Other columns play no part.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,25 @@ def remember(spark: SparkSession, arrivals: str, schema: StructType, state_dir:
     return last.select("digest", F.col("last.kept.doc_id").alias("keep_id"), F.col("last.kept.locator").alias("locator"), F.col("last.group_size").alias("group_size"))
 
 
+@contextmanager
+def _bloom_filters(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Let Spark drop rows without a partner before a join shuffles them, by a Bloom filter for so many keys.
+
+    Spark bounds the filter (8 MB unless set otherwise); with too many keys for that it lets more rows through.
+    """
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": str(2**62),
+              "expectedNumItems": str(max(keys, 1)), "numBits": str(16 * max(keys, 1))}
+    wanted = {f"spark.sql.optimizer.runtime.bloomFilter.{name}": value for name, value in wanted.items()}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _earlier_texts(spark: SparkSession, kept: DataFrame) -> DataFrame | None:
     """Texts of documents that earlier runs kept, from the files that hold them."""
     files = [r["locator"] for r in kept.where("locator != ''").select("locator").distinct().collect()]  # a name per file
@@ -79,9 +99,12 @@ def duplicate_groups(docs: DataFrame, state_dir: str | None = None, digest: Call
     found = materialize(seen.select("doc_id", "digest").join(held.drop("locator"), "digest"), "dedup-rows")
 
     # Full bytes of every hit against those of the document that stays.
-    hits = found.where("group_size > 1").select(F.col("doc_id").alias("id"), "digest", "keep_id").distinct()
-    texts = whole.join(hits, whole["doc_id"].eqNullSafe(hits["id"])).select("id", "digest", "keep_id", "text").where(digest(F.col("text")) == F.col("digest"))
-    texts = materialize(texts, "dedup-texts")
+    hits = materialize(found.where("group_size > 1").withColumnRenamed("doc_id", "id").distinct(), "dedup-hits")
+    with _bloom_filters(spark, hits.count()):
+        # The hash is a key that is never null, and Spark only filters by tables under a condition, so it stands here again.
+        same_id = (F.xxhash64("doc_id") == F.xxhash64("id")) & F.col("doc_id").eqNullSafe(F.col("id"))
+        texts = whole.join(hits.where("group_size > 1"), same_id).select("id", "digest", "keep_id", "text")
+        texts = materialize(texts.where(digest(F.col("text")) == F.col("digest")), "dedup-texts")
     stay = materialize(texts.where(F.col("id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"]), "dedup-kept")
     if again:
         away = held.join(hits.select("digest").distinct(), "digest", "left_semi").join(stay, "digest", "left_anti")
